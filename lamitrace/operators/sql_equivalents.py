@@ -448,7 +448,12 @@ FROM (
 ) + """
   ) AS c(columna, tipo, nulos))"""
 
+PREPACK_SNAPSHOT = f"""SELECT {_order('ORDEN')} AS ORDEN, CLV_MODEL, TXT_MATERIAL, DATE_NOTIF, ANULADO, ZFER
+FROM prepack WHERE CLV_MODEL = 'PREEMPQ' ORDER BY DATE_NOTIF DESC NULLS LAST"""
+
 # Query name -> statement, for the queries whose result SQL can state fully.
+# Jobs that write a table and return it read back share the statement of
+# the table they return.
 BY_QUERY = {
     "normalize_movements": NORMALIZE_MOVEMENTS,
     "trace_origin": TRACE_ORIGIN,
@@ -496,4 +501,12 @@ BY_QUERY = {
     "monthly_pivot": MONTHLY_PIVOT,
     "lot_audit_all": LOT_AUDIT_ALL,
     "profile_movements": PROFILE_MOVEMENTS,
+    "lot_report": LOT_SUMMARY,
+    "order_report": ORDER_SUMMARY,
+    "bom_report": ORDER_COMPOSITION,
+    "normalized_movements_store": NORMALIZE_MOVEMENTS,
+    "movements_stream_normalize": NORMALIZE_MOVEMENTS,
+    "material_monthly_amount_stream": MATERIAL_MONTHLY_AMOUNT,
+    "trace_origin_stream": TRACE_ORIGIN,
+    "prepack_snapshot_load": PREPACK_SNAPSHOT,
 }

@@ -23,7 +23,7 @@ from lamitrace.operators.prepack import order_product_map as _product_map
 from lamitrace.operators.prepack import prepack_status as _status
 from lamitrace.plans import reports as R
 from lamitrace.session import new_work_path
-from lamitrace.sources.tables import load_bom, load_movements, load_prepack, load_product_header
+from lamitrace.sources.tables import load_bom, load_movements, load_prepack, load_product_header, table_path
 
 
 def _mov(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,3 +312,99 @@ def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return run(spark, _mov(spark, data_dir))
 
+
+
+# End-to-end jobs that write
+
+def lot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole lot report into a fresh folder; returns its lotes table."""
+    from lamitrace.plans.jobs import run_lot_report
+
+    out = new_work_path(spark, "lot-report")
+    run_lot_report(spark, table_path(data_dir, "movements"), table_path(data_dir, "prepack"), out)
+    return spark.read.parquet(f"{out}/lotes").orderBy(F.desc("ordenes"), "LOTE", "MATERIAL", "TEXTO_MATE", "tipo_y3")
+
+
+def order_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole order report into a fresh folder; returns its resumen_ordenes table."""
+    from lamitrace.plans.jobs import run_order_report
+
+    out = new_work_path(spark, "order-report")
+    run_order_report(spark, table_path(data_dir, "movements"), table_path(data_dir, "prepack"), out)
+    return spark.read.parquet(f"{out}/resumen_ordenes").orderBy(F.desc_nulls_last("fecha_orden"), "ORDEN")
+
+
+def bom_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole bill-of-materials report into a fresh folder; returns ordenes_composicion."""
+    from lamitrace.plans.jobs import run_bom_report
+
+    out = new_work_path(spark, "bom-report")
+    run_bom_report(spark, table_path(data_dir, "movements"), table_path(data_dir, "prepack"),
+                   table_path(data_dir, "product_header"), table_path(data_dir, "bom"), out)
+    return spark.read.parquet(f"{out}/ordenes_composicion").orderBy(F.asc_nulls_last("composicion"), "ORDEN")
+
+
+def movements_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot the movements source into a fresh folder; returns the load audit."""
+    from lamitrace.sources.snapshot import movements_snapshot
+
+    return movements_snapshot(spark, table_path(data_dir, "movements"), new_work_path(spark, "movements-snapshot"))
+
+
+def prepack_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot the pre-packing notifications; returns the written snapshot, newest first."""
+    from lamitrace.sources.snapshot import prepack_snapshot
+
+    out = new_work_path(spark, "prepack-snapshot")
+    prepack_snapshot(spark, table_path(data_dir, "prepack"), out)
+    return spark.read.parquet(out).orderBy(F.col("DATE_NOTIF").desc_nulls_last())
+
+
+def normalized_movements_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned movements partitioned by ANIO and return the table as read back."""
+    from lamitrace.plans.store import read_normalized_store, write_normalized_store
+
+    out = new_work_path(spark, "movements-clean")
+    write_normalized_store(load_movements(spark, data_dir), out)
+    return read_normalized_store(spark, out)
+
+
+# Streaming jobs, run until the input present now is consumed
+
+MOVEMENTS_FILE = "movements.parquet"
+
+def _run_stream(start) -> None:
+    query = start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def movements_stream_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the movements through cleaning into a table; returns the table."""
+    from lamitrace.schemas import NORMALIZED_COLUMNS
+    from lamitrace.streaming.movements import normalize_stream
+
+    out = new_work_path(spark, "stream-normalize")
+    _run_stream(lambda: normalize_stream(spark, data_dir, f"{out}/table", f"{out}/checkpoint",
+                                         file_glob=MOVEMENTS_FILE))
+    return spark.read.parquet(f"{out}/table").select(*NORMALIZED_COLUMNS)
+
+
+def material_monthly_amount_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the movements into the amount per material and month; returns the result table."""
+    from lamitrace.streaming.movements import material_monthly_amount_stream as stream
+
+    out = new_work_path(spark, "stream-monthly-amount")
+    _run_stream(lambda: stream(spark, data_dir, f"{out}/table", f"{out}/checkpoint", file_glob=MOVEMENTS_FILE))
+    return spark.read.parquet(f"{out}/table").orderBy(F.desc_nulls_last("importe"), "MATERIAL", "mes")
+
+
+def trace_origin_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the movements through the origin trace; returns the traced table."""
+    from lamitrace.streaming.movements import read_traced
+    from lamitrace.streaming.movements import trace_origin_stream as stream
+
+    out = new_work_path(spark, "stream-trace-origin")
+    _run_stream(lambda: stream(spark, data_dir, f"{out}/state", f"{out}/checkpoint", file_glob=MOVEMENTS_FILE))
+    return read_traced(spark, f"{out}/state")
