@@ -20,7 +20,7 @@ def parse_erp_number(c: Column | str) -> Column:
     ended in '-'. The result is a double.
     """
     s = strip_ws(col(c))
-    body = F.regexp_replace(F.regexp_replace(s, "-+$", ""), ",", "")
+    body = F.replace(F.rtrim(s, F.lit("-")), F.lit(","), F.lit(""))
     value = F.when(body.rlike(_DECIMAL_TEXT), body.cast("double"))
     return F.when(s.endswith("-"), -value).otherwise(value)
 
