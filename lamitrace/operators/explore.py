@@ -34,7 +34,7 @@ def _year_filter(df: DataFrame, years: tuple[int, int] | None) -> DataFrame:
 def _isin_or_nothing(c: str, values: Sequence[str] | None) -> Column:
     if values is None:
         return F.lit(True)
-    return F.coalesce(F.col(c).isin(*values), F.lit(False)) if values else F.lit(False)
+    return F.col(c).isin(*values) if values else F.lit(False)
 
 
 def _rollup(rows: DataFrame, by: str, metric: str, n: int, with_lots: bool, approx: bool) -> DataFrame:

@@ -37,19 +37,22 @@ def inherited_text(family: Family = DEFAULT_FAMILY) -> Column:
 
 
 def consumption(family: Family = DEFAULT_FAMILY) -> Column:
-    """Issue movement (to an order or a cost centre), any warehouse; never null."""
-    return F.coalesce(F.col("CLASE_MOV").isin(*family.consumption_classes), F.lit(False))
+    """Issue movement (to an order or a cost centre), any warehouse.
+
+    A plain IN on a raw column, so a filter on it reaches the Parquet scan; it
+    is null for a null class, which a filter treats as false.
+    """
+    return F.col("CLASE_MOV").isin(*family.consumption_classes)
 
 
 def production_consumption(family: Family = DEFAULT_FAMILY) -> Column:
-    """Issue movement out of a production warehouse, compared exactly; never null."""
-    return consumption(family) & F.coalesce(
-        F.col("ALMACEN").isin(*family.production_warehouses), F.lit(False))
+    """Issue movement out of a production warehouse, compared exactly (filter use)."""
+    return consumption(family) & F.col("ALMACEN").isin(*family.production_warehouses)
 
 
 def origin_row(family: Family = DEFAULT_FAMILY) -> Column:
-    """Receiving-warehouse row with family text: it names a seed lot."""
-    return F.coalesce(F.col("ALMACEN").isin(*family.origin_warehouses), F.lit(False)) & family_text(family)
+    """Receiving-warehouse row with family text: it names a seed lot (filter use)."""
+    return F.col("ALMACEN").isin(*family.origin_warehouses) & family_text(family)
 
 
 def _seed_set(rows: DataFrame, family: Family) -> DataFrame:

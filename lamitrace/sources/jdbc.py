@@ -36,8 +36,8 @@ def read_jdbc(spark: SparkSession, url: str, table: str, schema: T.StructType,
     range, so bounds only shape the split. ``where`` is a constant filter written
     in the source's SQL and runs inside the source.
     """
-    columns = ", ".join(f.name for f in schema.fields)
-    source = f"(SELECT {columns} FROM {table}" + (f" WHERE {where}" if where else "") + ") src"
+    # Spark prunes and quotes the columns it needs in the queries it sends.
+    source = f"(SELECT * FROM {table} WHERE {where}) src" if where else table
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", source).option(
         "fetchsize", str(fetchsize))
     for key, value in (properties or {}).items():
