@@ -95,8 +95,13 @@ def trace_origin(mov: DataFrame, family: Family = DEFAULT_FAMILY) -> DataFrame:
     return traced_from_annotated(annotate_origin(mov, family), mov.columns, family)
 
 
+def traced_annotated(mov: DataFrame, family: Family = DEFAULT_FAMILY) -> DataFrame:
+    """The origin-traced rows still carrying their _y3 and _is_seed flags."""
+    return _drop_blank_order(annotate_origin(mov, family).where(F.col("_y3") | F.col("_is_seed")), family)
+
+
 def traced_from_annotated(marked: DataFrame, columns: list[str], family: Family = DEFAULT_FAMILY) -> DataFrame:
-    """The origin trace from annotate_origin's rows, keeping ``columns`` plus tipo_y3."""
+    """The origin trace from annotated rows, keeping ``columns`` plus tipo_y3."""
     traced = marked.where(F.col("_y3") | F.col("_is_seed")).withColumn(
         "tipo_y3", F.when(F.col("_y3"), F.lit(DIRECT_LABEL)).otherwise(F.lit(INHERITED_LABEL)))
     return _drop_blank_order(traced.select(*columns, "tipo_y3"), family)

@@ -13,10 +13,10 @@ from lamitrace.config import DEFAULT_FAMILY, Family
 from lamitrace.functions import abs_sum
 from lamitrace.operators.lineage import (
     _seed_set,
-    annotate_origin,
     consumption,
     family_text,
     origin_row,
+    traced_annotated,
     traced_from_annotated,
 )
 from lamitrace.operators.prepack import attach_status
@@ -104,36 +104,49 @@ def combine_totals(*totals: DataFrame) -> DataFrame:
     return stacked.agg(*[F.max(c).alias(c) for c in names])
 
 
-def lot_kpis(mov: DataFrame, family: Family = DEFAULT_FAMILY) -> DataFrame:
-    """One row of lot-report totals, from one annotated pass over production rows."""
-    marked = annotate_origin(mov, family)
-    traced = F.col("_y3") | F.col("_is_seed")
-    movement_totals = marked.agg(
+def lot_kpis_from(annotated: DataFrame, seeds: DataFrame, summary: DataFrame) -> DataFrame:
+    """Lot KPIs from the origin trace with its flags, the seed set and the lot summary.
+
+    ``annotated`` holds the traced rows with _y3 and _is_seed (every
+    production row with family text or of a seed lot is among them), so the
+    direct and inherited counts need no second pass over the movements.
+    """
+    movement_totals = annotated.agg(
         F.count_if(F.col("_y3")).alias("movimientos_directos"),
         F.count_if(F.col("_is_seed")).alias("movimientos_indirectos"),
-        F.count_distinct(F.when(traced, F.col("LOTE"))).alias("lotes_distintos"),
-        F.count_distinct(F.when(traced, F.col("ORDEN"))).alias("ordenes"),
-        F.count_if(traced).alias("movimientos"),
+        F.count_distinct("LOTE").alias("lotes_distintos"),
+        F.count_distinct("ORDEN").alias("ordenes"),
+        F.count(F.lit(1)).alias("movimientos"),
     )
-    seeds = _seed_set(mov.where(origin_row(family)), family).agg(F.count(F.lit(1)).alias("lotes_semilla"))
-    summary = lot_summary(traced_from_annotated(marked, mov.columns, family)).agg(
+    seed_count = seeds.agg(F.count(F.lit(1)).alias("lotes_semilla"))
+    spread = summary.agg(
         F.count(F.lit(1)).alias("filas_lotes"),
         F.count_if(F.col("ordenes") == 1).alias("lotes_una_orden"),
         F.count_if(F.col("ordenes") > 10).alias("lotes_mas_10_ordenes"),
         F.max("ordenes").alias("max_ordenes_lote"),
     )
-    return combine_totals(seeds, movement_totals, summary).select(
+    return combine_totals(seed_count, movement_totals, spread).select(
         "lotes_semilla", "movimientos_directos", "movimientos_indirectos", "lotes_distintos",
         "ordenes", "movimientos", "filas_lotes", "lotes_una_orden", "lotes_mas_10_ordenes",
         "max_ordenes_lote",
     )
 
 
+def lot_kpis(mov: DataFrame, family: Family = DEFAULT_FAMILY) -> DataFrame:
+    """One row of lot-report totals: seed lots, direct and inherited movements (they
+    overlap), distinct lots and orders, traced rows, and lot spread over orders."""
+    annotated = traced_annotated(mov, family)
+    seeds = _seed_set(mov.where(origin_row(family)), family)
+    summary = lot_summary(traced_from_annotated(annotated, mov.columns, family))
+    return lot_kpis_from(annotated, seeds, summary)
+
+
 __all__ = [
     "companion_materials",
     "companion_top10",
     "combine_totals",
     "lot_kpis",
+    "lot_kpis_from",
     "lot_orders",
     "lot_summary",
     "top_ranked",

@@ -45,13 +45,15 @@ def run_lot_report(spark: SparkSession, movements: str, prepack: str | None, out
     A missing prepack input counts as empty, so every order is PENDIENTE.
     """
     mov, pre = _inputs(spark, movements, prepack)
-    with R.persisted(L.trace_origin(mov, family)) as traced:
+    with R.persisted(L.traced_annotated(mov, family)) as annotated:
+        traced = L.traced_from_annotated(annotated, mov.columns, family)
         tables = R.lot_report(mov, pre, family, traced=traced)
         counts = R.write_report(spark, tables, out_dir)
-        written = spark.read.parquet(f"{out_dir.rstrip('/')}/acompanantes")
+        base = out_dir.rstrip("/")
+        seeds = L.origin_seed_lots(mov, family)
         totals = {
-            "lot_kpis": LT.lot_kpis(mov, family).collect(),
-            "companion_top10": LT.companion_top10(written).collect(),
+            "lot_kpis": LT.lot_kpis_from(annotated, seeds, spark.read.parquet(f"{base}/lotes")).collect(),
+            "companion_top10": LT.companion_top10(spark.read.parquet(f"{base}/acompanantes")).collect(),
         }
     return JobResult(out_dir, counts, totals)
 
@@ -82,12 +84,21 @@ def run_bom_report(spark: SparkSession, movements: str, prepack: str | None, pro
     bom_rows = read_table(spark, bom, "bom")
     with R.persisted(L.trace_origin(mov, family)) as traced:
         report = R.bom_report(mov, pre, header, bom_rows, family, rules, traced=traced)
-        counts = R.write_report(spark, report.tables(), out_dir)
-        written = spark.read.parquet(f"{out_dir.rstrip('/')}/ordenes_composicion")
-        totals = {
-            "bom_coverage_kpis": R.bom_coverage_kpis(report, mov, pre, family).collect(),
-            "composition_rollup": B.composition_rollup(written).collect(),
-        }
+        # Master data restricted to family products is small; keep it for the KPIs.
+        kept = [report.product_map, report.products, report.headers, report.family_bom]
+        for df in kept:
+            df.persist()
+        try:
+            counts = R.write_report(spark, report.tables(), out_dir)
+            base = out_dir.rstrip("/")
+            written = {name: spark.read.parquet(f"{base}/{name}") for name in report.tables()}
+            totals = {
+                "bom_coverage_kpis": R.bom_coverage_kpis_from_written(report, written, mov, pre, family).collect(),
+                "composition_rollup": B.composition_rollup(written["ordenes_composicion"]).collect(),
+            }
+        finally:
+            for df in kept:
+                df.unpersist()
     return JobResult(out_dir, counts, totals)
 
 

@@ -149,6 +149,18 @@ def bom_coverage_kpis(report: BomReport, mov: DataFrame, prepack: DataFrame,
     return combine_totals(*parts)
 
 
+def bom_coverage_kpis_from_written(report: BomReport, written: dict[str, DataFrame], mov: DataFrame,
+                                   prepack: DataFrame, family: Family = DEFAULT_FAMILY) -> DataFrame:
+    """The coverage KPIs with the report-table counts taken from the written tables."""
+    staged = BomReport(**{**report.__dict__,
+                          "order_products": written["ordenes_zfer"],
+                          "order_bom": written["receta_orden"],
+                          "order_composition": written["ordenes_composicion"]})
+    comp = written["composicion_sl_pc"]
+    staged.layer_composition = comp.select("ZFER_MATERIAL", "composicion").distinct()
+    return bom_coverage_kpis(staged, mov, prepack, family)
+
+
 @contextmanager
 def persisted(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in memory and on local disk while the block runs."""

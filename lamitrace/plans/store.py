@@ -7,19 +7,18 @@ from pyspark.sql import DataFrame
 from lamitrace.operators.normalize import normalize_movements, parse_rejects
 
 
-def write_normalized_store(raw: DataFrame, out_path: str) -> None:
+def write_normalized_store(raw: DataFrame, out_path: str, max_records_per_file: int = 5_000_000) -> None:
     """Clean raw movements and write them partitioned by ANIO (null years in their
     own partition), replacing the whole table.
 
-    Readers then prune by year and skip reparsing text. Rows are spread by year
-    and a hash of ID before writing, so each task writes few files per year and a
-    year with a third of the rows is still split over many tasks.
+    Readers then prune by year and skip reparsing text. No shuffle is planned:
+    the extract is written in entry order (ID grows with entry time), so each
+    input split covers a short span and its task writes one or two year files;
+    ``max_records_per_file`` bounds file size when a split is large.
     """
-    from pyspark.sql import functions as F
-
     clean = normalize_movements(raw)
-    spread = clean.repartition("ANIO", F.pmod(F.xxhash64("ID"), F.lit(64)))
-    spread.write.mode("overwrite").partitionBy("ANIO").parquet(out_path)
+    clean.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file).partitionBy(
+        "ANIO").parquet(out_path)
 
 
 def read_normalized_store(spark, path: str) -> DataFrame:
