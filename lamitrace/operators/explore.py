@@ -53,10 +53,13 @@ def _rollup(rows: DataFrame, by: str, metric: str, n: int, with_lots: bool, appr
     ]
     if with_lots:
         aggs.append(distinct("LOTE").alias("lotes"))
-    groups = rows.where(F.col(by).isNotNull()).groupBy(grupo.alias("grupo")).agg(*aggs)
+    # One aggregation keeps the null group too; the filtered row count is the sum
+    # of all group counts, so the input is scanned and shuffled once.
+    all_groups = rows.groupBy(grupo.alias("grupo")).agg(*aggs)
+    groups = all_groups.where(F.col("grupo").isNotNull())
     order = [F.desc(metric), F.asc("grupo")]
     top = groups.orderBy(*order).limit(n)
-    total = rows.agg(F.count(F.lit(1)).alias("filas_filtradas"))
+    total = all_groups.agg(F.coalesce(F.sum("movimientos"), F.lit(0)).cast("bigint").alias("filas_filtradas"))
     cols = ["grupo", "movimientos", F.bround("m2", 4).alias("m2"), F.bround("gcop", 4).alias("gcop"), "ordenes"]
     if with_lots:
         cols.append("lotes")
@@ -159,6 +162,16 @@ def monthly_pivot(mov: DataFrame, family: Family = DEFAULT_FAMILY, months: int =
     return cells.select("MES", "TEXTO_MATE", F.coalesce("m2", F.lit(0.0)).alias("m2")).orderBy("MES", "TEXTO_MATE")
 
 
+def monthly_pivot_table(cells: DataFrame, descriptions: Sequence[str]) -> DataFrame:
+    """The monthly pivot as a wide table: one row per month, one column per description.
+
+    ``cells`` is monthly_pivot's output; ``descriptions`` are the pivot columns
+    (given explicitly, so no job runs to discover them). Missing cells are 0.
+    """
+    wide = cells.groupBy("MES").pivot("TEXTO_MATE", list(descriptions)).agg(F.sum("m2"))
+    return wide.na.fill(0.0).orderBy("MES")
+
+
 def _lot_rows(mov: DataFrame, lot: str | None) -> DataFrame:
     key = (lot or "").strip()
     rows = mov.where(F.col("LOTE") == F.lit(key))
@@ -323,6 +336,7 @@ __all__ = [
     "lot_origin",
     "lot_recent_movements",
     "monthly_pivot",
+    "monthly_pivot_table",
     "order_lookup",
     "profile_movements",
     "top_materials",

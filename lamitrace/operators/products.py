@@ -21,8 +21,8 @@ def family_products(traced_origin: DataFrame, product_map: DataFrame) -> DataFra
     orders = traced_origin.select("ORDEN").distinct()
     mapped = product_map.join(orders, "ORDEN", "left_semi").select(
         "ORDEN", canonical_product_key("ZFER").alias("ZFER"))
-    return mapped.where(F.col("ZFER").isNotNull()).groupBy("ZFER").agg(
-        F.count_distinct("ORDEN").alias("ordenes"))
+    # The product map holds one row per order, so a row count is the order count.
+    return mapped.where(F.col("ZFER").isNotNull()).groupBy("ZFER").agg(F.count(F.lit(1)).alias("ordenes"))
 
 
 def _restrict_to_products(df: DataFrame, products: DataFrame) -> DataFrame:

@@ -45,16 +45,19 @@ def run_lot_report(spark: SparkSession, movements: str, prepack: str | None, out
     A missing prepack input counts as empty, so every order is PENDIENTE.
     """
     mov, pre = _inputs(spark, movements, prepack)
-    with R.persisted(L.traced_annotated(mov, family)) as annotated:
-        traced = L.traced_from_annotated(annotated, mov.columns, family)
-        tables = R.lot_report(mov, pre, family, traced=traced)
-        counts = R.write_report(spark, tables, out_dir)
-        base = out_dir.rstrip("/")
-        seeds = L.origin_seed_lots(mov, family)
-        totals = {
-            "lot_kpis": LT.lot_kpis_from(annotated, seeds, spark.read.parquet(f"{base}/lotes")).collect(),
-            "companion_top10": LT.companion_top10(spark.read.parquet(f"{base}/acompanantes")).collect(),
-        }
+    annotated = R.checkpointed(spark, L.traced_annotated(mov, family))
+    traced = L.traced_from_annotated(annotated, mov.columns, family)
+    counts = R.write_report(spark, {"movimientos": traced}, out_dir)
+    # The other tables continue from the written trace, not from the raw source.
+    written_trace = R.read_report_table(spark, out_dir, "movimientos")
+    tables = R.lot_report(mov, pre, family, traced=written_trace)
+    del tables["movimientos"]
+    counts.update(R.write_report(spark, tables, out_dir, manifest_counts=counts))
+    seeds = L.origin_seed_lots(mov, family)
+    totals = {
+        "lot_kpis": LT.lot_kpis_from(annotated, seeds, R.read_report_table(spark, out_dir, "lotes")).collect(),
+        "companion_top10": LT.companion_top10(R.read_report_table(spark, out_dir, "acompanantes")).collect(),
+    }
     return JobResult(out_dir, counts, totals)
 
 
@@ -62,16 +65,15 @@ def run_order_report(spark: SparkSession, movements: str, prepack: str | None, o
                      family: Family = DEFAULT_FAMILY) -> JobResult:
     """Write detalle, resumen_ordenes and recetas; return order KPIs and recipe top 10."""
     mov, pre = _inputs(spark, movements, prepack)
-    with R.persisted(L.trace_consumption(mov, family)) as traced:
-        tables = R.order_report(mov, pre, family, traced=traced)
-        counts = R.write_report(spark, tables, out_dir)
-        base = out_dir.rstrip("/")
-        detail = spark.read.parquet(f"{base}/detalle")
-        summary = spark.read.parquet(f"{base}/resumen_ordenes")
-        totals = {
-            "order_kpis": O.order_kpis(traced, detail, summary).collect(),
-            "recipe_top10": O.recipe_top10(spark.read.parquet(f"{base}/recetas")).collect(),
-        }
+    traced = R.checkpointed(spark, L.trace_consumption(mov, family))
+    tables = R.order_report(mov, pre, family, traced=traced)
+    counts = R.write_report(spark, tables, out_dir)
+    detail = R.read_report_table(spark, out_dir, "detalle")
+    summary = R.read_report_table(spark, out_dir, "resumen_ordenes")
+    totals = {
+        "order_kpis": O.order_kpis(traced, detail, summary).collect(),
+        "recipe_top10": O.recipe_top10(R.read_report_table(spark, out_dir, "recetas")).collect(),
+    }
     return JobResult(out_dir, counts, totals)
 
 
@@ -82,23 +84,23 @@ def run_bom_report(spark: SparkSession, movements: str, prepack: str | None, pro
     mov, pre = _inputs(spark, movements, prepack)
     header = read_table(spark, product_header, "product_header")
     bom_rows = read_table(spark, bom, "bom")
-    with R.persisted(L.trace_origin(mov, family)) as traced:
-        report = R.bom_report(mov, pre, header, bom_rows, family, rules, traced=traced)
-        # Master data restricted to family products is small; keep it for the KPIs.
-        kept = [report.product_map, report.products, report.headers, report.family_bom]
+    traced = R.checkpointed(spark, L.trace_origin(mov, family))
+    report = R.bom_report(mov, pre, header, bom_rows, family, rules, traced=traced)
+    # Master data restricted to family products is small; keep it for the KPIs.
+    kept = [report.product_map, report.products, report.headers, report.family_bom]
+    for df in kept:
+        df.persist()
+    try:
+        counts = R.write_report(spark, report.tables(), out_dir)
+        base = out_dir.rstrip("/")
+        written = {name: spark.read.parquet(f"{base}/{name}") for name in report.tables()}
+        totals = {
+            "bom_coverage_kpis": R.bom_coverage_kpis_from_written(report, written, mov, pre, family).collect(),
+            "composition_rollup": B.composition_rollup(written["ordenes_composicion"]).collect(),
+        }
+    finally:
         for df in kept:
-            df.persist()
-        try:
-            counts = R.write_report(spark, report.tables(), out_dir)
-            base = out_dir.rstrip("/")
-            written = {name: spark.read.parquet(f"{base}/{name}") for name in report.tables()}
-            totals = {
-                "bom_coverage_kpis": R.bom_coverage_kpis_from_written(report, written, mov, pre, family).collect(),
-                "composition_rollup": B.composition_rollup(written["ordenes_composicion"]).collect(),
-            }
-        finally:
-            for df in kept:
-                df.unpersist()
+            df.unpersist()
     return JobResult(out_dir, counts, totals)
 
 

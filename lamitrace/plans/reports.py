@@ -27,6 +27,7 @@ from lamitrace.operators import orders as O
 from lamitrace.operators import products as P
 from lamitrace.operators.lots import combine_totals
 from lamitrace.operators.prepack import order_product_map, prepack_notifications, prepack_status
+from lamitrace.session import shared_dir
 
 
 @dataclass
@@ -171,13 +172,29 @@ def persisted(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    The lineage back to the source is cut, so a lost executor costs a re-read of
+    the checkpoint files, not a recomputation from the raw extract.
+    """
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
+
+
+def read_report_table(spark: SparkSession, out_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """One table of a written report, read back."""
+    return spark.read.format(fmt).load(f"{out_dir.rstrip('/')}/{name}")
+
+
 def write_report(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
-                 fmt: str = "parquet") -> dict[str, int]:
+                 fmt: str = "parquet", manifest_counts: dict[str, int] | None = None) -> dict[str, int]:
     """Write every table under ``out_dir/<name>``, replacing earlier output.
 
     Each table is written with overwrite, so a rerun after a stop replaces any
-    partial output. A ``_report.json`` manifest with the row counts is written
-    last; its presence marks a complete report.
+    partial output. A ``_report.json`` manifest with the row counts (plus
+    ``manifest_counts`` of tables written before) is written last; its presence
+    marks a complete report.
     """
     counts: dict[str, int] = {}
     started = time.time()
@@ -186,7 +203,7 @@ def write_report(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str
         rows = Observation(f"rows_{name}")
         df.observe(rows, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt).save(path)
         counts[name] = int(rows.get["rows"])
-    manifest = {"tables": counts, "seconds": round(time.time() - started, 3), "format": fmt}
+    manifest = {"tables": {**(manifest_counts or {}), **counts}, "seconds": round(time.time() - started, 3), "format": fmt}
     spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.mode(
         "overwrite").text(f"{out_dir.rstrip('/')}/_report.json")
     return counts
