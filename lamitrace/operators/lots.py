@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lamitrace.config import DEFAULT_FAMILY, Family
-from lamitrace.functions import abs_sum
+from lamitrace.functions import abs_sum, is_blank
 from lamitrace.operators.lineage import (
     _seed_set,
     consumption,
     family_text,
     origin_row,
+    production_consumption,
     traced_annotated,
     traced_from_annotated,
 )
@@ -91,6 +92,32 @@ def companion_top10(companions: DataFrame, n: int = 10) -> DataFrame:
                       ["MATERIAL", "TEXTO_MATE", "ordenes_con_y3"])
 
 
+def lot_receipt_gaps(mov: DataFrame, family: Family = DEFAULT_FAMILY) -> DataFrame:
+    """Per seed lot (origin rule, blank and null lots aside): its first family
+    receipt against its first production issue.
+
+    primera_recepcion: first FECHA of its receiving rows with family text;
+    primera_salida: first FECHA of its production-consumption rows (any
+    description); dias_hasta_salida: days between them (negative when issued
+    before received); salidas_antes: production rows dated before the first
+    receipt. Lots issued before they were received are traced anyway (the
+    trace ignores time), so this lists them for review. Latest gaps first.
+    """
+    lots = mov.where(F.col("LOTE").isNotNull() & ~is_blank("LOTE"))
+    receipts = lots.where(origin_row(family)).groupBy("LOTE").agg(F.min("FECHA").alias("primera_recepcion"))
+    issues = lots.where(production_consumption(family)).join(receipts, "LOTE", "inner")
+    first_issue = issues.groupBy("LOTE").agg(
+        F.min("FECHA").alias("primera_salida"),
+        F.count_if(F.col("FECHA") < F.col("primera_recepcion")).alias("salidas_antes"),
+    )
+    out = receipts.join(first_issue, "LOTE", "left").select(
+        "LOTE", "primera_recepcion", "primera_salida",
+        F.datediff("primera_salida", "primera_recepcion").alias("dias_hasta_salida"),
+        F.coalesce("salidas_antes", F.lit(0)).cast("bigint").alias("salidas_antes"),
+    )
+    return out.orderBy(F.asc_nulls_last("dias_hasta_salida"), "LOTE")
+
+
 def combine_totals(*totals: DataFrame) -> DataFrame:
     """Put one-row totals with distinct columns side by side in one row.
 
@@ -148,6 +175,7 @@ __all__ = [
     "lot_kpis",
     "lot_kpis_from",
     "lot_orders",
+    "lot_receipt_gaps",
     "lot_summary",
     "top_ranked",
 ]

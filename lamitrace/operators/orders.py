@@ -91,3 +91,26 @@ def order_kpis(traced_consumption: DataFrame, detail: DataFrame, summary: DataFr
         summary.agg(F.count(F.lit(1)).alias("filas_resumen")),
     )
     return rows.select("ordenes_directas", "ordenes_indirectas", "ordenes_total", "filas_detalle", "filas_resumen")
+
+
+def order_unit_mix(traced_origin: DataFrame) -> DataFrame:
+    """Family orders (origin rule) whose traced square metres add quantities in
+    more than one unit: the units, and the gross quantity per unit.
+
+    unidades lists the distinct non-null units sorted; cantidad_por_unidad
+    lists 'UNIT:quantity' in unit order. Per-unit sums are aggregated first,
+    so the per-order step sees at most one row per unit.
+    """
+    per_unit = traced_origin.where(F.col("UNIDAD").isNotNull()).groupBy("ORDEN", "UNIDAD").agg(
+        abs_sum("CANTIDAD_N").alias("cantidad"))
+    per_order = per_unit.groupBy("ORDEN").agg(
+        F.count(F.lit(1)).alias("n_unidades"),
+        F.array_sort(F.collect_list(F.struct("UNIDAD", "cantidad"))).alias("_units"),
+    )
+    return per_order.where(F.col("n_unidades") > 1).select(
+        "ORDEN", "n_unidades",
+        F.array_join(F.transform("_units", lambda u: u["UNIDAD"]), " | ").alias("unidades"),
+        F.array_join(F.transform("_units", lambda u: F.concat(u["UNIDAD"], F.lit(":"),
+                                                                  F.format_number(u["cantidad"], 3))), " | ")
+        .alias("cantidad_por_unidad"),
+    ).orderBy("ORDEN")

@@ -451,6 +451,24 @@ FROM (
 PREPACK_SNAPSHOT = f"""SELECT {_order('ORDEN')} AS ORDEN, CLV_MODEL, TXT_MATERIAL, DATE_NOTIF, ANULADO, ZFER
 FROM prepack WHERE CLV_MODEL = 'PREEMPQ' ORDER BY DATE_NOTIF DESC NULLS LAST"""
 
+LOT_RECEIPT_GAPS = _with(MOV, f"""lots AS (SELECT * FROM mov WHERE LOTE IS NOT NULL AND {_strip('LOTE')} <> ''),
+receipts AS (SELECT LOTE, min(FECHA) AS primera_recepcion FROM lots WHERE ALMACEN = 'IM02' AND y3 GROUP BY LOTE),
+issues AS (
+  SELECT l.LOTE, min(l.FECHA) AS primera_salida, count_if(l.FECHA < r.primera_recepcion) AS salidas_antes
+  FROM lots l JOIN receipts r ON r.LOTE = l.LOTE WHERE l.prod GROUP BY l.LOTE)""") + """SELECT r.LOTE,
+  r.primera_recepcion, i.primera_salida,
+  CAST(i.primera_salida - r.primera_recepcion AS INTEGER) AS dias_hasta_salida,
+  coalesce(i.salidas_antes, 0) AS salidas_antes
+FROM receipts r LEFT JOIN issues i ON i.LOTE = r.LOTE
+ORDER BY dias_hasta_salida NULLS LAST, r.LOTE"""
+
+ORDER_UNIT_MIX = _with(MOV, ORIGIN, """per_unit AS (
+  SELECT ORDEN, UNIDAD, coalesce(sum(abs(CANTIDAD_N)), 0) AS cantidad FROM origin
+  WHERE UNIDAD IS NOT NULL GROUP BY ORDEN, UNIDAD)""") + """SELECT ORDEN, count(*) AS n_unidades,
+  string_agg(UNIDAD, ' | ' ORDER BY UNIDAD) AS unidades,
+  string_agg(UNIDAD || ':' || format('{:,.3f}', cantidad), ' | ' ORDER BY UNIDAD) AS cantidad_por_unidad
+FROM per_unit GROUP BY ORDEN HAVING count(*) > 1 ORDER BY ORDEN"""
+
 # Query name -> statement, for the queries whose result SQL can state fully.
 # Jobs that write a table and return it read back share the statement of
 # the table they return.
@@ -509,4 +527,6 @@ BY_QUERY = {
     "material_monthly_amount_stream": MATERIAL_MONTHLY_AMOUNT,
     "trace_origin_stream": TRACE_ORIGIN,
     "prepack_snapshot_load": PREPACK_SNAPSHOT,
+    "lot_receipt_gaps": LOT_RECEIPT_GAPS,
+    "order_unit_mix": ORDER_UNIT_MIX,
 }

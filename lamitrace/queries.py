@@ -97,6 +97,14 @@ def companion_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     return LT.companion_top10(companion_materials(spark, data_dir))
 
 
+def lot_receipt_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LT.lot_receipt_gaps(_mov(spark, data_dir))
+
+
+def order_unit_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.order_unit_mix(L.trace_origin(_mov(spark, data_dir)))
+
+
 def lot_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return LT.lot_kpis(_mov(spark, data_dir))
 
