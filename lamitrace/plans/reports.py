@@ -8,11 +8,12 @@ cleaned once per report rather than once per table.
 
 from __future__ import annotations
 
+import copy
 import json
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,23 +31,78 @@ from lamitrace.operators.prepack import order_product_map, prepack_notifications
 from lamitrace.session import shared_dir
 
 
-@dataclass
 class BomReport:
-    """Every table of the bill-of-materials report and the steps behind them."""
-
-    traced: DataFrame
-    product_map: DataFrame
-    products: DataFrame
-    headers: DataFrame
-    family_bom: DataFrame
-    consumption: DataFrame
-    order_products: DataFrame
-    product_bom: DataFrame
-    bom_summary: DataFrame
-    order_bom: DataFrame
-    layer_composition: DataFrame
-    product_composition: DataFrame
-    order_composition: DataFrame
+    """Every table of the bill-of-materials report and the steps behind them.
+
+    Tables are built on first use only, so asking for one table does not build
+    (or analyse) the others.
+    """
+
+    def __init__(self, mov: DataFrame, prepack: DataFrame, header: DataFrame, bom: DataFrame,
+                 family: Family = DEFAULT_FAMILY, rules: LayerRules = DEFAULT_LAYERS,
+                 traced: DataFrame | None = None) -> None:
+        self.mov, self.prepack, self.header, self.bom = mov, prepack, header, bom
+        self.family, self.rules = family, rules
+        if traced is not None:
+            self.traced = traced
+
+    def with_tables(self, **tables: DataFrame) -> BomReport:
+        """A copy whose named steps are replaced (for instance by written tables)."""
+        other = copy.copy(self)
+        other.__dict__.update(tables)
+        return other
+
+    @cached_property
+    def traced(self) -> DataFrame:
+        return L.trace_origin(self.mov, self.family)
+
+    @cached_property
+    def product_map(self) -> DataFrame:
+        return order_product_map(self.prepack, self.family)
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return P.family_products(self.traced, self.product_map)
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        return P.family_product_headers(self.header, self.products)
+
+    @cached_property
+    def family_bom(self) -> DataFrame:
+        return P.family_product_bom(self.bom, self.products, self.rules)
+
+    @cached_property
+    def consumption(self) -> DataFrame:
+        return B.order_consumption(self.traced)
+
+    @cached_property
+    def order_products(self) -> DataFrame:
+        return B.order_products(self.consumption, self.product_map, self.headers)
+
+    @cached_property
+    def product_bom(self) -> DataFrame:
+        return B.product_bom(self.family_bom, self.headers)
+
+    @cached_property
+    def bom_summary(self) -> DataFrame:
+        return B.bom_summary(self.family_bom)
+
+    @cached_property
+    def order_bom(self) -> DataFrame:
+        return B.order_bom(self.order_products, self.bom_summary)
+
+    @cached_property
+    def layer_composition(self) -> DataFrame:
+        return B.layer_composition(self.family_bom, self.rules)
+
+    @cached_property
+    def product_composition(self) -> DataFrame:
+        return B.product_composition(self.layer_composition, self.headers)
+
+    @cached_property
+    def order_composition(self) -> DataFrame:
+        return B.order_composition(self.order_products, self.product_composition)
 
     def tables(self) -> dict[str, DataFrame]:
         """The five written tables, under their report names."""
@@ -87,31 +143,7 @@ def bom_report(mov: DataFrame, prepack: DataFrame, header: DataFrame, bom: DataF
                family: Family = DEFAULT_FAMILY, rules: LayerRules = DEFAULT_LAYERS,
                traced: DataFrame | None = None) -> BomReport:
     """Family orders to products, headers, layers and interlayer compositions."""
-    traced = traced if traced is not None else L.trace_origin(mov, family)
-    product_map = order_product_map(prepack, family)
-    products = P.family_products(traced, product_map)
-    headers = P.family_product_headers(header, products)
-    family_bom = P.family_product_bom(bom, products, rules)
-    consumption = B.order_consumption(traced)
-    products_of_orders = B.order_products(consumption, product_map, headers)
-    summary = B.bom_summary(family_bom)
-    composition = B.layer_composition(family_bom, rules)
-    product_comp = B.product_composition(composition, headers)
-    return BomReport(
-        traced=traced,
-        product_map=product_map,
-        products=products,
-        headers=headers,
-        family_bom=family_bom,
-        consumption=consumption,
-        order_products=products_of_orders,
-        product_bom=B.product_bom(family_bom, headers),
-        bom_summary=summary,
-        order_bom=B.order_bom(products_of_orders, summary),
-        layer_composition=composition,
-        product_composition=product_comp,
-        order_composition=B.order_composition(products_of_orders, product_comp),
-    )
+    return BomReport(mov, prepack, header, bom, family, rules, traced)
 
 
 def bom_coverage_kpis(report: BomReport, mov: DataFrame, prepack: DataFrame,
@@ -153,12 +185,13 @@ def bom_coverage_kpis(report: BomReport, mov: DataFrame, prepack: DataFrame,
 def bom_coverage_kpis_from_written(report: BomReport, written: dict[str, DataFrame], mov: DataFrame,
                                    prepack: DataFrame, family: Family = DEFAULT_FAMILY) -> DataFrame:
     """The coverage KPIs with the report-table counts taken from the written tables."""
-    staged = BomReport(**{**report.__dict__,
-                          "order_products": written["ordenes_zfer"],
-                          "order_bom": written["receta_orden"],
-                          "order_composition": written["ordenes_composicion"]})
     comp = written["composicion_sl_pc"]
-    staged.layer_composition = comp.select("ZFER_MATERIAL", "composicion").distinct()
+    staged = report.with_tables(
+        order_products=written["ordenes_zfer"],
+        order_bom=written["receta_orden"],
+        order_composition=written["ordenes_composicion"],
+        layer_composition=comp.select("ZFER_MATERIAL", "composicion").distinct(),
+    )
     return bom_coverage_kpis(staged, mov, prepack, family)
 
 
