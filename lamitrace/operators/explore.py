@@ -37,13 +37,14 @@ def _isin_or_nothing(c: str, values: Sequence[str] | None) -> Column:
     return F.col(c).isin(*values) if values else F.lit(False)
 
 
-def _rollup(rows: DataFrame, by: str, metric: str, n: int, with_lots: bool, approx: bool) -> DataFrame:
+def _rollup(rows: DataFrame, by: str, metric: str, n: int, with_lots: bool, approx: bool,
+            rsd: float = 0.01) -> DataFrame:
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}")
     grupo = F.col(by).cast("string")
 
     def distinct(c: str) -> Column:
-        return F.approx_count_distinct(c, 0.01) if approx else F.count_distinct(c)
+        return F.approx_count_distinct(c, rsd) if approx else F.count_distinct(c)
 
     aggs = [
         F.count(F.lit(1)).alias("movimientos"),
@@ -81,7 +82,7 @@ def attach_total(top: DataFrame, total: DataFrame, name: str) -> DataFrame:
 def explore_movements(mov: DataFrame, classes: Sequence[str] | None = ("261", "201"),
                       years: tuple[int, int] | None = None, pattern: str | None = None,
                       by: str = "TEXTO_MATE", metric: str = "m2", n: int = 20,
-                      approx: bool = False) -> DataFrame:
+                      approx: bool = False, rsd: float = 0.01) -> DataFrame:
     """Top-n groups of movements by ``by`` with movements, m2, gcop (amount / 1e9),
     distinct orders and lots, and the filtered row count.
 
@@ -89,7 +90,10 @@ def explore_movements(mov: DataFrame, classes: Sequence[str] | None = ("261", "2
     out); pattern: case-insensitive regular expression searched in TEXTO_MATE
     when not blank. Ranked by ``metric`` then group text; m2 and gcop are
     rounded half-even to 4 places after ranking. With ``approx`` the distinct
-    order and lot counts are HyperLogLog estimates (1% standard error).
+    order and lot counts are HyperLogLog++ estimates with relative standard
+    deviation ``rsd``: no shuffle of (group, value) pairs is needed, and each
+    group keeps a fixed-size sketch (about 12 KB per count at 1%, 3 KB at 2%),
+    so lower precision suits rollups with very many groups.
     """
     if by not in MOVEMENT_DIMENSIONS:
         raise ValueError(f"by must be one of {MOVEMENT_DIMENSIONS}")
@@ -97,7 +101,7 @@ def explore_movements(mov: DataFrame, classes: Sequence[str] | None = ("261", "2
     text = (pattern or "").strip()
     if text:
         rows = rows.where(F.coalesce(F.col("TEXTO_MATE").rlike("(?iu)" + text), F.lit(False)))
-    return _rollup(rows, by, metric, n, with_lots=True, approx=approx)
+    return _rollup(rows, by, metric, n, with_lots=True, approx=approx, rsd=rsd)
 
 
 def explore_family(traced_any: DataFrame, materials: Sequence[str] | None = None,
