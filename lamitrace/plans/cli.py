@@ -7,6 +7,8 @@
     python -m lamitrace.plans.cli snapshot-movements --source M --out DIR
     python -m lamitrace.plans.cli snapshot-prepack --source P --out DIR
     python -m lamitrace.plans.cli quarantine --movements M --out DIR
+    python -m lamitrace.plans.cli explore --movements M [--family] [--by MES] [--metric gcop]
+        [--years 2024 2025] [--pattern vidrio] [--classes 261 201] [--warehouses PP04] [--n 20]
 
 The same module works under spark-submit; --master is only for local runs.
 """
@@ -26,6 +28,22 @@ def _print_rows(title: str, rows) -> None:
         print("   " + ", ".join(f"{k}={v}" for k, v in row.asDict().items()))
 
 
+def _explore(spark, args):
+    from lamitrace.operators import explore, lineage
+    from lamitrace.operators.normalize import normalize_movements
+    from lamitrace.sources.tables import read_table
+
+    mov = normalize_movements(read_table(spark, args.movements, "movements"))
+    years = tuple(args.years) if args.years else None
+    if args.family:
+        warehouses = args.warehouses if args.warehouses is not None else ("PP04",)
+        return explore.explore_family(lineage.trace_any(mov), warehouses=warehouses, years=years,
+                                      by=args.by or "LOTE", metric=args.metric, n=args.n)
+    classes = args.classes if args.classes is not None else ("261", "201")
+    return explore.explore_movements(mov, classes=classes, years=years, pattern=args.pattern,
+                                     by=args.by or "TEXTO_MATE", metric=args.metric, n=args.n)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="lamitrace")
     parser.add_argument("--master", default=None, help="Spark master for local runs, e.g. local[8]")
@@ -42,6 +60,16 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         p.add_argument("--movements", required=True)
         p.add_argument("--out", required=True)
+    p = sub.add_parser("explore", help="top-N rollup of movements, or of family lots with --family")
+    p.add_argument("--movements", required=True)
+    p.add_argument("--family", action="store_true", help="every movement of family lots, no class filter")
+    p.add_argument("--by", default=None)
+    p.add_argument("--metric", default="m2", choices=["m2", "gcop", "movimientos"])
+    p.add_argument("--years", nargs=2, type=int, default=None)
+    p.add_argument("--pattern", default=None, help="case-insensitive regular expression on the description")
+    p.add_argument("--classes", nargs="*", default=None, help="movement classes (default 261 201)")
+    p.add_argument("--warehouses", nargs="*", default=None, help="warehouses for --family (default PP04)")
+    p.add_argument("--n", type=int, default=20)
     for name in ("snapshot-movements", "snapshot-prepack"):
         p = sub.add_parser(name)
         p.add_argument("--source", required=True)
@@ -58,6 +86,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "store":
         print(f"rows written: {jobs.run_normalized_store(spark, args.movements, args.out)}")
         return 0
+    elif args.job == "explore":
+        _print_rows("explore", _explore(spark, args).collect())
+        return 0
     elif args.job == "quarantine":
         from lamitrace.plans.store import write_parse_rejects
         from lamitrace.sources.tables import read_table

@@ -78,6 +78,15 @@ def test_command_line_runs_a_report(spark, tmp_path, capsys):
     assert spark.read.parquet(f"{out}/acompanantes").count() == 3
 
 
+def test_command_line_explores(spark, tmp_path, capsys):
+    mov, _, _, _ = _inputs(spark, tmp_path)
+    assert cli.main(["explore", "--movements", mov, "--by", "MATERIAL", "--metric", "movimientos", "--n", "2"]) == 0
+    out = capsys.readouterr().out
+    assert "grupo=M1" in out and "filas_filtradas=9" in out
+    assert cli.main(["explore", "--movements", mov, "--family", "--warehouses", "PP04", "IM01"]) == 0
+    assert "grupo=L1" in capsys.readouterr().out
+
+
 def test_movements_snapshot_audit(spark, tmp_path):
     mov, _, _, _ = _inputs(spark, tmp_path)
     out = str(tmp_path / "snapshot")
