@@ -15,6 +15,7 @@ INHERITED_LABEL = "MODMED_LOTE_Y3"
 PREPACKED_LABEL = "PREEMPAQUE"
 PENDING_LABEL = "PENDIENTE"
 BLANK_ORDER = "000000000000"
+CANCELLED_MARK = "X"
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,7 @@ class Family:
     production_warehouses: warehouses whose issues count as production consumption.
     consumption_classes: movement classes that are issues (to an order or cost centre).
     prepack_model: notification model that marks pre-packing.
+    include_cancelled: count cancelled notifications (ANULADO 'X') like the others.
     exclude_blank_order: drop the all-zero order, which gathers every order-less issue.
     exclude_blank_lots: drop blank and null lots from the seed sets.
     """
@@ -38,6 +40,7 @@ class Family:
     production_warehouses: tuple[str, ...] = ("IM01", "PP04")
     consumption_classes: tuple[str, ...] = ("261", "201")
     prepack_model: str = "PREEMPQ"
+    include_cancelled: bool = True
     exclude_blank_order: bool = False
     exclude_blank_lots: bool = False
 

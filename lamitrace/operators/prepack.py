@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lamitrace.config import DEFAULT_FAMILY, PENDING_LABEL, PREPACKED_LABEL, Family
+from lamitrace.config import CANCELLED_MARK, DEFAULT_FAMILY, PENDING_LABEL, PREPACKED_LABEL, Family
 from lamitrace.functions import pad_order, strip_ws
 
 
 def prepack_notifications(prepack: DataFrame, family: Family = DEFAULT_FAMILY) -> DataFrame:
-    """Pre-packing rows only (cancelled ones included), ORDEN padded."""
-    return prepack.where(F.col("CLV_MODEL") == F.lit(family.prepack_model)).withColumn("ORDEN", pad_order("ORDEN"))
+    """Pre-packing rows only, ORDEN padded; cancelled ones too unless the family
+    setting leaves them out."""
+    rows = prepack.where(F.col("CLV_MODEL") == F.lit(family.prepack_model))
+    if not family.include_cancelled:
+        rows = rows.where(F.coalesce(F.col("ANULADO") != F.lit(CANCELLED_MARK), F.lit(True)))
+    return rows.withColumn("ORDEN", pad_order("ORDEN"))
 
 
 def prepack_status(prepack: DataFrame, family: Family = DEFAULT_FAMILY) -> DataFrame:

@@ -91,6 +91,14 @@ def test_latest_notification_wins_and_cancelled_count(spark):
     assert pmap == {"000000000001": "700", "000000000002": "702", "000000000004": ""}
 
 
+def test_cancelled_notifications_can_be_left_out(spark):
+    family = Family(include_cancelled=False)
+    pmap = {r["ORDEN"]: r["ZFER"] for r in order_product_map(builders.golden_prepack(spark), family).collect()}
+    assert pmap == {"000000000001": "700", "000000000004": ""}
+    status = {r["ORDEN"] for r in prepack_status(builders.golden_prepack(spark), family).collect()}
+    assert "000000000002" not in status
+
+
 def test_equal_times_pick_smallest_product_and_null_times_last(spark):
     d = datetime.datetime
     rows = builders.prepack(spark, [
