@@ -18,6 +18,7 @@ from lamitrace.operators import lots as LT
 from lamitrace.operators import orders as O
 from lamitrace.operators.normalize import normalize_movements
 from lamitrace.plans import reports as R
+from lamitrace.operators.prepack import prepack_status
 from lamitrace.plans.store import write_normalized_store
 from lamitrace.schemas import PREPACK_SCHEMA
 from lamitrace.sources.tables import read_optional_table, read_table
@@ -67,8 +68,14 @@ def run_order_report(spark: SparkSession, movements: str, prepack: str | None, o
     mov, pre = _inputs(spark, movements, prepack)
     traced = R.checkpointed(spark, L.trace_consumption(mov, family))
     tables = R.order_report(mov, pre, family, traced=traced)
-    counts = R.write_report(spark, tables, out_dir)
+    # The detail is the one table that scans the movements; the others build on its written copy.
+    counts = R.write_report(spark, {"detalle": tables["detalle"]}, out_dir)
     detail = R.read_report_table(spark, out_dir, "detalle")
+    rest = {
+        "resumen_ordenes": O.order_summary(detail, prepack_status(pre, family)),
+        "recetas": O.recipe_frequency(O.order_recipes(detail)),
+    }
+    counts.update(R.write_report(spark, rest, out_dir, manifest_counts=counts))
     summary = R.read_report_table(spark, out_dir, "resumen_ordenes")
     totals = {
         "order_kpis": O.order_kpis(traced, detail, summary).collect(),
@@ -91,9 +98,17 @@ def run_bom_report(spark: SparkSession, movements: str, prepack: str | None, pro
     for df in kept:
         df.persist()
     try:
-        counts = R.write_report(spark, report.tables(), out_dir)
-        base = out_dir.rstrip("/")
-        written = {name: spark.read.parquet(f"{base}/{name}") for name in report.tables()}
+        # Tables other tables build on are written first and read back.
+        first = {"ordenes_zfer": report.order_products, "bom_por_zfer": report.product_bom,
+                 "composicion_sl_pc": report.product_composition}
+        counts = R.write_report(spark, first, out_dir)
+        staged = report.with_tables(
+            order_products=R.read_report_table(spark, out_dir, "ordenes_zfer"),
+            product_composition=R.read_report_table(spark, out_dir, "composicion_sl_pc"),
+        )
+        later = {"receta_orden": staged.order_bom, "ordenes_composicion": staged.order_composition}
+        counts.update(R.write_report(spark, later, out_dir, manifest_counts=counts))
+        written = {name: R.read_report_table(spark, out_dir, name) for name in R.BomReport.TABLE_NAMES}
         totals = {
             "bom_coverage_kpis": R.bom_coverage_kpis_from_written(report, written, mov, pre, family).collect(),
             "composition_rollup": B.composition_rollup(written["ordenes_composicion"]).collect(),

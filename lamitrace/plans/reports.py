@@ -46,9 +46,39 @@ class BomReport:
         if traced is not None:
             self.traced = traced
 
+    # Which steps each step is built from.
+    DEPENDS = {
+        "products": ("traced", "product_map"),
+        "headers": ("products",),
+        "family_bom": ("products",),
+        "consumption": ("traced",),
+        "order_products": ("consumption", "product_map", "headers"),
+        "product_bom": ("family_bom", "headers"),
+        "bom_summary": ("family_bom",),
+        "order_bom": ("order_products", "bom_summary"),
+        "layer_composition": ("family_bom",),
+        "product_composition": ("layer_composition", "headers"),
+        "order_composition": ("order_products", "product_composition"),
+    }
+    TABLE_NAMES = ("ordenes_zfer", "bom_por_zfer", "receta_orden", "composicion_sl_pc", "ordenes_composicion")
+
     def with_tables(self, **tables: DataFrame) -> BomReport:
-        """A copy whose named steps are replaced (for instance by written tables)."""
+        """A copy whose named steps are replaced (for instance by written tables).
+
+        Steps already built from a replaced step are dropped, so they are built
+        again from the replacement.
+        """
+        stale = set(tables)
+        changed = True
+        while changed:
+            changed = False
+            for step, inputs in self.DEPENDS.items():
+                if step not in stale and stale.intersection(inputs):
+                    stale.add(step)
+                    changed = True
         other = copy.copy(self)
+        for step in stale:
+            other.__dict__.pop(step, None)
         other.__dict__.update(tables)
         return other
 
@@ -105,7 +135,7 @@ class BomReport:
         return B.order_composition(self.order_products, self.product_composition)
 
     def tables(self) -> dict[str, DataFrame]:
-        """The five written tables, under their report names."""
+        """The five written tables, under their report names (in TABLE_NAMES order)."""
         return {
             "ordenes_zfer": self.order_products,
             "bom_por_zfer": self.product_bom,
