@@ -97,7 +97,9 @@ def _lot_bucket(c) -> F.Column:
 
 TRACED_SCHEMA = T.StructType(NORMALIZED_SCHEMA.fields + [T.StructField("tipo_y3", T.StringType())])
 SEED_SCHEMA = T.StructType([T.StructField("LOTE", T.StringType())])
-PENDING_SCHEMA = T.StructType(NORMALIZED_SCHEMA.fields + [T.StructField("lot_bucket", T.LongType())])
+BATCH_SCHEMA = T.StructType(TRACED_SCHEMA.fields + [
+    T.StructField("state", T.StringType()), T.StructField("lot_bucket", T.LongType())])
+EMITTED, PENDING = "emitted", "pending"
 
 
 def trace_origin_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, state_dir: str,
@@ -105,44 +107,46 @@ def trace_origin_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, sta
     """Advance the origin trace by one micro-batch of raw movements.
 
     Writes three epoch partitions, each replaced if the epoch is replayed:
-    ``rows`` (traced rows emitted now), ``seeds`` (lots that became seeds in this
-    epoch) and ``pending`` (production rows of lots not yet seeds, bucketed by
-    lot). Rows of a lot whose seed arrives later are emitted in the epoch where
-    the seed arrives, so every traced row is emitted exactly once.
+    ``batch`` holds the batch's production rows once, marked emitted (family
+    text or a seed lot known by now) or pending (a lot not yet a seed), and
+    bucketed by lot; ``late`` holds pending rows of earlier epochs whose lot
+    became a seed in this epoch; ``seeds`` holds the lots that became seeds
+    here. Reads see earlier epochs only, so every traced row is emitted
+    exactly once, in the epoch where both it and its seed have arrived.
     """
     base = state_dir.rstrip("/")
-    mov = normalize_movements(batch).persist()
+    mov = normalize_movements(batch)
+    prior_seeds = _read_epochs(spark, f"{base}/seeds", SEED_SCHEMA, epoch_id).select("LOTE")
+    batch_seeds = mov.where(origin_row(family)).select("LOTE").distinct()
+    new_seeds = batch_seeds.join(
+        prior_seeds, batch_seeds["LOTE"].eqNullSafe(prior_seeds["LOTE"]), "left_anti").persist()
     try:
-        prior_seeds = _read_epochs(spark, f"{base}/seeds", SEED_SCHEMA, epoch_id).select("LOTE")
-        batch_seeds = mov.where(origin_row(family)).select("LOTE").distinct()
-        new_seeds = batch_seeds.join(prior_seeds, batch_seeds["LOTE"].eqNullSafe(prior_seeds["LOTE"]), "left_anti")
-        new_seeds = new_seeds.persist()
         seeds = prior_seeds.unionByName(new_seeds).select(F.col("LOTE").alias("_seed_lot")).withColumn(
             "_is_seed", F.lit(True))
-
         production = mov.where(production_consumption(family)).withColumn("_y3", family_text(family))
-        marked = production.join(seeds, production["LOTE"].eqNullSafe(seeds["_seed_lot"]), "left").withColumn(
-            "_is_seed", F.coalesce("_is_seed", F.lit(False)))
-        now = marked.where(F.col("_y3") | F.col("_is_seed")).withColumn(
-            "tipo_y3", F.when(F.col("_y3"), F.lit(DIRECT_LABEL)).otherwise(F.lit(INHERITED_LABEL)))
-        waiting = marked.where(~F.col("_y3") & ~F.col("_is_seed")).withColumn("lot_bucket", _lot_bucket(F.col("LOTE")))
+        marked = production.join(seeds, production["LOTE"].eqNullSafe(seeds["_seed_lot"]), "left")
+        traced = F.col("_y3") | F.col("_is_seed").isNotNull()
+        rows = marked.select(
+            *[F.col(f.name) for f in NORMALIZED_SCHEMA.fields],
+            F.when(F.col("_y3"), F.lit(DIRECT_LABEL)).otherwise(F.lit(INHERITED_LABEL)).alias("tipo_y3"),
+            F.when(traced, F.lit(EMITTED)).otherwise(F.lit(PENDING)).alias("state"),
+            _lot_bucket(F.col("LOTE")).alias("lot_bucket"),
+        )
+        # One write of the batch, clustered so each (state, bucket) of the epoch is one file.
+        rows.repartition("state", "lot_bucket").write.mode("overwrite").partitionBy(
+            "state", "lot_bucket").parquet(f"{base}/batch/epoch={epoch_id}")
 
         # Only the buckets holding a new seed are read back (partition pruning).
         buckets = [r["b"] for r in new_seeds.select(_lot_bucket(F.col("LOTE")).alias("b")).distinct().collect()]
-        prior_pending = _read_epochs(spark, f"{base}/pending", PENDING_SCHEMA, epoch_id)
-        prior_pending = prior_pending.where(F.col("lot_bucket").isin(*buckets) if buckets else F.lit(False))
-        claimed = prior_pending.join(new_seeds, prior_pending["LOTE"].eqNullSafe(new_seeds["LOTE"]), "left_semi")
-        late = claimed.withColumn("tipo_y3", F.lit(INHERITED_LABEL))
-
-        columns = [f.name for f in TRACED_SCHEMA.fields]
-        emitted = now.select(*columns).unionByName(late.select(*columns))
-        emitted.write.mode("overwrite").parquet(f"{base}/rows/epoch={epoch_id}")
-        waiting.select(*[f.name for f in PENDING_SCHEMA.fields]).write.mode("overwrite").partitionBy(
-            "lot_bucket").parquet(f"{base}/pending/epoch={epoch_id}")
+        earlier = _read_epochs(spark, f"{base}/batch", BATCH_SCHEMA, epoch_id)
+        pending = earlier.where((F.col("state") == F.lit(PENDING))
+                                & (F.col("lot_bucket").isin(*buckets) if buckets else F.lit(False)))
+        claimed = pending.join(new_seeds, pending["LOTE"].eqNullSafe(new_seeds["LOTE"]), "left_semi")
+        claimed.select(*[f.name for f in TRACED_SCHEMA.fields]).write.mode("overwrite").parquet(
+            f"{base}/late/epoch={epoch_id}")
         new_seeds.write.mode("overwrite").parquet(f"{base}/seeds/epoch={epoch_id}")
-        new_seeds.unpersist()
     finally:
-        mov.unpersist()
+        new_seeds.unpersist()
 
 
 def trace_origin_stream(spark: SparkSession, source: str, state_dir: str, checkpoint: str,
@@ -160,5 +164,8 @@ def trace_origin_stream(spark: SparkSession, source: str, state_dir: str, checkp
 
 def read_traced(spark: SparkSession, state_dir: str) -> DataFrame:
     """The origin trace kept by trace_origin_stream, as a table."""
-    rows = _read_epochs(spark, f"{state_dir.rstrip('/')}/rows", TRACED_SCHEMA, 2 ** 62)
-    return rows.select(*[f.name for f in TRACED_SCHEMA.fields])
+    base = state_dir.rstrip("/")
+    columns = [f.name for f in TRACED_SCHEMA.fields]
+    emitted = _read_epochs(spark, f"{base}/batch", BATCH_SCHEMA, 2 ** 62).where(F.col("state") == F.lit(EMITTED))
+    late = _read_epochs(spark, f"{base}/late", TRACED_SCHEMA, 2 ** 62)
+    return emitted.select(*columns).unionByName(late.select(*columns))
