@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,21 +99,24 @@ def fit(texts: list[str], labels: list[int], min_docs: int = 4, min_z: float = 3
     return ToxicityModel({f: float(w[i]) for f, i in index.items() if w[i] > 1e-3}, float(b))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", max_train: int = 8000, max_train_chars: int = 20_000) -> DataFrame:
-    """Per document: id, score, predicted (1 from 0.5 up) and the offending sentences.
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+          max_train: int = 8000, max_train_chars: int = 20_000) -> ToxicityModel:
+    """A model from at most max_train labelled documents of at most max_train_chars characters.
 
-    labels has id_col and label_col. The model is fitted on at most max_train labelled
-    documents of at most max_train_chars characters, those whose id hashes lowest;
-    every document is scored over its whole text. offending lists start, end and score
-    of sentences scoring 0.5 or more. Null and empty texts score 0; repeated rows are
-    each scored; without labels of both kinds every score is 0.
+    Those whose id hashes lowest are taken. Rows without an id or a label of 0 or 1 do not train.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).alias("_label"))
     sample = (docs.select(id_col, F.col(text_col).alias("_text")).where(F.length("_text") <= max_train_chars)
               .join(known, id_col).orderBy(F.xxhash64(id_col), id_col, "_text").limit(max_train).select("_text", "_label").toPandas())
-    model = fit(sample["_text"].tolist(), sample["_label"].tolist())
+    return fit(sample["_text"].tolist(), sample["_label"].tolist())
+
 
+def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per document: id, score, predicted (1 from 0.5 up) and the offending sentences.
+
+    Whole texts are scored. offending lists start, end and score of sentences scoring 0.5
+    or more. Null and empty texts score 0; repeated rows are each scored; other columns are not read.
+    """
     def columns(texts: list[str]) -> dict[str, list]:
         found = [model.sentences(t) for t in texts]
         scores = [model.score(s) for s in found]
@@ -121,3 +126,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     kind = docs.schema[id_col].dataType.simpleString()
     return map_texts(docs, text_col, [id_col], f"`{id_col}` {kind}, score double, predicted int, "
                      "offending array<struct<start: int, end: int, score: double>>", columns)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
+    """The documents that score below the threshold, with all their columns."""
+    at = docs.columns.index(text_col)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([model.score(model.sentences(t.as_py() or "")) < threshold for t in batch.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)
