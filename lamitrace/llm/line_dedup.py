@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lamitrace.llm.common import ASCII_SPACES, stored
@@ -25,8 +25,10 @@ BANDS, ROWS = 10, 5
 def signatures(lines: list[str]) -> np.ndarray:
     """One row of BANDS 64-bit keys per line, from its SHINGLE-character shingles.
 
-    Each shingle falls into one of BANDS * ROWS bins, whose smallest value counts; an
-    empty bin borrows from the next one. Shorter lines are one shingle.
+    Each shingle falls into one of BANDS * ROWS bins, whose smallest value counts. An
+    empty bin borrows from another, each from one of its own, so that lines of few
+    shingles do not agree in a whole band for sharing a single one. Shorter lines are
+    one shingle.
     """
     bins = BANDS * ROWS
     lines = [line.ljust(SHINGLE, "\n") for line in lines]
@@ -51,9 +53,11 @@ def signatures(lines: list[str]) -> np.ndarray:
     least = np.full(len(lines) * bins, empty)
     least[filled[firsts]] = entries[firsts] & np.uint64(2**32 - 1)
     least = least.reshape(len(lines), bins)
-    while len(short := np.flatnonzero((least == empty).any(axis=1))):
-        part = least[short]
-        least[short] = np.where(part == empty, np.roll(part, -1, axis=1), part)
+    short = np.flatnonzero((least == empty).any(axis=1))
+    own, part, rng = least[short], least[short], np.random.default_rng(5)
+    while (missing := part == empty).any():
+        part = np.where(missing, own[:, rng.permutation(bins)], part)
+    least[short] = part
     keys = np.zeros((len(lines), BANDS), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
     for i in range(ROWS):
         keys = (keys ^ least[:, i::ROWS]) * np.uint64(0xD6E8FEB86659FD93)
@@ -75,11 +79,11 @@ def _long_lines(text: str, min_words: int) -> Iterator[tuple[int, str, int]]:
             yield number, line, xxhash.xxh64_intdigest(line.encode("utf-8", "replace")) - 2**63
 
 
-def _links(banded: DataFrame, texts: DataFrame, threshold: float, crowd: int = 24) -> DataFrame:
+def _links(banded: DataFrame, texts: DataFrame, threshold: float, crowd: int = 64) -> DataFrame:
     """(a, b) for lines alike among those that share a band.
 
     Small bands are compared pair by pair. In a crowded band all lines are compared with
-    its first one, and those unlike it go on to the next round with a first line of their own.
+    its first one, and those unlike it go on to the next round among themselves.
     """
     def compared(pairs: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,18 +94,18 @@ def _links(banded: DataFrame, texts: DataFrame, threshold: float, crowd: int = 2
         x, y = (texts.select(F.col("line").alias(k), F.col("content").alias(v)) for k, v in (("a", "x"), ("b", "y")))
         return stored(pairs.distinct().join(x, "a").join(y, "b").mapInArrow(run, "a bigint, b bigint, same boolean"), "compared-lines")
 
-    sizes = banded.groupBy("band").agg(F.count("*").alias("size"), F.min("line").alias("b"))
-    sized = stored(banded.join(sizes, "band"), "line-bands")
-    few = sized.where(f"size <= {crowd}").select("band", "line")
-    pairs = few.withColumnRenamed("line", "a").join(few.withColumnRenamed("line", "b"), "band").where("a < b").select("a", "b")
-    links, many = compared(pairs).where("same").select("a", "b"), sized.where(f"size > {crowd}").select("band", "line", "b")
-    while not many.isEmpty():
-        others = many.where("line <> b")
-        judged = compared(others.select(F.col("line").alias("a"), "b"))
-        links = links.union(judged.where("same").select("a", "b"))
-        rest = others.join(judged.where("not same").withColumnRenamed("a", "line"), ["line", "b"]).select("band", "line")
-        many = stored(rest.join(rest.groupBy("band").agg(F.min("line").alias("b")), "band"), "line-bands")
-    return links
+    links = None
+    while True:
+        sizes = banded.groupBy("band").agg(F.count("*").alias("size"), F.min("line").alias("b"))
+        sized = stored(banded.join(sizes, "band"), "line-bands")
+        few, many = (sized.where(F.col("size") <= crowd).select("band", "line"), sized.where(F.col("size") > crowd).where("line <> b"))
+        pairs = few.withColumnRenamed("line", "a").join(few.withColumnRenamed("line", "b"), "band").where("a < b").select("a", "b")
+        judged = compared(pairs.union(many.select(F.col("line").alias("a"), "b")))
+        found = judged.where("same").select("a", "b")
+        links = found if links is None else links.union(found)
+        if many.isEmpty():
+            return links
+        banded = many.join(judged.where("not same").withColumnRenamed("a", "line"), ["line", "b"]).select("band", "line")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, min_words: int = 5) -> DataFrame:
@@ -151,9 +155,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(lines, pa.string())], names=["line", "content"])
 
     # One exchange by band finds the bands in which different lines meet.
-    banded = texts.mapInArrow(bands, "band bigint, line bigint").repartition("band")
-    shared = banded.groupBy("band").agg(F.min("line").alias("_a"), F.max("line").alias("_b")).where("_a < _b").select("band")
-    banded = stored(banded.join(shared, "band", "left_semi").distinct(), "shared-bands")
+    same_band = Window.partitionBy("band")
+    banded = texts.mapInArrow(bands, "band bigint, line bigint").select(
+        "band", "line", (F.min("line").over(same_band) < F.max("line").over(same_band)).alias("shared"))
+    banded = stored(banded.where("shared").select("band", "line").distinct(), "shared-bands")
     wanted = banded.select("line").distinct()
     known = stored(texts.mapInArrow(contents, "line bigint, content string").join(wanted, "line", "left_semi").dropDuplicates(["line"]), "line-texts")
     roots = connected_components(_links(banded, known, threshold))
