@@ -79,11 +79,12 @@ def _long_lines(text: str, min_words: int) -> Iterator[tuple[int, str, int]]:
             yield number, line, xxhash.xxh64_intdigest(line.encode("utf-8", "replace")) - 2**63
 
 
-def _links(banded: DataFrame, texts: DataFrame, threshold: float, crowd: int = 64) -> DataFrame:
+def _links(banded: DataFrame, texts: DataFrame, threshold: float, crowd: int = 8) -> DataFrame:
     """(a, b) for lines alike among those that share a band.
 
     Small bands are compared pair by pair. In a crowded band all lines are compared with
-    its first one, and those unlike it go on to the next round among themselves.
+    its first one, and those unlike it go on to the next round among themselves. Each round
+    lets larger bands be compared pair by pair, so that few rounds are needed.
     """
     def compared(pairs: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,6 +106,7 @@ def _links(banded: DataFrame, texts: DataFrame, threshold: float, crowd: int = 6
         links = found if links is None else links.union(found)
         if many.isEmpty():
             return links
+        crowd *= 4
         banded = many.join(judged.where("not same").withColumnRenamed("a", "line"), ["line", "b"]).select("band", "line")
 
 
@@ -181,6 +183,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     removed = stored(repeated_lines(docs, id_col, text_col, threshold, min_words), "repeated-lines").select(
         F.col(id_col).alias("_id"), F.col("removed").alias("_removed"))
-    left = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_removed", i)), "\n")
-    joined = docs.join(removed, docs[id_col].eqNullSafe(removed["_id"]), "left")
-    return joined.withColumn(text_col, F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(left)).select(*docs.columns)
+    left = F.array_join(F.filter(F.split(docs[text_col], "\n"), lambda line, i: ~F.array_contains(removed["_removed"], i)), "\n")
+    text = F.when(removed["_removed"].isNull(), docs[text_col]).otherwise(left).alias(text_col)
+    return (docs.join(removed, docs[id_col].eqNullSafe(removed["_id"]), "left")
+            .select(*[text if c == text_col else docs[c] for c in docs.columns]))

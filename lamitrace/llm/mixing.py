@@ -134,8 +134,11 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **settings) -> DataFrame:
-    """The documents of the mix with all their columns and `copies`, how often each is to be read."""
+    """The documents of the mix with all their columns and `copies`, how often each is to be read.
+
+    A column of that name is replaced.
+    """
     taken = mix_sources(docs, id_col, text_col, source_col, **settings).where("copies > 0").select(
         F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), F.col("copies").alias("_copies"))
     same = docs[id_col].eqNullSafe(taken["_id"]) & docs[source_col].eqNullSafe(taken["_source"])
-    return docs.join(taken, same).drop("_id", "_source").withColumnRenamed("_copies", "copies")
+    return docs.join(taken, same).select(*[docs[c] for c in docs.columns if c != "copies"], taken["_copies"].alias("copies"))

@@ -45,14 +45,14 @@ def rules() -> dict[str, Column]:
     }
 
 
-def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 300, own: float = 0.95) -> np.ndarray:
+def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 300, own: float = 0.95, wrong: float = 0.01) -> np.ndarray:
     """Probability that texts of each vote pattern are good, by expectation-maximisation.
 
     patterns holds one row of votes per distinct pattern, counts how many texts have
     it. Bad text comes in kinds that break different rules, so beside the good texts
     there is one kind of bad text per rule: its rule votes against at least `own` of
-    it, and how all other rules vote on it is estimated. Pseudo-counts keep every
-    chance above zero.
+    it, and how all other rules vote on it is estimated. A rule votes against at most
+    `wrong` of the good texts. Pseudo-counts keep every chance above zero.
     """
     n, m = patterns.shape
     onehot = (patterns[:, :, None] == np.array([-1, 0, 1])).astype(float)
@@ -72,6 +72,7 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 300, own:
         claimed[low, 1:] *= (1 - own) / claimed[low, 1:].sum(axis=1, keepdims=True)
         claimed[low, 0] = own
         chances[rule + 1, rule] = claimed
+        chances[0, :, 0] = np.minimum(chances[0, :, 0], wrong)
         odds = np.log(share) + np.einsum("pjv,kjv->pk", onehot, np.log(chances))
         now = np.exp(odds - odds.max(axis=1, keepdims=True))
         now /= now.sum(axis=1, keepdims=True)
