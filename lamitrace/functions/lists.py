@@ -21,9 +21,16 @@ def sorted_text_keep_duplicates(c: Column | str, sep: str) -> Column:
 def number_text(c: Column | str) -> Column:
     """A double as plain decimal text: shortest digits that read back the same,
     no exponent, at least one digit after the point (10.0, 0.38)."""
-    plain = col(c).cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(plain, "0+$", "")
-    return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
+    text = col(c).cast("string")
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    # Very small and very large numbers come as d.dddE-n: move the point by hand.
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(text, "E", 1), "[-.]", ""), "(?<=.)0+$", "")
+    power = F.substring_index(text, "E", -1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(digits, F.greatest(power + 1, F.length(digits)), F.lit("0"))
+    rest = F.substr(whole, power + 2)
+    large = F.concat(F.substr(whole, F.lit(1), power + 1), F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    return F.when(text.contains("E"), F.concat(sign, F.when(power < 0, small).otherwise(large))).otherwise(text)
 
 
 def sorted_distinct_numbers_text(c: Column | str, sep: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lamitrace.functions.text import col, strip_ws
 
 # An optional sign, digits and at most one decimal point.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def parse_erp_number(c: Column | str) -> Column:
@@ -28,7 +28,7 @@ def parse_erp_number(c: Column | str) -> Column:
 def parse_entry_date(c: Column | str) -> Column:
     """Date from 'yyyyMMdd' text: exactly 8 digits forming a real day, else null."""
     c = col(c)
-    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+    return F.when(c.rlike(r"^[0-9]{8}\z"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def abs_sum(c: Column | str) -> Column:

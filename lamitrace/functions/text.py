@@ -55,7 +55,7 @@ def canonical_product_key(c: Column | str) -> Column:
     digits = F.regexp_replace(F.regexp_replace(s, r"^[+-]", ""), r"^0+(?=[0-9])", "")
     negative = s.startswith("-") & (digits != F.lit("0"))
     key = F.when(negative, F.concat(F.lit("-"), digits)).otherwise(digits)
-    return F.when(s.rlike(r"^[+-]?[0-9]+$"), key)
+    return F.when(s.rlike(r"^[+-]?[0-9]+\z"), key)
 
 
 def is_blank(c: Column | str) -> Column:

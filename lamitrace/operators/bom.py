@@ -20,15 +20,16 @@ def order_consumption(traced_origin: DataFrame) -> DataFrame:
     """Per family order: square metres, amount, distinct lots (count and sorted
     list joined by ' | ') and first date.
 
-    The lot list is one partial-aggregated set per order; its size is the
-    order's distinct lots, which is what the report shows.
+    The list is built from one row per order and lot; its size is the order's
+    distinct lots, which is what the report shows.
     """
-    lots = F.array_sort(F.collect_set("LOTE"))
-    return traced_origin.groupBy("ORDEN").agg(
-        abs_sum("CANTIDAD_N").alias("m2_y3"),
-        abs_sum("IMPORTE_N").alias("importe_COP"),
-        lots.alias("_lots"),
-        F.min("FECHA").alias("fecha_orden"),
+    per_lot = traced_origin.groupBy("ORDEN", "LOTE").agg(
+        abs_sum("CANTIDAD_N").alias("m2"), abs_sum("IMPORTE_N").alias("importe"), F.min("FECHA").alias("fecha"))
+    return per_lot.groupBy("ORDEN").agg(
+        F.sum("m2").alias("m2_y3"),
+        F.sum("importe").alias("importe_COP"),
+        F.array_sort(F.collect_list("LOTE")).alias("_lots"),
+        F.min("fecha").alias("fecha_orden"),
     ).select(
         "ORDEN", "m2_y3", "importe_COP",
         F.size("_lots").cast("bigint").alias("N_LOTES"),

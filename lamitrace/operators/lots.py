@@ -66,12 +66,15 @@ def companion_materials(mov: DataFrame, traced_origin: DataFrame, family: Family
     rows = mov.where(
         consumption(family) & ~family_text(family)
         & F.col("MATERIAL").isNotNull() & F.col("TEXTO_MATE").isNotNull()
-    ).join(orders, "ORDEN", "left_semi")
-    return rows.groupBy("MATERIAL", "TEXTO_MATE").agg(
-        F.count_distinct("ORDEN").alias("ordenes_con_y3"),
-        abs_sum("CANTIDAD_N").alias("m2_total"),
-        abs_sum("IMPORTE_N").alias("importe_COP"),
-        F.count(F.lit(1)).alias("movimientos"),
+    )
+    # Grouped by order first, so that the rows of a very large order meet as partial sums.
+    per_order = rows.groupBy("ORDEN", "MATERIAL", "TEXTO_MATE").agg(
+        abs_sum("CANTIDAD_N").alias("m2"), abs_sum("IMPORTE_N").alias("importe"), F.count(F.lit(1)).alias("n"))
+    return per_order.join(orders, "ORDEN", "left_semi").groupBy("MATERIAL", "TEXTO_MATE").agg(
+        F.count("ORDEN").alias("ordenes_con_y3"),
+        F.sum("m2").alias("m2_total"),
+        F.sum("importe").alias("importe_COP"),
+        F.sum("n").alias("movimientos"),
     ).orderBy(F.desc("ordenes_con_y3"), "MATERIAL", "TEXTO_MATE")
 
 

@@ -26,7 +26,8 @@ def order_material_detail(mov: DataFrame, traced_consumption: DataFrame,
     rows = mov.where(
         consumption(family) & F.col("MATERIAL").isNotNull()
         & F.col("TEXTO_MATE").isNotNull() & F.col("UNIDAD").isNotNull()
-    ).join(orders, "ORDEN", "left_semi")
+    )
+    # Grouped first, so that the rows of a very large order meet as partial sums.
     agg = rows.groupBy("ORDEN", "MATERIAL", "TEXTO_MATE", "UNIDAD").agg(
         abs_sum("CANTIDAD_N").alias("m2_consumidos"),
         abs_sum("IMPORTE_N").alias("importe_COP"),
@@ -34,7 +35,7 @@ def order_material_detail(mov: DataFrame, traced_consumption: DataFrame,
         F.count(F.lit(1)).alias("movimientos"),
         F.min("FECHA").alias("primera_fecha"),
         F.max("FECHA").alias("ultima_fecha"),
-    )
+    ).join(orders, "ORDEN", "left_semi")
     flagged = agg.join(inherited, "MATERIAL", "left").withColumn(
         "es_y3", family_text(family) | F.col("_inherited").isNotNull())
     return flagged.select(

@@ -38,7 +38,7 @@ def register_movements_view(mov: DataFrame, name: str = MOVEMENTS_VIEW) -> str:
 def run_sql(spark: SparkSession, mov: DataFrame, query: str, name: str = MOVEMENTS_VIEW) -> DataFrame:
     """Run ``query`` with ``{view}`` standing for the cleaned movements view."""
     view = register_movements_view(mov, name)
-    return spark.sql(query.format(view=view))
+    return spark.sql(query.replace("{view}", view))
 
 
 def material_monthly_amount(spark: SparkSession, mov: DataFrame) -> DataFrame:

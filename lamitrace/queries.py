@@ -379,7 +379,10 @@ def normalized_movements_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Streaming jobs, run until the input present now is consumed
 
-MOVEMENTS_FILE = "movements.parquet"
+def _movement_files(data_dir: str) -> str:
+    """The movements table as a stream source, be it one file or a folder of part files."""
+    return table_path(data_dir, "movement[s]")
+
 
 def _run_stream(start) -> None:
     query = start()
@@ -394,8 +397,7 @@ def movements_stream_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     from lamitrace.streaming.movements import normalize_stream
 
     out = new_work_path(spark, "stream-normalize")
-    _run_stream(lambda: normalize_stream(spark, data_dir, f"{out}/table", f"{out}/checkpoint",
-                                         file_glob=MOVEMENTS_FILE))
+    _run_stream(lambda: normalize_stream(spark, _movement_files(data_dir), f"{out}/table", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/table").select(*NORMALIZED_COLUMNS)
 
 
@@ -404,7 +406,7 @@ def material_monthly_amount_stream(spark: SparkSession, data_dir: str) -> DataFr
     from lamitrace.streaming.movements import material_monthly_amount_stream as stream
 
     out = new_work_path(spark, "stream-monthly-amount")
-    _run_stream(lambda: stream(spark, data_dir, f"{out}/table", f"{out}/checkpoint", file_glob=MOVEMENTS_FILE))
+    _run_stream(lambda: stream(spark, _movement_files(data_dir), f"{out}/table", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/table").orderBy(F.desc_nulls_last("importe"), "MATERIAL", "mes")
 
 
@@ -414,5 +416,5 @@ def trace_origin_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from lamitrace.streaming.movements import trace_origin_stream as stream
 
     out = new_work_path(spark, "stream-trace-origin")
-    _run_stream(lambda: stream(spark, data_dir, f"{out}/state", f"{out}/checkpoint", file_glob=MOVEMENTS_FILE))
+    _run_stream(lambda: stream(spark, _movement_files(data_dir), f"{out}/state", f"{out}/checkpoint"))
     return read_traced(spark, f"{out}/state")

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from lamitrace.config import DEFAULT_FAMILY, Family
 from lamitrace.functions import pad_order
 from lamitrace.schemas import MOVEMENTS_SCHEMA, PREPACK_SCHEMA
+from lamitrace.sources.tables import read_table
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
@@ -49,7 +50,7 @@ def write_snapshot(spark: SparkSession, rows: DataFrame, out_path: str, source:
     also written as JSON beside the snapshot. A rerun after a stop replaces any
     partial output, because the write overwrites the whole folder.
     """
-    started = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    started = datetime.datetime.now(datetime.timezone.utc)
     clock = time.monotonic()
     observed = Observation("snapshot_rows")
     out = rows.observe(observed, F.count(F.lit(1)).alias("rows"))
@@ -67,7 +68,7 @@ def write_snapshot(spark: SparkSession, rows: DataFrame, out_path: str, source:
 def movements_snapshot(spark: SparkSession, source_path: str, out_path: str) -> DataFrame:
     """Copy every row and all 21 columns of a movements source, declared types,
     no cleaning or de-duplication. Returns the load audit."""
-    rows = spark.read.schema(MOVEMENTS_SCHEMA).parquet(source_path)
+    rows = read_table(spark, source_path, "movements")
     return write_snapshot(spark, rows, out_path, source=source_path)
 
 
@@ -92,7 +93,7 @@ def prepack_snapshot(spark: SparkSession, source_path: str, out_path: str,
     last) so part files in name order read newest first; there is no single
     sorted task.
     """
-    rows = prepack_rows(spark.read.schema(PREPACK_SCHEMA).parquet(source_path), family)
+    rows = prepack_rows(read_table(spark, source_path, "prepack"), family)
     newest_first = F.col("DATE_NOTIF").desc_nulls_last()
     ordered = rows.repartitionByRange(newest_first)
     return write_snapshot(spark, ordered, out_path, source=source_path, sort=[newest_first])

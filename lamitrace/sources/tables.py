@@ -47,24 +47,12 @@ def _compatible(actual: T.DataType, expected: T.DataType) -> bool:
     return isinstance(expected, T.TimestampType) and isinstance(actual, T.TimestampNTZType)
 
 
-# Footer schemas already validated in this application, by path. Reading with a
-# known schema skips Spark's schema-inference job on every later read.
-_validated: dict[tuple[str, str, str], T.StructType] = {}
-
-
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one extract and validate it against its declared schema.
 
-    The footer schema is checked on the first read of a path in an
-    application; later reads reuse the checked schema.
+    The footer is checked on every read, since a path may hold another file by then.
     """
-    key = (spark.sparkContext.applicationId, path, name)
-    known = _validated.get(key)
-    if known is None:
-        df = check_schema(spark.read.parquet(path), TABLE_SCHEMAS[name], f"{name} at {path}")
-        _validated[key] = df.schema
-    else:
-        df = spark.read.schema(known).parquet(path)
+    df = check_schema(spark.read.parquet(path), TABLE_SCHEMAS[name], f"{name} at {path}")
     expected = TABLE_SCHEMAS[name]
     casts = [
         df[f.name].cast(f.dataType).alias(f.name) if df.schema[f.name].dataType != f.dataType else df[f.name]
