@@ -63,24 +63,25 @@ def fit(texts: list[str], labels: list[int], min_docs: int = 4, min_z: float = 3
         rounds: int = 300, l2: float = 1e-4) -> ToxicityModel:
     """Train on whole documents. Features are those clearly commoner in toxic ones."""
     y = np.asarray(labels, float)
-    bags = [[set().union(*map(word_features, set(LETTERS.findall(s.lower())))) for s in SENTENCE.findall(t) if s] for t in texts]
     if not 0 < y.sum() < len(y):
         return ToxicityModel({}, -8.0)
-    seen, toxic = Counter(), Counter()
-    for bag, label in zip(bags, y):
-        features = set().union(*bag)
-        seen.update(features)
-        if label:
-            toxic.update(features)
+
+    def features(text: str) -> set[str]:
+        return set().union(*map(word_features, set(LETTERS.findall(text.lower()))))
+
+    # Texts are read again for each step: the features of all of them at once would not fit in memory.
+    toxic = Counter(f for t, label in zip(texts, y) if label for f in features(t))
+    toxic = {f: n for f, n in toxic.items() if n >= min_docs}
+    seen = Counter(f for t in texts for f in features(t) if f in toxic)
     share = y.mean()
-    z = {f: (n - seen[f] * share) / np.sqrt(seen[f] * share * (1 - share)) for f, n in toxic.items() if n >= min_docs}
+    z = {f: (n - seen[f] * share) / np.sqrt(seen[f] * share * (1 - share)) for f, n in toxic.items()}
     names = sorted((f for f in z if z[f] >= min_z), key=lambda f: (-z[f], f))[:max_features]
     index = {f: i for i, f in enumerate(names)}
 
     doc_of, sentence_of, feature_of, n = [], [], [], 0
-    for d, bag in enumerate(bags):
-        for sentence in bag:
-            if hits := [index[f] for f in sentence if f in index]:
+    for d, text in enumerate(texts):
+        for sentence in SENTENCE.findall(text):
+            if hits := [index[f] for f in features(sentence) if f in index]:
                 doc_of.append(d)
                 sentence_of += [n] * len(hits)
                 feature_of += hits
