@@ -8,6 +8,7 @@ union-find, and of each component only the first line in the corpus stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,36 +23,37 @@ SHINGLE = 5
 BANDS, ROWS = 10, 5
 
 
+def shingle_hashes(lines: list[str], factor: np.unsignedinteger) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, lines, strays): a hash of factor's width and its line's number for each character's shingle.
+
+    Shingles that run over the end of their line are none; strays are their places.
+    A line shorter than a shingle is one.
+    """
+    lines = [line.ljust(SHINGLE, "\n") for line in lines]
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    chars = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), "<u4")
+    hashes = np.zeros(len(chars) - SHINGLE + 1, factor.dtype)
+    for i in range(SHINGLE):
+        hashes = hashes * factor + chars[i:len(hashes) + i]
+    strays = np.cumsum(sizes)[:-1, None] - np.arange(1, SHINGLE)
+    return hashes, np.repeat(np.arange(len(lines)), sizes)[:len(hashes)], strays.ravel()
+
+
 def signatures(lines: list[str]) -> np.ndarray:
     """One row of BANDS 64-bit keys per line, from its SHINGLE-character shingles.
 
     Each shingle falls into one of BANDS * ROWS bins, whose smallest value counts. An
     empty bin borrows from another, each from one of its own, so that lines of few
-    shingles do not agree in a whole band for sharing a single one. Shorter lines are
-    one shingle.
+    shingles do not agree in a whole band for sharing a single one.
     """
-    bins = BANDS * ROWS
-    lines = [line.ljust(SHINGLE, "\n") for line in lines]
-    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-    chars = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-    mixed = np.zeros(len(chars) - SHINGLE + 1, np.uint64)
-    for i in range(SHINGLE):
-        mixed = mixed * np.uint64(0x100000001B3) + chars[i:len(mixed) + i]
-    mixed ^= mixed >> np.uint64(31)
-    mixed *= np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= mixed >> np.uint64(29)
-    line = np.repeat(np.arange(len(lines)), sizes)[:len(mixed)]
-    ends = np.cumsum(sizes)
-    inside = np.arange(len(mixed)) + SHINGLE <= ends[line]
-    cells = line * bins + ((mixed >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
-    # Sorted by cell and value, the first entry of each cell is its smallest value.
-    entries = (cells.astype(np.uint64) << np.uint64(32) | mixed & np.uint64(2**32 - 1))[inside]
-    entries.sort()
-    filled = (entries >> np.uint64(32)).astype(np.int64)
-    firsts = np.flatnonzero(np.diff(filled, prepend=-1))
-    empty = np.uint64(2**64 - 1)
+    bins, empty = BANDS * ROWS, np.uint32(2**32 - 1)
+    mixed, line, strays = shingle_hashes(lines, np.uint32(0x01000193))
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35)):
+        mixed = (mixed ^ mixed >> np.uint32(shift)) * np.uint32(factor)
+    values = (mixed ^ mixed >> np.uint32(16)) * np.uint32(0x9E3779B1)
+    values[strays] = empty
     least = np.full(len(lines) * bins, empty)
-    least[filled[firsts]] = entries[firsts] & np.uint64(2**32 - 1)
+    np.minimum.at(least, line * bins + ((mixed >> np.uint32(16)) * np.uint32(bins) >> np.uint32(16)), values)
     least = least.reshape(len(lines), bins)
     short = np.flatnonzero((least == empty).any(axis=1))
     own, part, rng = least[short], least[short], np.random.default_rng(5)
@@ -65,10 +67,27 @@ def signatures(lines: list[str]) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def alike(a: str, b: str) -> float:
-    """Jaccard similarity of the shingle sets of two lines."""
-    x, y = ({t[i:i + SHINGLE] for i in range(max(1, len(t) - SHINGLE + 1))} for t in (a, b))
-    return len(x & y) / len(x | y)
+def similarities(lines: list[str]) -> np.ndarray:
+    """The Jaccard similarity of the shingle sets of every two lines."""
+    hashes, line, strays = shingle_hashes(lines, np.uint64(0x9E3779B97F4A7C15))
+    shingle = np.unique(np.delete(hashes, strays), return_inverse=True)[1]
+    line, common = np.delete(line, strays), np.zeros((len(lines), len(lines)))
+    # Some thousand different shingles at a time, so that long lines need no more memory.
+    for at in range(0, int(shingle.max()) + 1, 2**14):
+        part = (shingle >= at) & (shingle < at + 2**14)
+        holds = np.zeros((len(lines), min(2**14, int(shingle.max()) + 1 - at)), np.float32)
+        holds[line[part], shingle[part] - at] = 1
+        common += holds @ holds.T
+    sizes = common.diagonal()
+    return common / (sizes[:, None] + sizes - common)
+
+
+def clusters(lines: list[str], threshold: float) -> np.ndarray:
+    """For each line the place of the first one that it is joined to by lines alike."""
+    near, first = similarities(lines) >= threshold, np.arange(len(lines))
+    while (lower := np.where(near, first, len(lines)).min(axis=1)).tolist() != first.tolist():
+        first = lower
+    return first
 
 
 def _long_lines(text: str, min_words: int) -> Iterator[tuple[int, str, int]]:
@@ -79,35 +98,49 @@ def _long_lines(text: str, min_words: int) -> Iterator[tuple[int, str, int]]:
             yield number, line, xxhash.xxh64_intdigest(line.encode("utf-8", "replace")) - 2**63
 
 
-def _links(banded: DataFrame, texts: DataFrame, threshold: float, crowd: int = 8) -> DataFrame:
-    """(a, b) for lines alike among those that share a band.
+def _links(banded: DataFrame, texts: DataFrame, threshold: float, block: int = 256) -> DataFrame:
+    """(a, b) linking the lines that are alike among those that share a band.
 
-    Small bands are compared pair by pair. In a crowded band all lines are compared with
-    its first one, and those unlike it go on to the next round among themselves. Each round
-    lets larger bands be compared pair by pair, so that few rounds are needed.
+    banded holds band, line, the band's number of lines (size) and its smallest one (first).
+    The lines of a band are compared in one place. Larger bands than a block are dealt to
+    several places, each with the first line; then one line of each cluster found there is
+    compared with all others, pair of blocks by pair of blocks.
     """
-    def compared(pairs: DataFrame) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                same = [alike(x, y) >= threshold for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
-                yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(same, pa.bool_())], names=["a", "b", "same"])
-
-        x, y = (texts.select(F.col("line").alias(k), F.col("content").alias(v)) for k, v in (("a", "x"), ("b", "y")))
-        return stored(pairs.distinct().join(x, "a").join(y, "b").mapInArrow(run, "a bigint, b bigint, same boolean"), "compared-lines")
-
-    links = None
-    while True:
-        sizes = banded.groupBy("band").agg(F.count("*").alias("size"), F.min("line").alias("b"))
-        sized = stored(banded.join(sizes, "band"), "line-bands")
-        few, many = (sized.where(F.col("size") <= crowd).select("band", "line"), sized.where(F.col("size") > crowd).where("line <> b"))
-        pairs = few.withColumnRenamed("line", "a").join(few.withColumnRenamed("line", "b"), "band").where("a < b").select("a", "b")
-        judged = compared(pairs.union(many.select(F.col("line").alias("a"), "b")))
-        found = judged.where("same").select("a", "b")
-        links = found if links is None else links.union(found)
-        if many.isEmpty():
-            return links
-        crowd *= 4
-        banded = many.join(judged.where("not same").withColumnRenamed("a", "line"), ["line", "b"]).select("band", "line")
+    def links_of(key: tuple[int, int, int], lines: list[int], contents: list[str]) -> list[tuple[int, int, int]]:
+        found = [(key[0], line, lines[i]) for line, i in zip(lines, clusters(contents, threshold))]
+        # Only in a divided band do the first lines of clusters, linked to themselves, matter later.
+        return found if key[2] > 1 else [link for link in found if link[1] != link[2]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, lines, contents = None, [], []
+        for batch in chain(batches, [None]):
+            links = []
+            for *place, line, content in zip(*(c.to_pylist() for c in batch.columns)) if batch else [(None, None, None)]:
+                if place != key:
+                    links += links_of(key, lines, contents) if lines else []
+                    key, lines, contents = place, [], []
+                lines.append(line)
+                contents.append(content)
+            columns = zip(*links) if links else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["band", "a", "b"])
+
+    def compared(dealt: DataFrame, name: str) -> DataFrame:
+        placed = dealt.select("band", F.explode("to").alias("place"), "places", "line").join(texts, "line")
+        return stored(placed.select("band", "place", "places", "line", "content").repartition("band", "place")
+                      .sortWithinPartitions("band", "place").mapInArrow(run, "band bigint, a bigint, b bigint"), name)
+
+    places = F.ceil(F.col("size") / block)
+    own = F.pmod(F.xxhash64("line"), F.col("places"))
+    everywhere = F.sequence(F.lit(0).cast("bigint"), F.col("places") - 1)
+    found = compared(banded.withColumn("places", places).withColumn(
+        "to", F.when(F.col("line") == F.col("first"), everywhere).otherwise(F.array(own))), "line-links")
+    rest = found.where("a = b").select("band", F.col("a").alias("line")).distinct()
+    if rest.isEmpty():
+        return found.select("a", "b")
+    sizes = rest.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    pairs = F.transform(everywhere, lambda other: F.least(own, other) * F.col("places") + F.greatest(own, other))
+    across = compared(rest.join(sizes, "band").withColumn("places", places).withColumn("to", pairs), "cluster-links")
+    return found.union(across).where("a <> b").select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, min_words: int = 5) -> DataFrame:
@@ -159,9 +192,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # One exchange by band finds the bands in which different lines meet.
     same_band = Window.partitionBy("band")
     banded = texts.mapInArrow(bands, "band bigint, line bigint").select(
-        "band", "line", (F.min("line").over(same_band) < F.max("line").over(same_band)).alias("shared"))
-    banded = stored(banded.where("shared").select("band", "line").distinct(), "shared-bands")
-    wanted = banded.select("line").distinct()
+        "band", "line", F.min("line").over(same_band).alias("first"), F.max("line").over(same_band).alias("last"))
+    shared = stored(banded.where("first < last").select("band", "line", "first").distinct(), "shared-bands")
+    # Copies meet in several bands. Of bands with the same lines, one is enough.
+    sizes = shared.groupBy("band", "first").agg(F.count("*").alias("size"), F.sum(F.xxhash64("line") % 2**40).alias("lines"))
+    different = sizes.groupBy("size", "first", "lines").agg(F.min("band").alias("band")).select("band", "size")
+    banded = shared.join(different, "band")
+    wanted = shared.select("line").distinct()
     known = stored(texts.mapInArrow(contents, "line bigint, content string").join(wanted, "line", "left_semi").dropDuplicates(["line"]), "line-texts")
     roots = connected_components(_links(banded, known, threshold))
 

@@ -108,12 +108,27 @@ def test_similar_lines_share_a_band():
     for _ in range(400):
         words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(rng.randrange(8, 60))]
         other = [w if rng.random() > 0.05 else "zzzz" for w in words]
-        if 0.8 <= line_dedup.alike(" ".join(words), " ".join(other)) < 1:
+        if 0.8 <= line_dedup.similarities([" ".join(words), " ".join(other)])[0, 1] < 1:
             a, b = line_dedup.signatures([" ".join(words), " ".join(other)])
             hits.append((a == b).any())
     assert np.mean(hits) > 0.95
 
 
+def test_crowded_bands_lose_no_link(spark):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(6):
+        words = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(30)]
+        texts += [" ".join([*words[:k], "other", *words[k + 1:]]) for k in range(30)]
+    # All lines in one band, dealt to many small blocks, with a band of a single pair beside it.
+    rows = [(7, i, 0, len(texts)) for i in range(len(texts))] + [(8, 31, 31, 2), (8, 32, 31, 2)]
+    links = line_dedup._links(spark.createDataFrame(rows, "band long, line long, first long, size long"),
+                              spark.createDataFrame(list(enumerate(texts)), "line long, content string"), 0.8, block=20)
+    roots = {r.node: r.component for r in connected_components(links).collect()}
+    same = line_dedup.similarities(texts) >= 0.8
+    assert roots == {i: i // 30 * 30 for i in range(180)} and same.sum() == 6 * 30 * 30
+
+
 def test_personal_data(spark):
     # Addresses, numbers and accounts are made up for this test.
     texts = ["\U0001f600 mail a@b.c@d.e x@y.com_z@w.org", "card 4111 1111-1111 1111, 4111111111111112", "1.2.3.4.5.6.7.8 0300.1.1.1",
