@@ -198,7 +198,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sizes = shared.groupBy("band", "first").agg(F.count("*").alias("size"), F.sum(F.xxhash64("line") % 2**40).alias("lines"))
     different = sizes.groupBy("size", "first", "lines").agg(F.min("band").alias("band")).select("band", "size")
     banded = shared.join(different, "band")
-    wanted = shared.select("line").distinct()
+    wanted = shared.select("line")
     known = stored(texts.mapInArrow(contents, "line bigint, content string").join(wanted, "line", "left_semi").dropDuplicates(["line"]), "line-texts")
     roots = connected_components(_links(banded, known, threshold))
 
