@@ -182,3 +182,25 @@ __all__ = [
     "lot_summary",
     "top_ranked",
 ]
+
+
+def lot_trace_timeline(traced_any: DataFrame, family: Family = DEFAULT_FAMILY, block: int = 1_000_000) -> DataFrame:
+    """Movements of family lots in entry order (ID) with the quantity issued so far.
+
+    salida_acumulada adds absolute issue quantities up to and including the row's
+    ID; reversals are not taken off. Rows without a lot are left out. The sum runs
+    inside blocks of IDs, each started from the end of the one before, so a lot of
+    any size is spread over many tasks.
+    """
+    rows = traced_any.where(~is_blank("LOTE"))
+    issued = F.when(consumption(family), F.abs("CANTIDAD_N"))
+    per_id = rows.groupBy("LOTE", "ID").agg(F.coalesce(F.sum(issued), F.lit(0.0)).alias("_issued")).withColumn(
+        "_block", F.col("ID") - F.pmod("ID", F.lit(block)))
+    inside = per_id.withColumn("_inside", F.sum("_issued").over(Window.partitionBy("LOTE", "_block").orderBy("ID")))
+    earlier = Window.partitionBy("LOTE").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = inside.groupBy("LOTE", "_block").agg(F.max("_inside").alias("_total")).select(
+        "LOTE", "_block", F.coalesce(F.sum("_total").over(earlier), F.lit(0.0)).alias("_start"))
+    running = inside.join(starts, ["LOTE", "_block"]).select("LOTE", "ID", (F.col("_start") + F.col("_inside")).alias("salida_acumulada"))
+    return rows.join(running, ["LOTE", "ID"]).select(
+        "LOTE", "ID", "FECHA", "HORA", "CLASE_MOV", "ALMACEN", "MATERIAL", "TEXTO_MATE", "ORDEN", "CANTIDAD_N", "UNIDAD",
+        "salida_acumulada").orderBy("LOTE", "ID")

@@ -41,7 +41,7 @@ def order_material_detail(mov: DataFrame, traced_consumption: DataFrame,
     return flagged.select(
         "ORDEN", "MATERIAL", "TEXTO_MATE", "UNIDAD", "m2_consumidos", "importe_COP",
         "lotes_usados", "movimientos", "primera_fecha", "ultima_fecha", "es_y3",
-    ).orderBy("ORDEN", "MATERIAL", "TEXTO_MATE", "UNIDAD")
+    )
 
 
 def order_summary(detail: DataFrame, status: DataFrame) -> DataFrame:

@@ -15,6 +15,14 @@ from pyspark.sql import functions as F
 from lamitrace.config import DEFAULT_LAYERS, LayerRules
 from lamitrace.functions import canonical_product_key, sorted_distinct_text
 
+HEADER_COLUMNS = ["MATERIAL", "ZFOR", "TEXTO_BREVE_MATERIAL"]
+LAYER_COLUMNS = ["MATERIAL", "POSICION", "TIPO", "ESPESOR", "CLAVE_FORMULA", "CANTIDAD", "CLASE"]
+
+
+def _keyed(df: DataFrame) -> DataFrame:
+    """MATERIAL as the canonical key; rows without one are left out."""
+    return df.withColumn("MATERIAL", canonical_product_key("MATERIAL")).where(F.col("MATERIAL").isNotNull())
+
 
 def family_products(traced_origin: DataFrame, product_map: DataFrame) -> DataFrame:
     """Canonical products (ZFER) made by family orders, with ordenes mapped to each."""
@@ -36,13 +44,24 @@ def family_product_headers(header: DataFrame, products: DataFrame) -> DataFrame:
     A product with two different formats keeps two rows.
     """
     rows = _restrict_to_products(header, products)
-    return rows.select("MATERIAL", "ZFOR", "TEXTO_BREVE_MATERIAL").distinct()
+    return rows.select(*HEADER_COLUMNS).distinct()
 
 
 def family_product_bom(bom: DataFrame, products: DataFrame, rules: LayerRules = DEFAULT_LAYERS) -> DataFrame:
     """Distinct stock-item BOM rows of family products, MATERIAL as the canonical key."""
     rows = _restrict_to_products(bom.where(F.col("TIPO_POSICION") == F.lit(rules.stock_item_category)), products)
-    return rows.select("MATERIAL", "POSICION", "TIPO", "ESPESOR", "CLAVE_FORMULA", "CANTIDAD", "CLASE").distinct()
+    return rows.select(*LAYER_COLUMNS).distinct()
+
+
+def stock_layers(bom: DataFrame, rules: LayerRules = DEFAULT_LAYERS) -> DataFrame:
+    """Distinct stock-item BOM rows of every product with a usable key."""
+    rows = bom.where(F.col("TIPO_POSICION") == F.lit(rules.stock_item_category))
+    return _keyed(rows).select(*LAYER_COLUMNS).distinct()
+
+
+def product_headers(header: DataFrame) -> DataFrame:
+    """Distinct header rows of every product with a usable key."""
+    return _keyed(header).select(*HEADER_COLUMNS).distinct()
 
 
 def product_header_conflicts(header: DataFrame) -> DataFrame:
@@ -51,8 +70,7 @@ def product_header_conflicts(header: DataFrame) -> DataFrame:
     Such products multiply report rows. Two aggregation steps (per header, then
     per product) keep each step partial-aggregated.
     """
-    keyed = header.withColumn("MATERIAL", canonical_product_key("MATERIAL")).where(F.col("MATERIAL").isNotNull())
-    per_header = keyed.groupBy("MATERIAL", "ZFOR", "TEXTO_BREVE_MATERIAL").agg(F.count(F.lit(1)).alias("_rows"))
+    per_header = _keyed(header).groupBy("MATERIAL", "ZFOR", "TEXTO_BREVE_MATERIAL").agg(F.count(F.lit(1)).alias("_rows"))
     per_product = per_header.groupBy("MATERIAL").agg(
         F.count(F.lit(1)).alias("n_headers"),
         F.sum("_rows").alias("n_filas"),

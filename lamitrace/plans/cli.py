@@ -9,6 +9,11 @@
     python -m lamitrace.plans.cli quarantine --movements M --out DIR
     python -m lamitrace.plans.cli explore --movements M [--family] [--by MES] [--metric gcop]
         [--years 2024 2025] [--pattern vidrio] [--classes 261 201] [--warehouses PP04] [--n 20]
+    python -m lamitrace.plans.cli lot-recall --movements M --prepack P --product-header H --out DIR
+    python -m lamitrace.plans.cli refresh --source FOLDER_OR_JDBC_URL --out DIR [--option user=reader ...]
+    python -m lamitrace.plans.cli order --movements M [--prepack P] 100234
+    python -m lamitrace.plans.cli lot --movements M L0042
+    python -m lamitrace.plans.cli sql --movements M "SELECT CLASE_MOV, COUNT(*) FROM {view} GROUP BY CLASE_MOV"
 
 The same module works under spark-submit; --master is only for local runs.
 """
@@ -44,17 +49,38 @@ def _explore(spark, args):
                                      by=args.by or "TEXTO_MATE", metric=args.metric, n=args.n)
 
 
+def _look_up(spark, args) -> None:
+    """Print one order, one lot or the answer to a query over the cleaned movements."""
+    from lamitrace.operators import explore
+    from lamitrace.operators.normalize import normalize_movements
+    from lamitrace.operators.prepack import prepack_status
+    from lamitrace.operators.sql import run_sql
+    from lamitrace.schemas import PREPACK_SCHEMA
+    from lamitrace.sources.tables import read_optional_table, read_table
+
+    mov = normalize_movements(read_table(spark, args.movements, "movements"))
+    if args.job == "sql":
+        run_sql(spark, mov, args.what).show(args.n, truncate=False)
+    elif args.job == "order":
+        pre = read_optional_table(spark, args.prepack, "prepack") if args.prepack else spark.createDataFrame([], PREPACK_SCHEMA)
+        explore.order_lookup(mov, prepack_status(pre), args.what).show(args.n, truncate=False)
+    else:
+        for part in (explore.lot_origin, explore.lot_consumption, explore.lot_recent_movements):
+            part(mov, args.what).show(args.n, truncate=False)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="lamitrace")
     parser.add_argument("--master", default=None, help="Spark master for local runs, e.g. local[8]")
     sub = parser.add_subparsers(dest="job", required=True)
-    for name in ("lot-report", "order-report", "bom-report"):
+    for name in ("lot-report", "order-report", "bom-report", "lot-recall"):
         p = sub.add_parser(name)
         p.add_argument("--movements", required=True)
         p.add_argument("--prepack", default=None, help="pre-packing notifications; missing means empty")
         p.add_argument("--out", required=True)
-        if name == "bom-report":
+        if name in ("bom-report", "lot-recall"):
             p.add_argument("--product-header", required=True)
+        if name == "bom-report":
             p.add_argument("--bom", required=True)
     for name in ("store", "quarantine"):
         p = sub.add_parser(name)
@@ -74,6 +100,17 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         p.add_argument("--source", required=True)
         p.add_argument("--out", required=True)
+    p = sub.add_parser("refresh", help="snapshot all four sources together")
+    p.add_argument("--source", required=True, help="folder of Parquet tables, or a jdbc: address")
+    p.add_argument("--out", required=True)
+    p.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="JDBC option, e.g. driver, user or password")
+    for name, what in (("order", "order number"), ("lot", "lot"), ("sql", "query; {view} stands for the cleaned movements")):
+        p = sub.add_parser(name)
+        p.add_argument("what", help=what)
+        p.add_argument("--movements", required=True)
+        p.add_argument("--n", type=int, default=50, help="rows to show")
+        if name == "order":
+            p.add_argument("--prepack", default=None)
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"lamitrace-{args.job}", master=args.master)
 
@@ -83,6 +120,17 @@ def main(argv: list[str] | None = None) -> int:
         result = jobs.run_order_report(spark, args.movements, args.prepack, args.out)
     elif args.job == "bom-report":
         result = jobs.run_bom_report(spark, args.movements, args.prepack, args.product_header, args.bom, args.out)
+    elif args.job == "lot-recall":
+        result = jobs.run_lot_recall(spark, args.movements, args.prepack, args.product_header, args.out)
+    elif args.job == "refresh":
+        from lamitrace.plans.refresh import refresh_sources
+
+        options = dict(option.split("=", 1) for option in args.option)
+        _print_rows("load audit", refresh_sources(spark, args.source, args.out, options).collect())
+        return 0
+    elif args.job in ("order", "lot", "sql"):
+        _look_up(spark, args)
+        return 0
     elif args.job == "store":
         print(f"rows written: {jobs.run_normalized_store(spark, args.movements, args.out)}")
         return 0
@@ -103,7 +151,7 @@ def main(argv: list[str] | None = None) -> int:
         _print_rows("load audit", load(spark, args.source, args.out).collect())
         return 0
 
-    print(f"tables written under {result.out_dir}: {result.counts}")
+    print(f"tables written under {result.run_dir}: {result.counts}")
     for title, rows in result.totals.items():
         _print_rows(title, rows)
     return 0

@@ -16,9 +16,10 @@ from lamitrace.operators import bom as B
 from lamitrace.operators import lineage as L
 from lamitrace.operators import lots as LT
 from lamitrace.operators import orders as O
+from lamitrace.operators.consumed import lot_recall
 from lamitrace.operators.normalize import normalize_movements
+from lamitrace.operators.prepack import order_product_map, prepack_status
 from lamitrace.plans import reports as R
-from lamitrace.operators.prepack import prepack_status
 from lamitrace.plans.store import write_normalized_store
 from lamitrace.schemas import PREPACK_SCHEMA
 from lamitrace.sources.tables import read_optional_table, read_table
@@ -26,9 +27,9 @@ from lamitrace.sources.tables import read_optional_table, read_table
 
 @dataclass
 class JobResult:
-    """Row counts of the written tables and the totals shown to a person."""
+    """Where the run wrote its tables, their row counts and the totals shown to a person."""
 
-    out_dir: str
+    run_dir: str
     counts: dict[str, int]
     totals: dict[str, list[Row]] = field(default_factory=dict)
 
@@ -48,40 +49,44 @@ def run_lot_report(spark: SparkSession, movements: str, prepack: str | None, out
     mov, pre = _inputs(spark, movements, prepack)
     annotated = R.checkpointed(spark, L.traced_annotated(mov, family))
     traced = L.traced_from_annotated(annotated, mov.columns, family)
-    counts = R.write_report(spark, {"movimientos": traced}, out_dir)
+    run_dir = R.new_run(out_dir)
+    counts = R.write_tables({"movimientos": traced}, run_dir)
     # The other tables continue from the written trace, not from the raw source.
-    written_trace = R.read_report_table(spark, out_dir, "movimientos")
+    written_trace = spark.read.parquet(f"{run_dir}/movimientos")
     tables = R.lot_report(mov, pre, family, traced=written_trace)
     del tables["movimientos"]
-    counts.update(R.write_report(spark, tables, out_dir, manifest_counts=counts))
+    counts.update(R.write_tables(tables, run_dir))
     seeds = L.origin_seed_lots(mov, family)
     totals = {
-        "lot_kpis": LT.lot_kpis_from(annotated, seeds, R.read_report_table(spark, out_dir, "lotes")).collect(),
-        "companion_top10": LT.companion_top10(R.read_report_table(spark, out_dir, "acompanantes")).collect(),
+        "lot_kpis": LT.lot_kpis_from(annotated, seeds, spark.read.parquet(f"{run_dir}/lotes")).collect(),
+        "companion_top10": LT.companion_top10(spark.read.parquet(f"{run_dir}/acompanantes")).collect(),
     }
-    return JobResult(out_dir, counts, totals)
+    R.publish(spark, run_dir, counts)
+    return JobResult(run_dir, counts, totals)
 
 
 def run_order_report(spark: SparkSession, movements: str, prepack: str | None, out_dir: str,
                      family: Family = DEFAULT_FAMILY) -> JobResult:
     """Write detalle, resumen_ordenes and recetas; return order KPIs and recipe top 10."""
     mov, pre = _inputs(spark, movements, prepack)
-    traced = R.checkpointed(spark, L.trace_consumption(mov, family))
+    traced = R.checkpointed(spark, L.trace_consumption(mov, family).select("ORDEN", "MATERIAL", "es_directo", "es_indirecto"))
     tables = R.order_report(mov, pre, family, traced=traced)
     # The detail is the one table that scans the movements; the others build on its written copy.
-    counts = R.write_report(spark, {"detalle": tables["detalle"]}, out_dir)
-    detail = R.read_report_table(spark, out_dir, "detalle")
+    run_dir = R.new_run(out_dir)
+    counts = R.write_tables({"detalle": tables["detalle"]}, run_dir)
+    detail = spark.read.parquet(f"{run_dir}/detalle")
     rest = {
         "resumen_ordenes": O.order_summary(detail, prepack_status(pre, family)),
         "recetas": O.recipe_frequency(O.order_recipes(detail)),
     }
-    counts.update(R.write_report(spark, rest, out_dir, manifest_counts=counts))
-    summary = R.read_report_table(spark, out_dir, "resumen_ordenes")
+    counts.update(R.write_tables(rest, run_dir))
+    summary = spark.read.parquet(f"{run_dir}/resumen_ordenes")
     totals = {
         "order_kpis": O.order_kpis(traced, detail, summary).collect(),
-        "recipe_top10": O.recipe_top10(R.read_report_table(spark, out_dir, "recetas")).collect(),
+        "recipe_top10": O.recipe_top10(spark.read.parquet(f"{run_dir}/recetas")).collect(),
     }
-    return JobResult(out_dir, counts, totals)
+    R.publish(spark, run_dir, counts)
+    return JobResult(run_dir, counts, totals)
 
 
 def run_bom_report(spark: SparkSession, movements: str, prepack: str | None, product_header: str, bom: str,
@@ -91,7 +96,7 @@ def run_bom_report(spark: SparkSession, movements: str, prepack: str | None, pro
     mov, pre = _inputs(spark, movements, prepack)
     header = read_table(spark, product_header, "product_header")
     bom_rows = read_table(spark, bom, "bom")
-    traced = R.checkpointed(spark, L.trace_origin(mov, family))
+    traced = R.checkpointed(spark, L.trace_origin(mov, family).select("ORDEN", "LOTE", "CANTIDAD_N", "IMPORTE_N", "FECHA"))
     report = R.bom_report(mov, pre, header, bom_rows, family, rules, traced=traced)
     # Master data restricted to family products is small; keep it for the KPIs.
     kept = [report.product_map, report.products, report.headers, report.family_bom]
@@ -101,14 +106,15 @@ def run_bom_report(spark: SparkSession, movements: str, prepack: str | None, pro
         # Tables other tables build on are written first and read back.
         first = {"ordenes_zfer": report.order_products, "bom_por_zfer": report.product_bom,
                  "composicion_sl_pc": report.product_composition}
-        counts = R.write_report(spark, first, out_dir)
+        run_dir = R.new_run(out_dir)
+        counts = R.write_tables(first, run_dir)
         staged = report.with_tables(
-            order_products=R.read_report_table(spark, out_dir, "ordenes_zfer"),
-            product_composition=R.read_report_table(spark, out_dir, "composicion_sl_pc"),
+            order_products=spark.read.parquet(f"{run_dir}/ordenes_zfer"),
+            product_composition=spark.read.parquet(f"{run_dir}/composicion_sl_pc"),
         )
         later = {"receta_orden": staged.order_bom, "ordenes_composicion": staged.order_composition}
-        counts.update(R.write_report(spark, later, out_dir, manifest_counts=counts))
-        written = {name: R.read_report_table(spark, out_dir, name) for name in R.BomReport.TABLE_NAMES}
+        counts.update(R.write_tables(later, run_dir))
+        written = {name: spark.read.parquet(f"{run_dir}/{name}") for name in R.BomReport.TABLE_NAMES}
         totals = {
             "bom_coverage_kpis": R.bom_coverage_kpis_from_written(report, written, mov, pre, family).collect(),
             "composition_rollup": B.composition_rollup(written["ordenes_composicion"]).collect(),
@@ -116,7 +122,19 @@ def run_bom_report(spark: SparkSession, movements: str, prepack: str | None, pro
     finally:
         for df in kept:
             df.unpersist()
-    return JobResult(out_dir, counts, totals)
+    R.publish(spark, run_dir, counts)
+    return JobResult(run_dir, counts, totals)
+
+
+def run_lot_recall(spark: SparkSession, movements: str, prepack: str | None, product_header: str, out_dir: str,
+                   family: Family = DEFAULT_FAMILY) -> JobResult:
+    """Write the recall table (retiro_lotes): where every consumed lot went."""
+    mov, pre = _inputs(spark, movements, prepack)
+    recall = lot_recall(mov, order_product_map(pre, family), read_table(spark, product_header, "product_header"), family)
+    run_dir = R.new_run(out_dir)
+    counts = R.write_tables({"retiro_lotes": recall}, run_dir)
+    R.publish(spark, run_dir, counts)
+    return JobResult(run_dir, counts)
 
 
 def run_normalized_store(spark: SparkSession, movements: str, out_dir: str) -> int:

@@ -1,21 +1,17 @@
 """The three batch reports, each built from one read of its inputs.
 
-A report is a dict of named lazy tables. ``write_report`` stores them together
-and returns the row counts; the traced rows every table of a report derives
-from are persisted for the duration of the write, so the source is scanned and
-cleaned once per report rather than once per table.
+A report is a dict of named lazy tables. ``write_tables`` stores them in the folder
+of one run and ``publish`` makes them the current report together.
 """
 
 from __future__ import annotations
 
 import copy
+import datetime
 import json
-import time
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -225,16 +221,6 @@ def bom_coverage_kpis_from_written(report: BomReport, written: dict[str, DataFra
     return bom_coverage_kpis(staged, mov, prepack, family)
 
 
-@contextmanager
-def persisted(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` in memory and on local disk while the block runs."""
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from there.
 
@@ -245,28 +231,42 @@ def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def read_report_table(spark: SparkSession, out_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """One table of a written report, read back."""
-    return spark.read.format(fmt).load(f"{out_dir.rstrip('/')}/{name}")
+def new_run(out_dir: str) -> str:
+    """A folder of its own for one run of a report; names sort by start time."""
+    started = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ")
+    return f"{out_dir.rstrip('/')}/run-{started}-{uuid.uuid4().hex[:8]}"
 
 
-def write_report(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
-                 fmt: str = "parquet", manifest_counts: dict[str, int] | None = None) -> dict[str, int]:
-    """Write every table under ``out_dir/<name>``, replacing earlier output.
+def write_tables(tables: dict[str, DataFrame], run_dir: str) -> dict[str, int]:
+    """Write every table under ``run_dir/<name>`` and return the row counts.
 
-    Each table is written with overwrite, so a rerun after a stop replaces any
-    partial output. A ``_report.json`` manifest with the row counts (plus
-    ``manifest_counts`` of tables written before) is written last; its presence
-    marks a complete report.
+    Readers see none of them before ``publish``.
     """
     counts: dict[str, int] = {}
-    started = time.time()
     for name, df in tables.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
         rows = Observation(f"rows_{name}")
-        df.observe(rows, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt).save(path)
+        df.observe(rows, F.count(F.lit(1)).alias("rows")).write.parquet(f"{run_dir}/{name}")
         counts[name] = int(rows.get["rows"])
-    manifest = {"tables": {**(manifest_counts or {}), **counts}, "seconds": round(time.time() - started, 3), "format": fmt}
-    spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.mode(
-        "overwrite").text(f"{out_dir.rstrip('/')}/_report.json")
     return counts
+
+
+def publish(spark: SparkSession, run_dir: str, counts: dict[str, int]) -> None:
+    """Make all tables of a run the current ones, in one step.
+
+    The step writes the run's ``report.json`` (run and row counts). A run that stops
+    earlier has none, and readers stay with the previous one. Earlier runs are kept;
+    their folders can be removed once nobody reads them.
+    """
+    manifest = json.dumps({"run": run_dir.rsplit("/", 1)[-1], "tables": counts})
+    spark.createDataFrame([(manifest,)], "value string").coalesce(1).write.text(f"{run_dir}/report.json")
+
+
+def current_run(spark: SparkSession, out_dir: str) -> str:
+    """Folder of the newest published run of a report."""
+    manifests = spark.read.text(f"{out_dir.rstrip('/')}/run-*/report.json")
+    return f"{out_dir.rstrip('/')}/{manifests.agg(F.max(F.get_json_object('value', '$.run'))).first()[0]}"
+
+
+def read_report_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """One table of the current report under ``out_dir``."""
+    return spark.read.parquet(f"{current_run(spark, out_dir)}/{name}")

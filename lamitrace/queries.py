@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lamitrace.operators import bom as B
+from lamitrace.operators import consumed as C
 from lamitrace.operators import explore as E
 from lamitrace.operators import lineage as L
 from lamitrace.operators import lots as LT
@@ -116,7 +117,7 @@ def _detail(mov: DataFrame) -> DataFrame:
 
 
 def order_material_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _detail(_mov(spark, data_dir))
+    return _detail(_mov(spark, data_dir)).orderBy("ORDEN", "MATERIAL", "TEXTO_MATE", "UNIDAD")
 
 
 def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +208,7 @@ def product_header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _written_product_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the product composition table as the report does and read it back."""
     out = new_work_path(spark, "bom-report")
-    R.write_report(spark, {"composicion_sl_pc": _bom_report(spark, data_dir).product_composition}, out)
+    R.write_tables({"composicion_sl_pc": _bom_report(spark, data_dir).product_composition}, out)
     return spark.read.parquet(f"{out}/composicion_sl_pc")
 
 
@@ -307,6 +308,27 @@ def consumption_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.consumption_trend(_mov(spark, data_dir), "month")
 
 
+# Products and lots against what orders consumed
+
+def composition_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.composition_drift(_mov(spark, data_dir), _product_map(load_prepack(spark, data_dir)), load_bom(spark, data_dir))
+
+
+def product_actual_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.product_actual_recipe(_mov(spark, data_dir), _product_map(load_prepack(spark, data_dir)))
+
+
+def lot_trace_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LT.lot_trace_timeline(L.trace_any(_mov(spark, data_dir)))
+
+
+def material_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring material sets; the orders' materials are checkpointed, as mining reads them several times."""
+    mov = _mov(spark, data_dir)
+    detail = O.order_material_detail(mov, L.trace_consumption(mov)).select("ORDEN", "MATERIAL", "TEXTO_MATE").distinct()
+    return C.material_combinations(R.checkpointed(spark, detail))
+
+
 # SQL over the cleaned movements
 
 def material_monthly_amount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,28 +350,43 @@ def lot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole lot report into a fresh folder; returns its lotes table."""
     from lamitrace.plans.jobs import run_lot_report
 
-    out = new_work_path(spark, "lot-report")
-    run_lot_report(spark, table_path(data_dir, "movements"), table_path(data_dir, "prepack"), out)
-    return spark.read.parquet(f"{out}/lotes").orderBy(F.desc("ordenes"), "LOTE", "MATERIAL", "TEXTO_MATE", "tipo_y3")
+    result = run_lot_report(spark, table_path(data_dir, "movements"), table_path(data_dir, "prepack"),
+                            new_work_path(spark, "lot-report"))
+    return spark.read.parquet(f"{result.run_dir}/lotes").orderBy(F.desc("ordenes"), "LOTE", "MATERIAL", "TEXTO_MATE", "tipo_y3")
 
 
 def order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole order report into a fresh folder; returns its resumen_ordenes table."""
     from lamitrace.plans.jobs import run_order_report
 
-    out = new_work_path(spark, "order-report")
-    run_order_report(spark, table_path(data_dir, "movements"), table_path(data_dir, "prepack"), out)
-    return spark.read.parquet(f"{out}/resumen_ordenes").orderBy(F.desc_nulls_last("fecha_orden"), "ORDEN")
+    result = run_order_report(spark, table_path(data_dir, "movements"), table_path(data_dir, "prepack"),
+                              new_work_path(spark, "order-report"))
+    return spark.read.parquet(f"{result.run_dir}/resumen_ordenes").orderBy(F.desc_nulls_last("fecha_orden"), "ORDEN")
 
 
 def bom_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole bill-of-materials report into a fresh folder; returns ordenes_composicion."""
     from lamitrace.plans.jobs import run_bom_report
 
-    out = new_work_path(spark, "bom-report")
-    run_bom_report(spark, table_path(data_dir, "movements"), table_path(data_dir, "prepack"),
-                   table_path(data_dir, "product_header"), table_path(data_dir, "bom"), out)
-    return spark.read.parquet(f"{out}/ordenes_composicion").orderBy(F.asc_nulls_last("composicion"), "ORDEN")
+    result = run_bom_report(spark, table_path(data_dir, "movements"), table_path(data_dir, "prepack"),
+                            table_path(data_dir, "product_header"), table_path(data_dir, "bom"), new_work_path(spark, "bom-report"))
+    return spark.read.parquet(f"{result.run_dir}/ordenes_composicion").orderBy(F.asc_nulls_last("composicion"), "ORDEN")
+
+
+def lot_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the recall table of all consumed lots into a fresh folder; returns it."""
+    from lamitrace.plans.jobs import run_lot_recall
+
+    result = run_lot_recall(spark, table_path(data_dir, "movements"), table_path(data_dir, "prepack"),
+                            table_path(data_dir, "product_header"), new_work_path(spark, "lot-recall"))
+    return spark.read.parquet(f"{result.run_dir}/retiro_lotes")
+
+
+def source_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all four sources into fresh snapshots published together; returns their audit."""
+    from lamitrace.plans.refresh import refresh_sources
+
+    return refresh_sources(spark, data_dir, new_work_path(spark, "sources"))
 
 
 def movements_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lamitrace.schemas import BOM_SCHEMA, MOVEMENTS_SCHEMA, PREPACK_SCHEMA, PRODUCT_HEADER_SCHEMA
+from lamitrace.schemas import BOM_SCHEMA, MOVEMENTS_SCHEMA, PREPACK_SCHEMA, PRODUCT_HEADER_SCHEMA, TABLE_SCHEMAS
 
 
 def _select_declared(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -66,3 +66,18 @@ def read_product_header_jdbc(spark: SparkSession, url: str, table: str, **kwargs
 def read_bom_jdbc(spark: SparkSession, url: str, table: str, category: str = "K", **kwargs) -> DataFrame:
     """BOM rows of one item category (stock items by default), the filter pushed into the source."""
     return read_jdbc(spark, url, table, BOM_SCHEMA, where=f"TIPO_POSICION = '{category}'", **kwargs)
+
+
+def read_source(spark: SparkSession, url: str, name: str, properties: dict[str, str] | None = None,
+                rows_per_query: int = 5_000_000) -> DataFrame:
+    """One of the four tables by its name; movements as parallel ranges of ID.
+
+    The bounds are asked of the source first, and each range spans rows_per_query IDs.
+    """
+    if name != "movements":
+        return read_jdbc(spark, url, name, TABLE_SCHEMAS[name], properties)
+    bounds = spark.read.format("jdbc").options(url=url, **(properties or {})).option(
+        "query", f"SELECT MIN(ID) AS LOW, MAX(ID) AS HIGH FROM {name}").load().first()
+    low, high = int(bounds[0] or 0), int(bounds[1] or 0) + 1
+    return read_jdbc(spark, url, name, MOVEMENTS_SCHEMA, properties, partition_column="ID", lower_bound=low, upper_bound=high,
+                     num_partitions=max(8, -(-(high - low) // rows_per_query)))

@@ -50,3 +50,12 @@ def test_snapshot_from_jdbc(spark, derby, tmp_path):
     df = jdbc.read_movements_jdbc(spark, derby, "MOVS", properties=DRIVER)
     audit = movements_snapshot_from_frame(spark, df, str(tmp_path / "snap"), source="MOVS").collect()[0]
     assert audit["rows"] == 13
+
+
+def test_movements_are_read_in_parallel_without_given_bounds(spark, derby):
+    builders.golden_movements(spark).write.mode("overwrite").format("jdbc").option("url", URL).option("dbtable", "movements").option(
+        "createTableColumnTypes", ", ".join(f"{f.name} VARCHAR(200)" for f in MOVEMENTS_SCHEMA.fields if f.dataType.simpleString() == "string")
+    ).options(**DRIVER).save()
+    df = jdbc.read_source(spark, derby, "movements", DRIVER)
+    assert df.rdd.getNumPartitions() == 8
+    assert sorted(r["ID"] for r in df.collect()) == list(range(1, 14))

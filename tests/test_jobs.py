@@ -5,13 +5,18 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
 from lamitrace.operators import lineage as L
 from lamitrace.operators import lots as LT
 from lamitrace.operators.normalize import normalize_movements
 from lamitrace.plans import cli, jobs
+from lamitrace.plans.refresh import refresh_sources
+from lamitrace.plans.reports import current_run, read_report_table
 from lamitrace.plans.store import read_normalized_store, write_normalized_store
 from lamitrace.schemas import MOVEMENTS_SCHEMA, NORMALIZED_COLUMNS
 from lamitrace.sources import snapshot
+from lamitrace.sources.tables import SchemaMismatch
 from tests import builders
 
 
@@ -40,20 +45,39 @@ def test_lot_report_writes_tables_and_reruns(spark, tmp_path):
     assert [r["MATERIAL"] for r in first.totals["companion_top10"]] == ["M3", "M2", "M4"]
     again = jobs.run_lot_report(spark, mov, pre, out)
     assert again.counts == first.counts
-    assert spark.read.parquet(f"{out}/lotes").count() == 4
-    manifest = json.loads(spark.read.text(f"{out}/_report.json").first()[0])
+    assert read_report_table(spark, out, "lotes").count() == 4
+    manifest = json.loads(spark.read.text(f"{current_run(spark, out)}/report.json").first()[0])
     assert manifest["tables"] == first.counts
 
 
+def test_a_stopped_run_leaves_the_previous_report(spark, tmp_path, monkeypatch):
+    mov, pre, _, _ = _inputs(spark, tmp_path)
+    out = str(tmp_path / "lot_report")
+    jobs.run_lot_report(spark, mov, pre, out)
+    _save(builders.golden_movements(spark).where("ID <= 2"), str(tmp_path / "fewer.parquet"))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs.LT, "lot_kpis_from", stop)
+        with pytest.raises(RuntimeError):
+            jobs.run_lot_report(spark, str(tmp_path / "fewer.parquet"), pre, out)
+    assert read_report_table(spark, out, "movimientos").count() == 5
+    assert read_report_table(spark, out, "lotes").count() == 4
+    jobs.run_lot_report(spark, str(tmp_path / "fewer.parquet"), pre, out)
+    assert read_report_table(spark, out, "movimientos").count() == 1
+
+
 def test_missing_prepack_gives_pending_orders(spark, tmp_path):
     mov, _, _, _ = _inputs(spark, tmp_path)
     out = str(tmp_path / "lot_report")
     jobs.run_lot_report(spark, mov, str(tmp_path / "no_such_prepack.parquet"), out)
-    status = {r[0] for r in spark.read.parquet(f"{out}/lotes_ordenes").select("ESTADO_PREEMPAQUE").collect()}
+    status = {r[0] for r in read_report_table(spark, out, "lotes_ordenes").select("ESTADO_PREEMPAQUE").collect()}
     assert status == {"PENDIENTE"}
     out2 = str(tmp_path / "order_report")
     jobs.run_order_report(spark, mov, None, out2)
-    status = {r[0] for r in spark.read.parquet(f"{out2}/resumen_ordenes").select("ESTADO_PREEMPAQUE").collect()}
+    status = {r[0] for r in read_report_table(spark, out2, "resumen_ordenes").select("ESTADO_PREEMPAQUE").collect()}
     assert status == {"PENDIENTE"}
 
 
@@ -75,7 +99,7 @@ def test_command_line_runs_a_report(spark, tmp_path, capsys):
     out = str(tmp_path / "cli_lot_report")
     assert cli.main(["lot-report", "--movements", mov, "--prepack", pre, "--out", out]) == 0
     assert "lot_kpis" in capsys.readouterr().out
-    assert spark.read.parquet(f"{out}/acompanantes").count() == 3
+    assert read_report_table(spark, out, "acompanantes").count() == 3
 
 
 def test_command_line_explores(spark, tmp_path, capsys):
@@ -87,6 +111,26 @@ def test_command_line_explores(spark, tmp_path, capsys):
     assert "grupo=L1" in capsys.readouterr().out
 
 
+def test_command_line_looks_up_orders_lots_and_sql(spark, tmp_path, capfd):
+    mov, pre, _, _ = _inputs(spark, tmp_path)
+    assert cli.main(["order", "--movements", mov, "--prepack", pre, "1"]) == 0
+    assert cli.main(["lot", "--movements", mov, "L1"]) == 0
+    assert cli.main(["sql", "--movements", mov, "SELECT COUNT(*) AS n FROM {view} WHERE ORDEN RLIKE '^[0-9]{12}$'"]) == 0
+
+
+def test_refresh_loads_all_sources_together(spark, tmp_path):
+    _inputs(spark, tmp_path)
+    out = str(tmp_path / "sources")
+    audit = {r["source"]: (r["source_rows"], r["rows"], r["distinct_keys"]) for r in refresh_sources(spark, str(tmp_path), out).collect()}
+    layers = sum(len(stack.split()) for stack in builders.GOLDEN_STACKS.values())
+    assert audit == {"movements": (13, 13, 13), "prepack": (4, 4, 3), "product_header": (4, 3, 2), "bom": (layers, layers, 6)}
+    _save(builders.golden_movements(spark).where("ID <= 2"), str(tmp_path / "movements.parquet"))
+    _save(builders.golden_bom(spark).drop("CLASE"), str(tmp_path / "bom.parquet"))
+    with pytest.raises(SchemaMismatch, match="CLASE"):
+        refresh_sources(spark, str(tmp_path), out)
+    assert read_report_table(spark, out, "movements").count() == 13
+
+
 def test_movements_snapshot_audit(spark, tmp_path):
     mov, _, _, _ = _inputs(spark, tmp_path)
     out = str(tmp_path / "snapshot")
