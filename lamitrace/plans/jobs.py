@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from lamitrace.config import DEFAULT_FAMILY, DEFAULT_LAYERS, Family, LayerRules
 from lamitrace.operators import bom as B
@@ -91,8 +92,8 @@ def run_order_report(spark: SparkSession, movements: str, prepack: str | None, o
 
 def run_bom_report(spark: SparkSession, movements: str, prepack: str | None, product_header: str, bom: str,
                    out_dir: str, family: Family = DEFAULT_FAMILY, rules: LayerRules = DEFAULT_LAYERS) -> JobResult:
-    """Write ordenes_zfer, bom_por_zfer, receta_orden, composicion_sl_pc and
-    ordenes_composicion; return the coverage KPIs and the composition rollup."""
+    """Write ordenes_zfer, bom_por_zfer, receta_orden, composicion_sl_pc, ordenes_composicion
+    and their rollup resumen_composiciones; return the coverage KPIs and the rollup's first 20 rows."""
     mov, pre = _inputs(spark, movements, prepack)
     header = read_table(spark, product_header, "product_header")
     bom_rows = read_table(spark, bom, "bom")
@@ -115,9 +116,11 @@ def run_bom_report(spark: SparkSession, movements: str, prepack: str | None, pro
         later = {"receta_orden": staged.order_bom, "ordenes_composicion": staged.order_composition}
         counts.update(R.write_tables(later, run_dir))
         written = {name: spark.read.parquet(f"{run_dir}/{name}") for name in R.BomReport.TABLE_NAMES}
+        counts.update(R.write_tables({"resumen_composiciones": B.composition_rollup(written["ordenes_composicion"])}, run_dir))
         totals = {
             "bom_coverage_kpis": R.bom_coverage_kpis_from_written(report, written, mov, pre, family).collect(),
-            "composition_rollup": B.composition_rollup(written["ordenes_composicion"]).collect(),
+            "composition_rollup": spark.read.parquet(f"{run_dir}/resumen_composiciones").orderBy(
+                F.desc("ordenes"), "composicion").limit(20).collect(),
         }
     finally:
         for df in kept:

@@ -89,7 +89,8 @@ def test_order_and_bom_reports(spark, tmp_path):
     assert sum(r["veces_usada"] for r in orders.totals["recipe_top10"]) == 6
     result = jobs.run_bom_report(spark, mov, pre, head, bom, str(tmp_path / "bom"))
     assert set(result.counts) == {"ordenes_zfer", "bom_por_zfer", "receta_orden", "composicion_sl_pc",
-                                  "ordenes_composicion"}
+                                  "ordenes_composicion", "resumen_composiciones"}
+    assert len(result.totals["composition_rollup"]) == result.counts["resumen_composiciones"]
     kpis = result.totals["bom_coverage_kpis"][0]
     assert kpis["productos_multi_header"] == 1 and kpis["zfer_con_composicion"] == 2
 
