@@ -1,9 +1,10 @@
 """Finding benchmark questions in documents, also when their numbers, names or units were changed.
 
 Texts become templates: numbers, names and units give way to typed placeholders.
-Windows of template words are hashed and joined. What fills the slots of a matching
-stretch must then be consistent: the same filling in the question always stands for
-the same filling in the document. All steps are Spark expressions.
+Windows of template words are hashed and joined. Of a matching stretch, the longest part
+with consistent slots counts: there, the same filling in the question always stands for
+the same filling in the document, as it does in any unchanged copy. All steps are Spark
+expressions.
 """
 
 from __future__ import annotations
@@ -53,6 +54,30 @@ def _placed(texts: DataFrame, names: list[str]) -> DataFrame:
     return hashed.select(*names, F.posexplode_outer("_hashes").alias("place", "window")).where("window is not null")
 
 
+def _slots() -> Column:
+    """The slots (at, kind, asked, told) of an alignment that lie in a common window; gaps between windows have none."""
+    words = F.transform(F.arrays_zip("_kinds", "_asked", "_told"), lambda s, i: F.struct(
+        i.alias("at"), s["_kinds"].alias("kind"), s["_asked"].alias("asked"), s["_told"].alias("told")))
+    return F.filter(words, lambda s: s["kind"].isin(NUMBER, NAME, UNIT) & F.exists("_ats", lambda at: (s["at"] >= at) & (s["at"] < at + WINDOW)))
+
+
+def _clashes() -> Column:
+    """(before, at) for each slot whose filling in the question stood for another one in the document before, last at before."""
+    before = lambda s: F.array_max(F.transform(F.filter("_slots", lambda e: (
+        (e["at"] < s["at"]) & (e["kind"] == s["kind"]) & (e["asked"] == s["asked"]) & (e["told"] != s["told"]))), lambda e: e["at"]))
+    return F.filter(F.transform("_slots", lambda s: F.struct(before(s).alias("before"), s["at"].alias("at"))), lambda c: c["before"].isNotNull())
+
+
+def _longest_consistent() -> Column:
+    """(n, start, end) of the stretch without a clash that holds the most common windows, n."""
+    def stretch(start: Column) -> Column:
+        end = F.coalesce(F.array_min(F.transform(F.filter("_clashes", lambda c: c["before"] >= start), lambda c: c["at"])), F.col("_length"))
+        return F.struct(F.size(F.filter("_ats", lambda at: (at >= start) & (at + WINDOW <= end))).alias("n"), start.alias("start"), end.alias("end"))
+
+    starts = F.concat(F.array(F.lit(0)), F.transform("_clashes", lambda c: c["before"] + 1))
+    return F.array_max(F.transform(F.array_distinct(starts), stretch))
+
+
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                         item_text_col: str = "text", min_words: int = 13) -> DataFrame:
     """(id, item, n_words, n_changed) for each document and benchmark item that share a passage.
@@ -67,29 +92,31 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
     items = stored(benchmark.where(F.col(item_col).isNotNull() & F.col(item_text_col).isNotNull())
                    .select(F.col(item_col).alias("_item"), _words(F.col(item_text_col)).alias("words")), "benchmark-words")
     of_items = stored(_placed(items, ["_item"]).withColumnRenamed("place", "_at"), "benchmark-windows")
+    # Rows that repeat an id can hold different texts, which the text's hash keeps apart.
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("_id"), _words(F.col(text_col)).alias("words"))
+        F.col(id_col).alias("_id"), _words(F.col(text_col)).alias("words")).withColumn("_text", F.xxhash64("words"))
     # Spark broadcasts the benchmark's windows if the stored table is small enough, and shuffles both sides if not.
-    met = (_placed(texts, ["_id"]).join(of_items, "window").select("_id", "_item", (F.col("place") - F.col("_at")).alias("_shift"), "_at").distinct()
-           .groupBy("_id", "_item", "_shift").agg(F.min("_at").alias("_from"), F.max("_at").alias("_to"), F.count("*").alias("_n")))
+    met = (_placed(texts, ["_id", "_text"]).join(of_items, "window")
+           .groupBy("_id", "_text", "_item", (F.col("place") - F.col("_at")).alias("_shift")).agg(F.sort_array(F.collect_set("_at")).alias("_ats"))
+           .withColumns({"_from": F.get("_ats", F.lit(0)), "_length": F.array_max("_ats") - F.array_min("_ats") + WINDOW}))
     met = stored(met, "benchmark-matches")
 
-    # Compare the fillings of the slots in the whole stretch between the first and the last common window.
-    cut = lambda words, start: F.slice(F.split(words, " "), start + 1, F.col("_to") - F.col("_from") + WINDOW)
-    aligned = (met.join(items.withColumnRenamed("words", "_item_words"), "_item").join(texts, "_id")
-               .withColumn("_asked", cut(F.col("_item_words"), F.col("_from")))
-               .withColumn("_told", cut(F.col("words"), F.col("_from") + F.col("_shift")))
-               .withColumn("_kinds", F.slice(_template(F.col("_item_words")), F.col("_from") + 1, F.col("_to") - F.col("_from") + WINDOW)))
-    slots = F.array_distinct(F.filter(F.arrays_zip("_kinds", "_asked", "_told"), lambda s: s["_kinds"].isin(NUMBER, NAME, UNIT)))
-    item_words = F.size(F.split("_item_words", " "))
+    cut = lambda words, start: F.slice(words, start + 1, F.col("_length"))
+    aligned = (met.join(items.withColumnRenamed("words", "_item_words"), "_item").join(texts, ["_id", "_text"])
+               .withColumn("_asked", cut(F.split("_item_words", " "), F.col("_from")))
+               .withColumn("_told", cut(F.split("words", " "), F.col("_from") + F.col("_shift")))
+               .withColumn("_kinds", cut(_template(F.col("_item_words")), F.col("_from")))
+               .withColumn("_ats", F.transform("_ats", lambda at: at - F.col("_from")))
+               .select("_id", "_item", "_ats", "_length", F.size(F.split("_item_words", " ")).alias("_item_size"), _slots().alias("_slots"))
+               .withColumn("_clashes", _clashes()).withColumn("_best", _longest_consistent()))
+    inside = F.filter("_slots", lambda s: (s["at"] >= F.col("_best.start")) & (s["at"] < F.col("_best.end")))
+    fillings = F.array_distinct(F.transform(inside, lambda s: F.struct(s["kind"], s["asked"], s["told"])))
     # Windows that overlap or touch cover one word each and WINDOW - 1 more; a gap between them breaks off the passage.
-    covered = F.least(F.col("_n") + WINDOW - 1, F.size("_asked"))
-    return (aligned.withColumn("_slots", slots)
-            .where(F.size("_slots") == F.size(F.array_distinct(F.transform("_slots", lambda s: F.struct(s["_kinds"], s["_asked"])))))
-            .where(covered >= F.least(F.lit(min_words), item_words))
+    covered = F.col("_best.n") + WINDOW - 1
+    return (aligned.where((F.col("_best.n") > 0) & (covered >= F.least(F.lit(min_words), F.col("_item_size"))))
             .groupBy(F.col("_id").alias(id_col), F.col("_item").alias(item_col))
             .agg(F.max(covered).cast("int").alias("n_words"),
-                 F.min(F.size(F.filter("_slots", lambda s: s["_asked"] != s["_told"]))).alias("n_changed")))
+                 F.min(F.size(F.filter(fillings, lambda s: s["asked"] != s["told"]))).alias("n_changed")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:

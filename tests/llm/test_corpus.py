@@ -144,10 +144,21 @@ def test_changed_questions_are_found(spark):
     question = "In a small shop in Lima the owner Maria sells 12 kg of rice for 30 dollars and then buys 12 boxes of tea from Pedro."
     changed = question.replace("12", "47").replace("30 dollars", "1,900 euros").replace("Maria", "Jenny")
     docs = spark.createDataFrame([(1, f"Before. {question} After.", "s", ""), (2, f"Before. {changed} After.", "s", ""),
-                                  # 12 stands for two different numbers here, so this is another text.
+                                  # 12 stands for two different numbers here, but 15 words in a row are unchanged.
                                   (3, question.replace("12 kg", "47 kg"), "s", ""), (4, None, "s", ""), (5, "", "s", ""), (None, "other", "s", "")], ODD)
     items = spark.createDataFrame([(1, question), (2, "too short"), (3, None)], "item_id long, text string")
-    assert {(r.doc_id, r.item_id, r.n_changed > 0) for r in decontaminate.find_benchmark_text(docs, items).collect()} == {(1, 1, False), (2, 1, True)}
+    assert {(r.doc_id, r.item_id, r.n_changed > 0) for r in decontaminate.find_benchmark_text(docs, items).collect()} == {(1, 1, False), (2, 1, True), (3, 1, True)}
     kept = decontaminate.drop_contaminated(docs, items)
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {3, 4, 5, None}
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {4, 5, None}
     assert decontaminate.find_benchmark_text(docs.limit(0), items.limit(0)).count() == 0
+
+
+def test_only_consistent_stretches_of_questions_count(spark):
+    question = "a red box holds 12 pens and a tin holds 12 nibs while a green crate holds 12 jars and a sack holds 12 figs"
+    docs = spark.createDataFrame([
+        # 12 stands for another number each time, which leaves no 13 words in a row that are consistent.
+        (1, "a red box holds 31 pens and a tin holds 32 nibs while a green crate holds 33 jars and a sack holds 34 figs"),
+        # The word changed beside the second 12 makes a gap between the windows, whose number does not count.
+        (2, "a red box holds 31 pens and a tin has 32 pins while a green crate holds 31 jars and a sack holds 31 figs")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    assert [r.doc_id for r in decontaminate.find_benchmark_text(docs, items).collect()] == [2]
