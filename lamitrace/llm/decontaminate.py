@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 from lamitrace.llm.common import stored
 
-# Template words for slots. Other template words are lower case, so none can be one of these.
-NUMBER, NAME, UNIT = "0", "N", "U"
-# Stands before a name until it is replaced; a control character, so no word has it.
-MARK = "\u0001"
+# Template words for slots. Other template words hold only letters and digits, so none can be NAME or UNIT.
+NUMBER, NAME, UNIT = "0", "@", "#"
 UNITS = ("mm|cm|km|m|kg|mg|g|lb|lbs|oz|ml|l|s|sec|seconds|min|minutes|h|hours|days|weeks|months|years|meters|metres|miles|feet|inches|"
          "kilometers|kilometres|kilograms|grams|liters|litres|dollars|euros|cents|percent|degrees|watts|volts|joules|newtons")
 WINDOW = 8
@@ -26,38 +24,43 @@ WINDOW = 8
 def _words(text: Column) -> Column:
     """Text as words with one space between them; a number with separators is one word."""
     joined = F.when(text.rlike("[0-9]"), F.regexp_replace(text, r"[.,](?=[0-9])(?<=[0-9].)", "")).otherwise(text)
-    # A name is a capitalised word inside a sentence. It is marked while punctuation still shows where sentences start.
-    named = F.regexp_replace(joined, r" (?=\p{Lu}\p{Ll})(?<=[\p{L}\p{N},;:)] )", f" {MARK}")
-    return F.trim(F.regexp_replace(named, rf"[^\p{{L}}\p{{N}}{MARK}]+", " "))
+    return F.trim(F.regexp_replace(joined, r"[^\p{L}\p{N}]+", " "))
 
 
-def _template(words: Column) -> Column:
-    """The template word for each word, in the same places."""
-    lower = F.lower(words)
-    slots = F.when(lower.contains(MARK), F.regexp_replace(lower, f"{MARK}[^ ]+", NAME)).otherwise(lower)
-    numbered = F.regexp_replace(F.regexp_replace(slots, "[0-9]+", NUMBER), rf"\b0 (?:{UNITS})\b", f"{NUMBER} {UNIT}")
-    return F.split(F.when(words.rlike("[0-9]"), numbered).otherwise(slots), " ")
+def _template(words: Column, names: bool = True) -> Column:
+    """The template word for each word, in the same places; without names, those stay words.
+
+    Any capitalised word can be a name, also at the start of a sentence.
+    """
+    lower = F.lower(F.regexp_replace(words, r"(?<![^ ])\p{Lu}\p{Ll}[^ ]*", NAME) if names else words)
+    numbered = F.regexp_replace(F.regexp_replace(lower, "[0-9]+", NUMBER), rf"(?<![^ ])0 (?:{UNITS})(?![^ ])", f"{NUMBER} {UNIT}")
+    return F.split(F.when(words.rlike("[0-9]"), numbered).otherwise(lower), " ")
 
 
-def _placed(texts: DataFrame, names: list[str]) -> DataFrame:
-    """names, place and window for each run of WINDOW template words of the texts in column words.
+def _placed(texts: DataFrame, columns: list[str]) -> DataFrame:
+    """columns, place and window for each run of WINDOW template words of the texts in column words.
 
-    A window's hash joins those of its halves. Each length is a column of its own, which
-    Spark then computes once.
+    Runs with names have a second window in which those are words, so that copies in
+    other case match too. A window's hash joins those of its halves. Each length is a
+    column of its own, which Spark then computes once.
     """
-    hashed, length = texts.select(*names, F.transform(_template(F.col("words")), lambda w: F.xxhash64(w)).alias("_hashes")), 1
+    hashes = lambda names: F.transform(_template(F.col("words"), names), lambda w: F.xxhash64(w))
+    hashed, length = texts.select(*columns, hashes(True).alias("_named"), hashes(False).alias("_plain")), 1
     while length < WINDOW:
-        later = F.slice("_hashes", F.lit(length + 1), F.greatest(F.size("_hashes") - length, F.lit(0)))
-        hashed = hashed.select(*names, F.zip_with("_hashes", later, lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))).alias("_hashes"))
+        joined = lambda c: F.zip_with(c, F.slice(c, F.lit(length + 1), F.greatest(F.size(c) - length, F.lit(0))),
+                                      lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))).alias(c)
+        hashed = hashed.select(*columns, joined("_named"), joined("_plain"))
         length *= 2
     # Without "outer", Spark would also compute every window in a filter for texts that have none.
-    return hashed.select(*names, F.posexplode_outer("_hashes").alias("place", "window")).where("window is not null")
+    both = hashed.select(*columns, F.posexplode_outer(F.arrays_zip("_named", "_plain")).alias("place", "_both"))
+    windows = F.when(F.col("_both._named") == F.col("_both._plain"), F.array("_both._named")).otherwise(F.array("_both._named", "_both._plain"))
+    return both.where("_both._named is not null").select(*columns, "place", F.explode(windows).alias("window"))
 
 
 def _slots() -> Column:
     """The slots (at, kind, asked, told) of an alignment that lie in a common window; gaps between windows have none."""
     words = F.transform(F.arrays_zip("_kinds", "_asked", "_told"), lambda s, i: F.struct(
-        i.alias("at"), s["_kinds"].alias("kind"), s["_asked"].alias("asked"), s["_told"].alias("told")))
+        i.alias("at"), s["_kinds"].alias("kind"), F.lower(s["_asked"]).alias("asked"), F.lower(s["_told"]).alias("told")))
     return F.filter(words, lambda s: s["kind"].isin(NUMBER, NAME, UNIT) & F.exists("_ats", lambda at: (s["at"] >= at) & (s["at"] < at + WINDOW)))
 
 

@@ -162,3 +162,14 @@ def test_only_consistent_stretches_of_questions_count(spark):
         (2, "a red box holds 31 pens and a tin has 32 pins while a green crate holds 31 jars and a sack holds 31 figs")], "doc_id long, text string")
     items = spark.createDataFrame([(1, question)], "item_id long, text string")
     assert [r.doc_id for r in decontaminate.find_benchmark_text(docs, items).collect()] == [2]
+
+
+def test_questions_are_found_in_any_case_and_layout(spark):
+    question = "Der Bauer Karl bringt dem Wirt Otto im Dorf den Korb mit Obst und dem Brot. Greta fragt den Koch nach Salz und nach Milch."
+    copies = [question.lower(), question.upper(), question.replace(" ", "\n"), question.replace(" ", "  "), question.replace(" ", ' "'),
+              question.replace("Greta", "Frieda").replace("Karl", "Emil")]
+    docs = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    words = len(question.split())
+    assert {(r.doc_id, r.n_words, r.n_changed) for r in decontaminate.find_benchmark_text(docs, items).collect()} == {
+        *[(i, words, 0) for i in range(5)], (5, words, 2)}
