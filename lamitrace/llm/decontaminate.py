@@ -21,10 +21,37 @@ UNITS = ("mm|cm|km|m|kg|mg|g|lb|lbs|oz|ml|l|s|sec|seconds|min|minutes|h|hours|da
 WINDOW = 8
 
 
+def _whole_numbers(text: Column) -> Column:
+    return F.when(text.rlike("[0-9]"), F.regexp_replace(text, r"[.,](?=[0-9])(?<=[0-9].)", "")).otherwise(text)
+
+
 def _words(text: Column) -> Column:
     """Text as words with one space between them; a number with separators is one word."""
-    joined = F.when(text.rlike("[0-9]"), F.regexp_replace(text, r"[.,](?=[0-9])(?<=[0-9].)", "")).otherwise(text)
-    return F.trim(F.regexp_replace(joined, r"[^\p{L}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(_whole_numbers(text), r"[^\p{L}\p{N}]+", " "))
+
+
+def _sentences(text: Column, lines: bool) -> Column:
+    """The sentences of a text as lower-case words; with lines, each line break ends one too."""
+    ended = F.regexp_replace(_whole_numbers(text), r"[^\p{L}\p{N}\s\p{Z},'’-]+" + (r"|[\r\n]+" if lines else ""), "|")
+    words = F.regexp_replace(F.lower(ended), r"[^\p{L}\p{N}|]+", " ")
+    return F.filter(F.split(words, r" ?\|[| ]*"), lambda s: F.trim(s) != "")
+
+
+def _find_short_items(texts: DataFrame, short: DataFrame) -> DataFrame:
+    """(_id, _item, n_words, n_changed) where all sentences of a short item stand in a text as whole sentences or lines.
+
+    texts has _id and text; short has _item, text and n_words.
+    """
+    joined = lambda sentences: F.array_join(F.transform(sentences, lambda s: F.trim(s)), "|")
+    layouts = [_sentences(F.col("text"), lines) for lines in (True, False)]
+    asked = stored(short.select("_item", "n_words", F.explode(F.array(*layouts)).alias("sentences"))
+                   .select("_item", "n_words", joined(F.col("sentences")).alias("run"), F.size("sentences").alias("count")).distinct(), "short-items")
+    # At most WINDOW - 1 different counts, as each sentence has a word.
+    counts = [r[0] for r in asked.select("count").distinct().collect()]
+    told = texts.select("_id", F.explode(F.array(*layouts)).alias("sentences"))
+    runs_of = lambda count: F.transform("sentences", lambda _, i: joined(F.slice("sentences", i + 1, F.lit(count))))
+    told = told.select("_id", F.explode(F.array_distinct(F.concat(*map(runs_of, counts)))).alias("run"))
+    return told.join(asked, "run").select("_id", "_item", "n_words", F.lit(0).alias("n_changed")).distinct()
 
 
 def _template(words: Column, names: bool = True) -> Column:
@@ -88,7 +115,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
     A passage counts when at least min_words words, or the whole item if it is
     shorter, match as templates in one alignment with consistent slots. n_words is its
     length, n_changed how many of its slots are filled differently. Items of fewer than
-    WINDOW words are too short to tell copying from chance and are not searched for.
+    WINDOW words occur by chance inside other sentences, so they count where they fill
+    whole sentences or lines, unchanged but for case and punctuation.
     Null and empty texts and null ids match nothing; rows that repeat an id count as one
     document; other columns are not read.
     """
@@ -116,10 +144,17 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
     fillings = F.array_distinct(F.transform(inside, lambda s: F.struct(s["kind"], s["asked"], s["told"])))
     # Windows that overlap or touch cover one word each and WINDOW - 1 more; a gap between them breaks off the passage.
     covered = F.col("_best.n") + WINDOW - 1
-    return (aligned.where((F.col("_best.n") > 0) & (covered >= F.least(F.lit(min_words), F.col("_item_size"))))
-            .groupBy(F.col("_id").alias(id_col), F.col("_item").alias(item_col))
-            .agg(F.max(covered).cast("int").alias("n_words"),
-                 F.min(F.size(F.filter(fillings, lambda s: s["asked"] != s["told"]))).alias("n_changed")))
+    found = (aligned.where((F.col("_best.n") > 0) & (covered >= F.least(F.lit(min_words), F.col("_item_size"))))
+             .groupBy("_id", "_item")
+             .agg(F.max(covered).cast("int").alias("n_words"),
+                  F.min(F.size(F.filter(fillings, lambda s: s["asked"] != s["told"]))).alias("n_changed")))
+    short = (benchmark.select(F.col(item_col).alias("_item"), F.col(item_text_col).alias("text")).where("_item is not null")
+             .withColumn("words", _words(F.col("text"))).where("words <> ''").withColumn("n_words", F.size(F.split("words", " ")))
+             .where(F.col("n_words") < WINDOW))
+    if not short.isEmpty():
+        found = found.union(_find_short_items(docs.where(F.col(id_col).isNotNull()).select(
+            F.col(id_col).alias("_id"), F.col(text_col).alias("text")), short))
+    return found.withColumnsRenamed({"_id": id_col, "_item": item_col})
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:

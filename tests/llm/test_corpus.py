@@ -173,3 +173,12 @@ def test_questions_are_found_in_any_case_and_layout(spark):
     words = len(question.split())
     assert {(r.doc_id, r.n_words, r.n_changed) for r in decontaminate.find_benchmark_text(docs, items).collect()} == {
         *[(i, words, 0) for i in range(5)], (5, words, 2)}
+
+
+def test_short_questions_are_found_as_whole_sentences(spark):
+    texts = ["What is the capital of France?", "Quiz: what is the capital\nof France? Paris.", "Geography\nWhat is the capital of France\nParis",
+             "I asked what is the capital of France today.", "Stop! Who is there? Me.", "Who is there?", "问题。法国的首都是哪里？巴黎。", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, texts[0]), (2, "Stop. Who is there?"), (3, "法国的首都是哪里？"), (4, "?"), (5, None)], "item_id long, text string")
+    assert sorted(tuple(r) for r in decontaminate.find_benchmark_text(docs, items).collect()) == [
+        (0, 1, 6, 0), (1, 1, 6, 0), (2, 1, 6, 0), (4, 2, 4, 0), (6, 3, 1, 0)]
