@@ -104,7 +104,9 @@ def _links(banded: DataFrame, texts: DataFrame, threshold: float, block: int = 2
     banded holds band, line, the band's number of lines (size) and its smallest one (first).
     The lines of a band are compared in one place. Larger bands than a block are dealt to
     several places, each with the first line; then one line of each cluster found there is
-    compared with all others, pair of blocks by pair of blocks.
+    compared with all others, pair of blocks by pair of blocks. That joins most lines that
+    are alike. Those of a band that are still apart are then all compared, so that a band's
+    size does not change what is found.
     """
     def links_of(key: tuple[int, int, int], lines: list[int], contents: list[str]) -> list[tuple[int, int, int]]:
         found = [(key[0], line, lines[i]) for line, i in zip(lines, clusters(contents, threshold))]
@@ -140,7 +142,24 @@ def _links(banded: DataFrame, texts: DataFrame, threshold: float, block: int = 2
     sizes = rest.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     pairs = F.transform(everywhere, lambda other: F.least(own, other) * F.col("places") + F.greatest(own, other))
     across = compared(rest.join(sizes, "band").withColumn("places", places).withColumn("to", pairs), "cluster-links")
-    return found.union(across).where("a <> b").select("a", "b")
+    linked = found.union(across).where("a <> b").select("a", "b")
+
+    # Lines already joined need no comparison: a component that fills blocks has its own, the others share some.
+    roots = connected_components(linked)
+    large = banded.where(F.col("size") > block).select("band", "line")
+    members = large.join(roots, large.line == roots.node, "left").select("band", "line", F.coalesce("component", "line").alias("root"))
+    joined = members.groupBy("band", "root").agg(F.count("*").alias("n")).withColumn("owner", F.when(F.col("n") >= block, F.col("root")))
+    shared = joined.where("owner is null").groupBy("band").agg(F.sum("n").alias("shared"))
+    number = F.when(F.col("owner").isNull(), F.pmod(F.xxhash64("root"), F.ceil(F.col("shared") / block))).otherwise(
+        F.pmod(F.xxhash64("line"), F.ceil(F.col("n") / block)))
+    members = stored(members.join(joined, ["band", "root"]).join(shared, "band", "left")
+                     .select("band", "line", "owner", F.concat_ws(":", "owner", number).alias("block")), "apart-lines")
+    blocks = members.select("band", "owner", "block").distinct()
+    others = blocks.select("band", F.col("owner").alias("other_owner"), F.col("block").alias("other"))
+    meetings = (blocks.join(others, "band").where("owner is null or other_owner is null or owner <> other_owner")
+                .groupBy("band", "block").agg(F.collect_set(F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))).alias("to")))
+    apart = members.join(meetings, ["band", "block"]).withColumn("places", F.lit(1).cast("bigint"))
+    return linked.union(compared(apart, "remaining-links").select("a", "b"))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, min_words: int = 5) -> DataFrame:

@@ -129,6 +129,21 @@ def test_crowded_bands_lose_no_link(spark):
     assert roots == {i: i // 30 * 30 for i in range(180)} and same.sum() == 6 * 30 * 30
 
 
+def test_crowded_bands_join_chains(spark):
+    rng = random.Random(9)
+    texts = []
+    for _ in range(4):
+        words = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(30)]
+        for k in range(0, 30, 2):
+            # Each line is like its neighbours only.
+            words[k:k + 2] = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(2)]
+            texts.append(" ".join(words))
+    rows = [(7, i, 0, len(texts)) for i in range(len(texts))]
+    links = line_dedup._links(spark.createDataFrame(rows, "band long, line long, first long, size long"),
+                              spark.createDataFrame(list(enumerate(texts)), "line long, content string"), 0.8, block=6)
+    assert {r.node: r.component for r in connected_components(links).collect()} == {i: i // 15 * 15 for i in range(60)}
+
+
 def test_personal_data(spark):
     # Addresses, numbers and accounts are made up for this test.
     texts = ["\U0001f600 mail a@b.c@d.e x@y.com_z@w.org", "card 4111 1111-1111 1111, 4111111111111112", "1.2.3.4.5.6.7.8 0300.1.1.1",
