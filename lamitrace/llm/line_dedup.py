@@ -90,11 +90,10 @@ def clusters(lines: list[str], threshold: float) -> np.ndarray:
     return first
 
 
-def _long_lines(text: str, min_words: int) -> Iterator[tuple[int, str, int]]:
-    """(number, line without outer spaces, its 64-bit hash) of lines with at least min_words words."""
+def _long_lines(text: str, min_chars: int) -> Iterator[tuple[int, str, int]]:
+    """(number, line without outer spaces, its 64-bit hash) of lines with at least min_chars characters."""
     for number, line in enumerate(text.split("\n")):
-        if len(line) >= 2 * min_words - 1 and len(line.encode("utf-8", "replace").split()) >= min_words:
-            line = line.strip(ASCII_SPACES)
+        if len(line) >= min_chars and len(line := line.strip(ASCII_SPACES)) >= min_chars:
             yield number, line, xxhash.xxh64_intdigest(line.encode("utf-8", "replace")) - 2**63
 
 
@@ -162,12 +161,12 @@ def _links(banded: DataFrame, texts: DataFrame, threshold: float, block: int = 2
     return linked.union(compared(apart, "remaining-links").select("a", "b"))
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, min_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, min_chars: int = 8) -> DataFrame:
     """(id, removed): the numbers, from 0, of each document's lines that repeat an earlier one.
 
     Two lines repeat each other when their shingles' Jaccard similarity reaches the
     threshold, or through other lines that link them. The first by id and line number
-    stays. Lines of fewer than min_words words are never removed. Only documents with
+    stays. Lines of fewer than min_chars characters are never removed. Only documents with
     lines to remove are returned.
     """
     kind = docs.schema[id_col].dataType.simpleString()
@@ -175,7 +174,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(i, n, h) for i, t in enumerate(batch.column(1)) for n, _, h in _long_lines(t.as_py() or "", min_words)]
+            found = [(i, n, h) for i, t in enumerate(batch.column(1)) for n, _, h in _long_lines(t.as_py() or "", min_chars)]
             row, number, line = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row, pa.int64())), pa.array(number, pa.int32()),
                                               pa.array(line, pa.int64())], names=[id_col, "number", "line"])
@@ -185,7 +184,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         lines, hashes, size = [], [], 0
         for batch in batches:
             for text in batch.column(1):
-                for _, line, h in _long_lines(text.as_py() or "", min_words):
+                for _, line, h in _long_lines(text.as_py() or "", min_chars):
                     if h not in seen:
                         if len(seen) > 1_000_000:
                             seen.clear()
@@ -230,14 +229,14 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .groupBy(id_col).agg(F.sort_array(F.collect_set("number")).alias("removed")))
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, min_words: int = 5) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, min_chars: int = 8) -> DataFrame:
     """The documents, all columns kept, without the lines that repeat an earlier one.
 
     Documents are never dropped, even if no line is left. Null and empty texts and an
     empty table stay as they are. Rows that repeat an id are one document, whose lines
     are judged together by number; null ids come first.
     """
-    removed = stored(repeated_lines(docs, id_col, text_col, threshold, min_words), "repeated-lines").select(
+    removed = stored(repeated_lines(docs, id_col, text_col, threshold, min_chars), "repeated-lines").select(
         F.col(id_col).alias("_id"), F.col("removed").alias("_removed"))
     left = F.array_join(F.filter(F.split(docs[text_col], "\n"), lambda line, i: ~F.array_contains(removed["_removed"], i)), "\n")
     text = F.when(removed["_removed"].isNull(), docs[text_col]).otherwise(left).alias(text_col)

@@ -103,6 +103,12 @@ def test_repeated_lines_go_once_and_short_ones_stay(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_of_few_words_are_compared(spark):
+    rows = [(1, "All rights reserved.\nYes.\n版权所有未经许可不得转载"), (2, "版权所有未经许可不得转载\nYes.\n  All rights reserved.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == {1: rows[0][1], 2: "Yes."}
+
+
 def test_similar_lines_share_a_band():
     rng, hits = random.Random(7), []
     for _ in range(400):
