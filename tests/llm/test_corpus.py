@@ -161,6 +161,14 @@ def test_personal_data(spark):
     assert {r.doc_id: r.base_sha256 for r in rows}[4] == hashlib.sha256(b"").hexdigest()
 
 
+def test_accounts_end_before_capitals_and_digits(spark):
+    # Bank details made up for this test, with account numbers from public examples.
+    texts = ["DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", "DE89370400440532013000 GB82 WEST 1234 5698 7654 32 2024", "NO93 8601 1117 947 NOK"]
+    rows = personal_data.summarise_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r.doc_id: [s for s in r.spans.split(",") if s.startswith("iban")] for r in rows}
+    assert found == {0: ["iban:0:27"], 1: ["iban:0:22", "iban:23:50"], 2: ["iban:0:18"]}
+
+
 def test_changed_questions_are_found(spark):
     question = "In a small shop in Lima the owner Maria sells 12 kg of rice for 30 dollars and then buys 12 boxes of tea from Pedro."
     changed = question.replace("12", "47").replace("30 dollars", "1,900 euros").replace("Maria", "Jenny")
