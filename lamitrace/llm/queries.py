@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lamitrace.llm import decontaminate, line_dedup, mixing, personal_data, quality_classifier, quality_rules, simhash, token_counts, toxicity, warc
+from lamitrace.llm import decontaminate, line_dedup, minhash, mixing, personal_data, quality_classifier, quality_rules, simhash, token_counts, toxicity, warc
 from lamitrace.session import new_work_path
 
 
@@ -68,6 +68,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, data_dir, "documents"))
 
 
+def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share four fifths of their four-word shingles."""
+    return minhash.near_duplicates(_table(spark, data_dir, "documents"), shingle=4, percent=80)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of each document, learnt from four fifths of the labels."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")

@@ -48,7 +48,7 @@ def test_runs_equal_a_search_of_every_period(spark):
 
 
 def test_odd_and_very_long_texts(spark):
-    rows = [(1, None), (2, ""), (2, " \n"), (None, "one"), (3, "a b " * 300_000), (4, " ".join(str(i % 40_000) for i in range(100_000)))]
+    rows = [(1, None), (2, ""), (2, " \n"), (None, "one"), (3, "a\u00a0b " * 300_000), (4, " ".join(str(i % 40_000) for i in range(100_000)))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = periodic_runs(docs).collect()
     assert sorted((r.doc_id or 0, r.n_words, len(r.runs)) for r in found) == [(0, 1, 0), (1, 0, 0), (2, 0, 0), (2, 0, 0), (3, 300_000, 1), (4, 100_000, 1)]
