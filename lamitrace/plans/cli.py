@@ -12,7 +12,7 @@
     python -m lamitrace.plans.cli lot-recall --movements M --prepack P --product-header H --out DIR
     python -m lamitrace.plans.cli refresh --source FOLDER_OR_JDBC_URL --out DIR [--option user=reader ...]
     python -m lamitrace.plans.cli order --movements M [--prepack P] 100234
-    python -m lamitrace.plans.cli lot --movements M L0042
+    python -m lamitrace.plans.cli lot --store DIR L0042          # reads only the parts that hold the lot
     python -m lamitrace.plans.cli sql --movements M "SELECT CLASE_MOV, COUNT(*) FROM {view} GROUP BY CLASE_MOV"
 
 The same module works under spark-submit; --master is only for local runs.
@@ -55,10 +55,11 @@ def _look_up(spark, args) -> None:
     from lamitrace.operators.normalize import normalize_movements
     from lamitrace.operators.prepack import prepack_status
     from lamitrace.operators.sql import run_sql
+    from lamitrace.plans.store import read_normalized_store
     from lamitrace.schemas import PREPACK_SCHEMA
     from lamitrace.sources.tables import read_optional_table, read_table
 
-    mov = normalize_movements(read_table(spark, args.movements, "movements"))
+    mov = read_normalized_store(spark, args.store) if args.store else normalize_movements(read_table(spark, args.movements, "movements"))
     if args.job == "sql":
         run_sql(spark, mov, args.what).show(args.n, truncate=False)
     elif args.job == "order":
@@ -107,7 +108,9 @@ def main(argv: list[str] | None = None) -> int:
     for name, what in (("order", "order number"), ("lot", "lot"), ("sql", "query; {view} stands for the cleaned movements")):
         p = sub.add_parser(name)
         p.add_argument("what", help=what)
-        p.add_argument("--movements", required=True)
+        source = p.add_mutually_exclusive_group(required=True)
+        source.add_argument("--movements", help="raw movements, read whole")
+        source.add_argument("--store", help="cleaned movements as the store command writes them; fastest for one order or lot")
         p.add_argument("--n", type=int, default=50, help="rows to show")
         if name == "order":
             p.add_argument("--prepack", default=None)

@@ -7,18 +7,25 @@ from pyspark.sql import DataFrame
 from lamitrace.operators.normalize import normalize_movements, parse_rejects
 
 
-def write_normalized_store(raw: DataFrame, out_path: str, max_records_per_file: int = 5_000_000) -> None:
+def write_normalized_store(raw: DataFrame, out_path: str, max_records_per_file: int = 5_000_000,
+                           row_group_bytes: int = 32 * 2 ** 20, keys_per_row_group: int = 200_000) -> None:
     """Clean raw movements and write them partitioned by ANIO (null years in their
     own partition), replacing the whole table.
 
-    Readers then prune by year and skip reparsing text. No shuffle is planned:
-    the extract is written in entry order (ID grows with entry time), so each
-    input split covers a short span and its task writes one or two year files;
-    ``max_records_per_file`` bounds file size when a split is large.
+    Readers prune by year, skip reparsing text, and look up one lot or order by reading
+    a few row groups. For that, rows lie by lot within each year, so a lot's rows fill
+    neighbouring row groups whose smallest and largest lot tell readers to skip the
+    others. An order draws on several lots; Bloom filters, sized for
+    keys_per_row_group different values, say which row groups can hold it. Tasks take ranges
+    of year, lot and ID, so the blank lot is spread over many.
     """
     clean = normalize_movements(raw)
-    clean.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file).partitionBy(
-        "ANIO").parquet(out_path)
+    writer = (clean.repartitionByRange("ANIO", "LOTE", "ID").sortWithinPartitions("ANIO", "LOTE", "ID")
+              .write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file).option("parquet.block.size", row_group_bytes))
+    for key in ("LOTE", "ORDEN"):
+        writer = writer.option(f"parquet.bloom.filter.enabled#{key}", "true").option(
+            f"parquet.bloom.filter.expected.ndv#{key}", keys_per_row_group)
+    writer.partitionBy("ANIO").parquet(out_path)
 
 
 def read_normalized_store(spark, path: str) -> DataFrame:
