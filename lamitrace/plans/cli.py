@@ -99,8 +99,9 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--n", type=int, default=20)
     for name in ("snapshot-movements", "snapshot-prepack"):
         p = sub.add_parser(name)
-        p.add_argument("--source", required=True)
+        p.add_argument("--source", required=True, help="Parquet table, or a jdbc: address")
         p.add_argument("--out", required=True)
+        p.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="JDBC option, e.g. driver, user or password")
     p = sub.add_parser("refresh", help="snapshot all four sources together")
     p.add_argument("--source", required=True, help="folder of Parquet tables, or a jdbc: address")
     p.add_argument("--out", required=True)
@@ -151,7 +152,7 @@ def main(argv: list[str] | None = None) -> int:
         from lamitrace.sources import snapshot
 
         load = snapshot.movements_snapshot if args.job == "snapshot-movements" else snapshot.prepack_snapshot
-        _print_rows("load audit", load(spark, args.source, args.out).collect())
+        _print_rows("load audit", load(spark, args.source, args.out, properties=dict(option.split("=", 1) for option in args.option)).collect())
         return 0
 
     print(f"tables written under {result.run_dir}: {result.counts}")

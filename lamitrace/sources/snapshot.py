@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from lamitrace.config import DEFAULT_FAMILY, Family
 from lamitrace.functions import pad_order
 from lamitrace.schemas import MOVEMENTS_SCHEMA, PREPACK_SCHEMA
+from lamitrace.sources.jdbc import read_source
 from lamitrace.sources.tables import read_table
 
 AUDIT_SCHEMA = T.StructType([
@@ -65,10 +66,17 @@ def write_snapshot(spark: SparkSession, rows: DataFrame, out_path: str, source:
     return audit
 
 
-def movements_snapshot(spark: SparkSession, source_path: str, out_path: str) -> DataFrame:
+def _source_rows(spark: SparkSession, source: str, name: str, properties: dict[str, str] | None) -> DataFrame:
+    """A table from its Parquet path, or by its name from the database at a jdbc: address."""
+    return read_source(spark, source, name, properties) if source.startswith("jdbc:") else read_table(spark, source, name)
+
+
+def movements_snapshot(spark: SparkSession, source_path: str, out_path: str, properties: dict[str, str] | None = None) -> DataFrame:
     """Copy every row and all 21 columns of a movements source, declared types,
-    no cleaning or de-duplication. Returns the load audit."""
-    rows = read_table(spark, source_path, "movements")
+    no cleaning or de-duplication. Returns the load audit.
+
+    The source is a Parquet path or a jdbc: address, with its driver and user in properties."""
+    rows = _source_rows(spark, source_path, "movements", properties)
     return write_snapshot(spark, rows, out_path, source=source_path)
 
 
@@ -86,14 +94,14 @@ def prepack_rows(prepack: DataFrame, family: Family = DEFAULT_FAMILY) -> DataFra
 
 
 def prepack_snapshot(spark: SparkSession, source_path: str, out_path: str,
-                     family: Family = DEFAULT_FAMILY) -> DataFrame:
+                     family: Family = DEFAULT_FAMILY, properties: dict[str, str] | None = None) -> DataFrame:
     """Snapshot of pre-packing notifications, newest first, with its load audit.
 
     Rows are range-partitioned by notification time (newest first, null times
     last) so part files in name order read newest first; there is no single
     sorted task.
     """
-    rows = prepack_rows(read_table(spark, source_path, "prepack"), family)
+    rows = prepack_rows(_source_rows(spark, source_path, "prepack", properties), family)
     newest_first = F.col("DATE_NOTIF").desc_nulls_last()
     ordered = rows.repartitionByRange(newest_first)
     return write_snapshot(spark, ordered, out_path, source=source_path, sort=[newest_first])
