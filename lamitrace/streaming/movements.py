@@ -132,8 +132,9 @@ def trace_origin_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, sta
             F.when(traced, F.lit(EMITTED)).otherwise(F.lit(PENDING)).alias("state"),
             _lot_bucket(F.col("LOTE")).alias("lot_bucket"),
         )
-        # One write of the batch, clustered so each (state, bucket) of the epoch is one file.
-        rows.repartition("state", "lot_bucket").write.mode("overwrite").partitionBy(
+        # One write of the batch. Tasks take ranges of equal size, so each bucket is in few files
+        # and the rows of a large lot, such as the blank one, are spread over several tasks.
+        rows.repartitionByRange("state", "lot_bucket", "LOTE", "ID").write.mode("overwrite").partitionBy(
             "state", "lot_bucket").parquet(f"{base}/batch/epoch={epoch_id}")
 
         # Only the buckets holding a new seed are read back (partition pruning).

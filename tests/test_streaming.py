@@ -70,6 +70,24 @@ def test_trace_origin_batch_replay_is_idempotent(spark, tmp_path):
     assert [i for i, _ in once] == [2, 4, 5, 6, 9]
 
 
+def test_one_large_lot_is_written_by_several_tasks(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    os.makedirs(landing)
+    rows = builders.movements(spark, [(i, str(i), "M1", "PU Y3", "PP04", "", "261", f"{i}-", "5", "20240102") for i in range(20_000)])
+    rows.repartition(6).write.parquet(f"{landing}/movements")
+    # Spark joins tasks that would each handle less than this.
+    smallest = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    saved = spark.conf.get(smallest)
+    spark.conf.set(smallest, "1k")
+    try:
+        _run(S.trace_origin_stream(spark, f"{landing}/movements", state, str(tmp_path / "checkpoint")))
+    finally:
+        spark.conf.set(smallest, saved)
+    files = [f for f in os.listdir(next((tmp_path / "state").glob("batch/epoch=0/state=emitted/lot_bucket=*"))) if f.endswith(".parquet")]
+    assert len(files) >= 3
+    assert sorted(r["ID"] for r in S.read_traced(spark, state).collect()) == list(range(20_000))
+
+
 def test_normalize_stream_restart(spark, tmp_path):
     landing = str(tmp_path / "landing")
     os.makedirs(landing)
