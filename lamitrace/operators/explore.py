@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lamitrace.config import DEFAULT_FAMILY, Family
 from lamitrace.functions import abs_sum, pad_order_literal, sorted_distinct_text, strip_ws
-from lamitrace.operators.lineage import consumption, family_text
+from lamitrace.operators.lineage import consumption, family_text, mark_family_lots
 from lamitrace.operators.lots import top_ranked
 from lamitrace.operators.prepack import attach_status
 
@@ -265,16 +265,22 @@ def lot_audit_all(mov: DataFrame, family: Family = DEFAULT_FAMILY) -> DataFrame:
     ).orderBy("LOTE")
 
 
-def dimension_values(mov: DataFrame, traced_any: DataFrame, compositions: DataFrame) -> DataFrame:
+def dimension_values(mov: DataFrame, compositions: DataFrame, family: Family = DEFAULT_FAMILY) -> DataFrame:
     """Sorted distinct filter choices: years, family descriptions, family
-    warehouses and compositions, as (dimension, value) rows."""
-    years = mov.select(F.lit("ANIO").alias("dimension"), F.col("ANIO").cast("string").alias("value"),
-                       F.lit(0).alias("_d"), F.col("ANIO").cast("bigint").alias("_n"))
-    texts = traced_any.select(F.lit("TEXTO_MATE"), F.col("TEXTO_MATE"), F.lit(1), F.lit(None).cast("bigint"))
-    stores = traced_any.select(F.lit("ALMACEN"), F.col("ALMACEN"), F.lit(2), F.lit(None).cast("bigint"))
-    comps = compositions.select(F.lit("composicion"), F.col("composicion"), F.lit(3), F.lit(None).cast("bigint"))
-    values = years.union(texts).union(stores).union(comps).where(F.col("value").isNotNull()).distinct()
-    return values.orderBy("_d", "_n", "value").select("dimension", "value")
+    warehouses and compositions, as (dimension, value) rows.
+
+    Each movement gives its choices in one pass; a family lot's give three, others the year.
+    """
+    def choice(place: int, name: str, value: Column, number: Column = F.lit(0)) -> Column:
+        return F.struct(F.lit(place).alias("place"), number.alias("number"),
+                        F.lit(name).alias("dimension"), value.cast("string").alias("value"))
+
+    year = choice(0, "ANIO", F.col("ANIO"), F.col("ANIO"))
+    of_family = [choice(1, "TEXTO_MATE", F.col("TEXTO_MATE")), choice(2, "ALMACEN", F.col("ALMACEN"))]
+    chosen = mark_family_lots(mov.select("ANIO", "TEXTO_MATE", "ALMACEN", "LOTE"), family).select(
+        F.inline(F.when(F.col("_is_seed"), F.array(year, *of_family)).otherwise(F.array(year))))
+    values = chosen.union(compositions.select(F.inline(F.array(choice(3, "composicion", F.col("composicion"))))))
+    return values.where(F.col("value").isNotNull()).distinct().orderBy("place", "number", "value").select("dimension", "value")
 
 
 def class_comparison(mov: DataFrame, family: Family = DEFAULT_FAMILY) -> DataFrame:

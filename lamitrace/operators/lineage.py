@@ -77,6 +77,15 @@ def origin_seed_lots(mov: DataFrame, family: Family = DEFAULT_FAMILY) -> DataFra
     return _seed_set(mov.where(origin_row(family)), family).select(F.col("_seed_lot").alias("LOTE"))
 
 
+def origin_trace_rows(mov: DataFrame, family: Family = DEFAULT_FAMILY) -> DataFrame:
+    """The rows and columns of the movements that the origin trace and its reports read.
+
+    Reports that trace several times store these first, so the movements are read once.
+    """
+    return mov.where(origin_row(family) | production_consumption(family)).select(
+        "TEXTO_MATE", "ALMACEN", "CLASE_MOV", "LOTE", "ORDEN", "CANTIDAD_N", "IMPORTE_N", "FECHA")
+
+
 def annotate_origin(mov: DataFrame, family: Family = DEFAULT_FAMILY) -> DataFrame:
     """Production-consumption rows with _y3 (family text) and _is_seed (seed lot)."""
     seeds = _seed_set(mov.where(origin_row(family)), family)
@@ -125,6 +134,11 @@ def trace_consumption(mov: DataFrame, family: Family = DEFAULT_FAMILY) -> DataFr
     return _drop_blank_order(traced.select(*mov.columns, "es_directo", "es_indirecto"), family)
 
 
+def mark_family_lots(mov: DataFrame, family: Family = DEFAULT_FAMILY) -> DataFrame:
+    """All movements with _is_seed: their lot ever carried family text."""
+    return _mark_seed_lots(mov, _seed_set(mov.where(family_text(family)), family))
+
+
 def trace_any(mov: DataFrame, family: Family = DEFAULT_FAMILY) -> DataFrame:
     """Every movement, any class or warehouse, of a lot that ever carried family text."""
     seeds = _seed_set(mov.where(family_text(family)), family)

@@ -97,7 +97,8 @@ def run_bom_report(spark: SparkSession, movements: str, prepack: str | None, pro
     mov, pre = _inputs(spark, movements, prepack)
     header = read_table(spark, product_header, "product_header")
     bom_rows = read_table(spark, bom, "bom")
-    traced = R.checkpointed(spark, L.trace_origin(mov, family).select("ORDEN", "LOTE", "CANTIDAD_N", "IMPORTE_N", "FECHA"))
+    mov = R.checkpointed(spark, L.origin_trace_rows(mov, family))
+    traced = R.checkpointed(spark, L.trace_origin(mov, family))
     report = R.bom_report(mov, pre, header, bom_rows, family, rules, traced=traced)
     # Master data restricted to family products is small; keep it for the KPIs.
     kept = [report.product_map, report.products, report.headers, report.family_bom]

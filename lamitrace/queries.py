@@ -195,9 +195,11 @@ def composition_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bom_coverage_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    mov = _mov(spark, data_dir)
+    """The report's totals; movements are read once and traced once."""
+    mov = R.checkpointed(spark, L.origin_trace_rows(_mov(spark, data_dir)))
     prepack = load_prepack(spark, data_dir)
-    report = R.bom_report(mov, prepack, load_product_header(spark, data_dir), load_bom(spark, data_dir))
+    report = R.bom_report(mov, prepack, load_product_header(spark, data_dir), load_bom(spark, data_dir),
+                          traced=R.checkpointed(spark, L.trace_origin(mov)))
     return R.bom_coverage_kpis(report, mov, prepack)
 
 
@@ -282,10 +284,11 @@ def lot_audit_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    mov = _mov(spark, data_dir)
-    report = R.bom_report(mov, load_prepack(spark, data_dir), load_product_header(spark, data_dir),
-                          load_bom(spark, data_dir))
-    return E.dimension_values(mov, L.trace_any(mov), report.product_composition)
+    """The filter choices; the movements are read once, into a narrow copy that all steps share."""
+    mov = R.checkpointed(spark, _mov(spark, data_dir).select(
+        "ANIO", "TEXTO_MATE", "ALMACEN", "CLASE_MOV", "LOTE", "ORDEN"))
+    report = R.bom_report(mov, load_prepack(spark, data_dir), load_product_header(spark, data_dir), load_bom(spark, data_dir))
+    return E.dimension_values(mov, report.product_composition)
 
 
 def profile_movements(spark: SparkSession, data_dir: str) -> DataFrame:
