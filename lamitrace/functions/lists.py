@@ -18,10 +18,31 @@ def sorted_text_keep_duplicates(c: Column | str, sep: str) -> Column:
     return F.array_join(F.array_sort(F.collect_list(col(c))), sep)
 
 
+def _shortest_text(value: Column) -> Column:
+    """A double as text with the fewest digits that read back the same.
+
+    Java 17 sometimes writes a digit or two too many. Then the numbers of 15, 16 and 17 digits
+    next to the value, the nearer one first, are read back until one is equal.
+    """
+    text = value.cast("string")
+    digits = F.length(F.regexp_replace(F.substring_index(text, "E", 1), r"[-.]|^-?0\.0*", ""))
+    precise = F.format_string("%.16e", F.abs(value))
+    all_digits, power = F.replace(F.substring_index(precise, "e", 1), F.lit("."), F.lit("")), F.substring_index(precise, "e", -1).try_cast("int")
+    fewest = F.when(digits <= 15, text)
+    for n in (15, 16, 17):
+        lower, up = F.substring(all_digits, 1, n).try_cast("bigint"), F.when(F.substring(all_digits, n + 1, 1) >= "5", 1).otherwise(0)
+        for near in (lower + up, lower + 1 - up):
+            found = near.cast("string")
+            tried = F.concat(F.when(value < 0, "-").otherwise(""), F.substring(found, 1, 1), F.lit("."), F.substr(found, F.lit(2)),
+                             F.lit("E"), (power + F.length(found) - n).cast("string"))
+            fewest = fewest.when(tried.try_cast("double") == value, tried)
+    return fewest.otherwise(text)
+
+
 def number_text(c: Column | str) -> Column:
     """A double as plain decimal text: shortest digits that read back the same,
     no exponent, at least one digit after the point (10.0, 0.38)."""
-    text = col(c).cast("string")
+    text = _shortest_text(col(c))
     sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
     # Very small and very large numbers come as d.dddE-n: move the point by hand.
     digits = F.regexp_replace(F.regexp_replace(F.substring_index(text, "E", 1), "[-.]", ""), "(?<=.)0+$", "")

@@ -34,3 +34,16 @@ def parse_entry_date(c: Column | str) -> Column:
 def abs_sum(c: Column | str) -> Column:
     """Sum of absolute values, nulls ignored, 0 when there are none."""
     return F.coalesce(F.sum(F.abs(col(c))), F.lit(0.0))
+
+
+def exact_abs_sum(c: Column | str) -> Column:
+    """Like abs_sum, but equal values always give an equal sum, in whatever order rows arrive.
+
+    Rankings need that: sums of doubles differ in their last digit, which would decide between
+    groups with equal totals. Values with up to 10 decimals are added as decimals, the
+    rare others as doubles.
+    """
+    value = F.abs(col(c))
+    exact = value.try_cast("decimal(28,10)")
+    fits = F.coalesce(exact.cast("double") == value, F.lit(False))
+    return F.coalesce(F.sum(F.when(fits, exact)).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(F.when(~fits, value)), F.lit(0.0))

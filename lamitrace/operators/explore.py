@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lamitrace.config import DEFAULT_FAMILY, Family
-from lamitrace.functions import abs_sum, pad_order_literal, sorted_distinct_text, strip_ws
+from lamitrace.functions import abs_sum, exact_abs_sum, pad_order_literal, sorted_distinct_text, strip_ws
 from lamitrace.operators.lineage import consumption, family_text, mark_family_lots
 from lamitrace.operators.lots import top_ranked
 from lamitrace.operators.prepack import attach_status
@@ -48,8 +48,8 @@ def _rollup(rows: DataFrame, by: str, metric: str, n: int, with_lots: bool, appr
 
     aggs = [
         F.count(F.lit(1)).alias("movimientos"),
-        abs_sum("CANTIDAD_N").alias("m2"),
-        (abs_sum("IMPORTE_N") / F.lit(1e9)).alias("gcop"),
+        exact_abs_sum("CANTIDAD_N").alias("m2"),
+        (exact_abs_sum("IMPORTE_N") / F.lit(1e9)).alias("gcop"),
         distinct("ORDEN").alias("ordenes"),
     ]
     if with_lots:
@@ -298,8 +298,8 @@ def top_materials(mov: DataFrame, metric: str = "cantidad", n: int = 20,
     if metric not in ("cantidad", "importe"):
         raise ValueError("metric must be cantidad or importe")
     per = mov.where(consumption(family) & F.col("MATERIAL").isNotNull()).groupBy("MATERIAL").agg(
-        abs_sum("CANTIDAD_N").alias("cantidad"),
-        abs_sum("IMPORTE_N").alias("importe"),
+        exact_abs_sum("CANTIDAD_N").alias("cantidad"),
+        exact_abs_sum("IMPORTE_N").alias("importe"),
         F.count(F.lit(1)).alias("movimientos"),
     )
     return top_ranked(per, n, [F.desc(metric), F.asc("MATERIAL")], ["MATERIAL", "cantidad", "importe", "movimientos"])

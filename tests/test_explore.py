@@ -149,3 +149,15 @@ def test_monthly_pivot_cells_and_table(spark):
                    (d(2024, 4, 1), "PU Y3"): 9.0, (d(2024, 4, 1), "pu y3 b"): 0.0}
     wide = E.monthly_pivot_table(cells, ["PU Y3", "pu y3 b"]).collect()
     assert [tuple(r) for r in wide] == [(d(2024, 3, 1), 0.0, 5.0), (d(2024, 4, 1), 9.0, 0.0)]
+
+
+def test_groups_with_equal_totals_keep_text_order(spark):
+    # Each material issues the same three quantities, in another order.
+    parts, rows = ["0.1", "0.2", "0.3"], []
+    for m in range(40):
+        rows += [(len(rows) + i, "1", f"M{m:02d}", f"TEXT {m:02d}", "PP04", "L1", "261", parts[(i * (1 + m % 2) + m) % 3], "5", "20240102") for i in range(3)]
+    raw = builders.movements(spark, rows)
+    for parts_of in (1, 3, 7):
+        mov = normalize_movements(raw.repartition(parts_of, "CANTIDAD"))
+        assert [r["grupo"] for r in E.explore_movements(mov, n=40).collect()] == [f"TEXT {m:02d}" for m in range(40)]
+        assert [r["MATERIAL"] for r in E.top_materials(mov, n=40).collect()] == [f"M{m:02d}" for m in range(40)]

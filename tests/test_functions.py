@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime
+import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from lamitrace.functions import canonical_product_key, number_text, pad_order, parse_entry_date, parse_erp_number
+from lamitrace.functions import canonical_product_key, exact_abs_sum, number_text, pad_order, parse_entry_date, parse_erp_number
 
 
 def _one(spark, expr, values, dtype="string"):
@@ -51,6 +53,30 @@ def test_product_key(spark, text, expected):
 
 @pytest.mark.parametrize("value,expected", [
     (10.0, "10.0"), (0.38, "0.38"), (1e7, "10000000.0"), (0.0001, "0.0001"), (2.54, "2.54"), (None, None),
+    (2e23, "2" + "0" * 23 + ".0"), (2.0 ** -44, "0.00000000000005684341886080802"), (-0.1 - 0.2, "-0.30000000000000004"),
 ])
 def test_thickness_text(spark, value, expected):
     assert _one(spark, number_text, [value], "double") == [expected]
+
+
+def test_thickness_text_has_the_fewest_digits(spark):
+    rng = random.Random(8)
+    values = [rng.choice([-1, 1]) * rng.random() * 10.0 ** rng.randrange(-30, 30) for _ in range(3000)] + [2.0 ** n for n in range(-90, 90)]
+    digits = lambda text: text.lower().split("e")[0].replace("-", "").replace(".", "").strip("0")
+    for value, text in zip(values, _one(spark, number_text, values, "double")):
+        assert float(text) == value and len(digits(text)) <= len(digits(repr(value))) and "E" not in text
+
+
+def test_exact_sum_ignores_the_order_of_rows(spark):
+    rng = random.Random(7)
+    cents = [0.1, 0.2, 0.3, 0.7, 1234.56, 99999999.99, 1e-7] * 40
+    rows = []
+    for group in range(30):
+        rng.shuffle(cents)
+        rows += [(group, rng.choice([-1, 1]) * v) for v in cents] + [(group, None)]
+    rows += [(100, None), (101, 1e40), (101, 1.5), (102, 1e-20)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "g int, v double").repartition(7)
+    sums = {r["g"]: r["s"] for r in df.groupBy("g").agg(exact_abs_sum("v").alias("s")).collect()}
+    assert {sums[g] for g in range(30)} == {float(sum(Fraction(str(v)) for v in cents))}
+    assert (sums[100], sums[101], sums[102]) == (0.0, 1e40, 1e-20)
