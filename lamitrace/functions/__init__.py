@@ -6,7 +6,7 @@ from lamitrace.functions.lists import (
     sorted_distinct_text,
     sorted_text_keep_duplicates,
 )
-from lamitrace.functions.numbers import abs_sum, exact_abs_sum, parse_entry_date, parse_erp_number
+from lamitrace.functions.numbers import abs_sum, exact_abs_sum, exact_abs_sum_parts, parse_entry_date, parse_erp_number
 from lamitrace.functions.text import (
     canonical_product_key,
     contains_ci,
@@ -21,6 +21,7 @@ __all__ = [
     "canonical_product_key",
     "contains_ci",
     "exact_abs_sum",
+    "exact_abs_sum_parts",
     "is_blank",
     "number_text",
     "pad_order",

@@ -36,6 +36,14 @@ def abs_sum(c: Column | str) -> Column:
     return F.coalesce(F.sum(F.abs(col(c))), F.lit(0.0))
 
 
+def exact_abs_sum_parts(c: Column | str) -> tuple[Column, Column]:
+    """The two sums that make up exact_abs_sum: (decimal, double). Both can be stored and summed further."""
+    value = F.abs(col(c))
+    exact = value.try_cast("decimal(28,10)")
+    fits = F.coalesce(exact.cast("double") == value, F.lit(False))
+    return F.coalesce(F.sum(F.when(fits, exact)), F.lit(0)), F.coalesce(F.sum(F.when(~fits, value)), F.lit(0.0))
+
+
 def exact_abs_sum(c: Column | str) -> Column:
     """Like abs_sum, but equal values always give an equal sum, in whatever order rows arrive.
 
@@ -43,7 +51,5 @@ def exact_abs_sum(c: Column | str) -> Column:
     groups with equal totals. Values with up to 10 decimals are added as decimals, the
     rare others as doubles.
     """
-    value = F.abs(col(c))
-    exact = value.try_cast("decimal(28,10)")
-    fits = F.coalesce(exact.cast("double") == value, F.lit(False))
-    return F.coalesce(F.sum(F.when(fits, exact)).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(F.when(~fits, value)), F.lit(0.0))
+    exact, rest = exact_abs_sum_parts(c)
+    return exact.cast("double") + rest

@@ -7,18 +7,19 @@ they reach the Parquet scan when the input is a stored table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lamitrace.config import DEFAULT_FAMILY, Family
-from lamitrace.functions import abs_sum, exact_abs_sum, pad_order_literal, sorted_distinct_text, strip_ws
+from lamitrace.functions import abs_sum, exact_abs_sum, exact_abs_sum_parts, pad_order_literal, sorted_distinct_text, strip_ws
 from lamitrace.operators.lineage import consumption, family_text, mark_family_lots
 from lamitrace.operators.lots import top_ranked
 from lamitrace.operators.prepack import attach_status
 
 MOVEMENT_DIMENSIONS = ("TEXTO_MATE", "MATERIAL", "ANIO", "MES", "CLASE_MOV", "LOTE", "ORDEN")
+PANEL_DIMENSIONS = MOVEMENT_DIMENSIONS[:5]
 FAMILY_DIMENSIONS = ("LOTE", "ORDEN", "ANIO", "MES", "TEXTO_MATE")
 METRICS = ("m2", "gcop", "movimientos")
 
@@ -37,34 +38,25 @@ def _isin_or_nothing(c: str, values: Sequence[str] | None) -> Column:
     return F.col(c).isin(*values) if values else F.lit(False)
 
 
-def _rollup(rows: DataFrame, by: str, metric: str, n: int, with_lots: bool, approx: bool,
-            rsd: float = 0.01) -> DataFrame:
+def _rollup(rows: DataFrame, by: str, metric: str, n: int, totals: dict[str, Column]) -> DataFrame:
+    """The n largest groups; totals has movimientos, m2, gcop and the distinct counts, by column name."""
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}")
-    grupo = F.col(by).cast("string")
-
-    def distinct(c: str) -> Column:
-        return F.approx_count_distinct(c, rsd) if approx else F.count_distinct(c)
-
-    aggs = [
-        F.count(F.lit(1)).alias("movimientos"),
-        exact_abs_sum("CANTIDAD_N").alias("m2"),
-        (exact_abs_sum("IMPORTE_N") / F.lit(1e9)).alias("gcop"),
-        distinct("ORDEN").alias("ordenes"),
-    ]
-    if with_lots:
-        aggs.append(distinct("LOTE").alias("lotes"))
     # One aggregation keeps the null group too; the filtered row count is the sum
-    # of all group counts, so the input is scanned and shuffled once.
-    all_groups = rows.groupBy(grupo.alias("grupo")).agg(*aggs)
+    # of all group counts.
+    all_groups = rows.groupBy(F.col(by).cast("string").alias("grupo")).agg(*[total.alias(name) for name, total in totals.items()])
     groups = all_groups.where(F.col("grupo").isNotNull())
     order = [F.desc(metric), F.asc("grupo")]
     top = groups.orderBy(*order).limit(n)
     total = all_groups.agg(F.coalesce(F.sum("movimientos"), F.lit(0)).cast("bigint").alias("filas_filtradas"))
-    cols = ["grupo", "movimientos", F.bround("m2", 4).alias("m2"), F.bround("gcop", 4).alias("gcop"), "ordenes"]
-    if with_lots:
-        cols.append("lotes")
-    return attach_total(top, total, "filas_filtradas").select(*cols, "filas_filtradas").orderBy(*order)
+    rounded = {name: F.bround(name, 4).alias(name) for name in ("m2", "gcop")}
+    return attach_total(top, total, "filas_filtradas").select(
+        "grupo", *[rounded.get(name, name) for name in totals], "filas_filtradas").orderBy(*order)
+
+
+def _row_totals(distinct: Callable[[str], Column] = F.count_distinct) -> dict[str, Column]:
+    return {"movimientos": F.count(F.lit(1)), "m2": exact_abs_sum("CANTIDAD_N"), "gcop": exact_abs_sum("IMPORTE_N") / F.lit(1e9),
+            "ordenes": distinct("ORDEN"), "lotes": distinct("LOTE")}
 
 
 def attach_total(top: DataFrame, total: DataFrame, name: str) -> DataFrame:
@@ -79,29 +71,55 @@ def attach_total(top: DataFrame, total: DataFrame, name: str) -> DataFrame:
     return spread.where(~F.col("_total_row")).drop("_total_row")
 
 
+def _chosen(mov: DataFrame, classes: Sequence[str] | None, years: tuple[int, int] | None, pattern: str | None) -> DataFrame:
+    rows = _year_filter(mov.where(_isin_or_nothing("CLASE_MOV", classes)), years)
+    text = (pattern or "").strip()
+    return rows.where(F.coalesce(F.col("TEXTO_MATE").rlike("(?iu)" + text), F.lit(False))) if text else rows
+
+
 def explore_movements(mov: DataFrame, classes: Sequence[str] | None = ("261", "201"),
                       years: tuple[int, int] | None = None, pattern: str | None = None,
-                      by: str = "TEXTO_MATE", metric: str = "m2", n: int = 20,
-                      approx: bool = False, rsd: float = 0.01) -> DataFrame:
+                      by: str = "TEXTO_MATE", metric: str = "m2", n: int = 20) -> DataFrame:
     """Top-n groups of movements by ``by`` with movements, m2, gcop (amount / 1e9),
     distinct orders and lots, and the filtered row count.
 
     classes: CLASE_MOV values kept; years: inclusive ANIO range (null years drop
     out); pattern: case-insensitive regular expression searched in TEXTO_MATE
     when not blank. Ranked by ``metric`` then group text; m2 and gcop are
-    rounded half-even to 4 places after ranking. With ``approx`` the distinct
-    order and lot counts are HyperLogLog++ estimates with relative standard
-    deviation ``rsd``: no shuffle of (group, value) pairs is needed, and each
-    group keeps a fixed-size sketch (about 12 KB per count at 1%, 3 KB at 2%),
-    so lower precision suits rollups with very many groups.
+    rounded half-even to 4 places after ranking.
     """
     if by not in MOVEMENT_DIMENSIONS:
         raise ValueError(f"by must be one of {MOVEMENT_DIMENSIONS}")
-    rows = _year_filter(mov.where(_isin_or_nothing("CLASE_MOV", classes)), years)
-    text = (pattern or "").strip()
-    if text:
-        rows = rows.where(F.coalesce(F.col("TEXTO_MATE").rlike("(?iu)" + text), F.lit(False)))
-    return _rollup(rows, by, metric, n, with_lots=True, approx=approx, rsd=rsd)
+    return _rollup(_chosen(mov, classes, years, pattern), by, metric, n, _row_totals())
+
+
+def movement_panel(mov: DataFrame, sketch_size: int = 13) -> DataFrame:
+    """Totals per description, material, month and class, for explore_panel to read instead of the movements.
+
+    Orders and lots are kept as sketches that can be merged, each of at most
+    2 ** sketch_size bytes, so the table grows with the months and materials, not with the rows.
+    """
+    # Sketches leave out empty texts, but the blank lot counts as one.
+    sketch = lambda name: F.hll_sketch_agg(F.concat(F.lit("="), name), F.lit(sketch_size))
+    (m2, m2_rest), (importe, importe_rest) = exact_abs_sum_parts("CANTIDAD_N"), exact_abs_sum_parts("IMPORTE_N")
+    return mov.groupBy("TEXTO_MATE", "MATERIAL", "ANIO", "MES", "CLASE_MOV").agg(
+        F.count(F.lit(1)).alias("movimientos"), m2.alias("m2"), m2_rest.alias("m2_rest"), importe.alias("importe"), importe_rest.alias("importe_rest"),
+        sketch("ORDEN").alias("ordenes"), sketch("LOTE").alias("lotes"))
+
+
+def explore_panel(panel: DataFrame, classes: Sequence[str] | None = ("261", "201"),
+                  years: tuple[int, int] | None = None, pattern: str | None = None,
+                  by: str = "TEXTO_MATE", metric: str = "m2", n: int = 20) -> DataFrame:
+    """The same groups, ranking and totals as explore_movements, from a stored movement_panel.
+
+    Only ordenes and lotes are estimates, about 1 % off. Single lots and orders are no groups here.
+    """
+    if by not in PANEL_DIMENSIONS:
+        raise ValueError(f"by must be one of {PANEL_DIMENSIONS}")
+    total = lambda name: F.sum(name).cast("double") + F.sum(f"{name}_rest")
+    distinct = lambda name: F.hll_sketch_estimate(F.hll_union_agg(name))
+    return _rollup(_chosen(panel, classes, years, pattern), by, metric, n, {
+        "movimientos": F.sum("movimientos"), "m2": total("m2"), "gcop": total("importe") / F.lit(1e9), "ordenes": distinct("ordenes"), "lotes": distinct("lotes")})
 
 
 def explore_family(traced_any: DataFrame, materials: Sequence[str] | None = None,
@@ -112,7 +130,9 @@ def explore_family(traced_any: DataFrame, materials: Sequence[str] | None = None
         raise ValueError(f"by must be one of {FAMILY_DIMENSIONS}")
     rows = traced_any.where(_isin_or_nothing("TEXTO_MATE", materials) & _isin_or_nothing("ALMACEN", warehouses))
     rows = _year_filter(rows, years)
-    return _rollup(rows, by, metric, n, with_lots=False, approx=False)
+    totals = _row_totals()
+    del totals["lotes"]
+    return _rollup(rows, by, metric, n, totals)
 
 
 def order_lookup(mov: DataFrame, status: DataFrame, order: str | None,
@@ -341,12 +361,14 @@ __all__ = [
     "dimension_values",
     "explore_family",
     "explore_movements",
+    "explore_panel",
     "lot_audit_all",
     "lot_consumption",
     "lot_origin",
     "lot_recent_movements",
     "monthly_pivot",
     "monthly_pivot_table",
+    "movement_panel",
     "order_lookup",
     "profile_movements",
     "top_materials",

@@ -4,6 +4,7 @@
     python -m lamitrace.plans.cli order-report --movements M --prepack P --out DIR
     python -m lamitrace.plans.cli bom-report --movements M --prepack P --product-header H --bom B --out DIR
     python -m lamitrace.plans.cli store --movements M --out DIR
+    python -m lamitrace.plans.cli panel --movements M --out DIR      # totals that explore --panel DIR reads
     python -m lamitrace.plans.cli snapshot-movements --source M --out DIR
     python -m lamitrace.plans.cli snapshot-prepack --source P --out DIR
     python -m lamitrace.plans.cli quarantine --movements M --out DIR
@@ -38,13 +39,16 @@ def _explore(spark, args):
     from lamitrace.operators.normalize import normalize_movements
     from lamitrace.sources.tables import read_table
 
-    mov = normalize_movements(read_table(spark, args.movements, "movements"))
     years = tuple(args.years) if args.years else None
+    classes = args.classes if args.classes is not None else ("261", "201")
+    if args.panel:
+        return explore.explore_panel(spark.read.parquet(args.panel), classes=classes, years=years, pattern=args.pattern,
+                                     by=args.by or "TEXTO_MATE", metric=args.metric, n=args.n)
+    mov = normalize_movements(read_table(spark, args.movements, "movements"))
     if args.family:
         warehouses = args.warehouses if args.warehouses is not None else ("PP04",)
         return explore.explore_family(lineage.trace_any(mov), warehouses=warehouses, years=years,
                                       by=args.by or "LOTE", metric=args.metric, n=args.n)
-    classes = args.classes if args.classes is not None else ("261", "201")
     return explore.explore_movements(mov, classes=classes, years=years, pattern=args.pattern,
                                      by=args.by or "TEXTO_MATE", metric=args.metric, n=args.n)
 
@@ -83,12 +87,14 @@ def main(argv: list[str] | None = None) -> int:
             p.add_argument("--product-header", required=True)
         if name == "bom-report":
             p.add_argument("--bom", required=True)
-    for name in ("store", "quarantine"):
+    for name in ("store", "panel", "quarantine"):
         p = sub.add_parser(name)
         p.add_argument("--movements", required=True)
         p.add_argument("--out", required=True)
     p = sub.add_parser("explore", help="top-N rollup of movements, or of family lots with --family")
-    p.add_argument("--movements", required=True)
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--movements")
+    source.add_argument("--panel", help="totals as the panel command writes them; fast, with estimated counts of orders and lots")
     p.add_argument("--family", action="store_true", help="every movement of family lots, no class filter")
     p.add_argument("--by", default=None)
     p.add_argument("--metric", default="m2", choices=["m2", "gcop", "movimientos"])
@@ -141,6 +147,13 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "explore":
         _print_rows("explore", _explore(spark, args).collect())
         return 0
+    elif args.job == "panel":
+        from lamitrace.operators.normalize import normalize_movements
+        from lamitrace.plans.store import write_movement_panel
+        from lamitrace.sources.tables import read_table
+
+        write_movement_panel(normalize_movements(read_table(spark, args.movements, "movements")), args.out)
+        return 0
     elif args.job == "quarantine":
         from lamitrace.plans.store import write_parse_rejects
         from lamitrace.sources.tables import read_table

@@ -1,9 +1,10 @@
-"""Stored tables: the cleaned movements and the quarantine of unreadable rows."""
+"""Stored tables: the cleaned movements, their totals for exploring, and the quarantine of unreadable rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from lamitrace.operators.explore import movement_panel
 from lamitrace.operators.normalize import normalize_movements, parse_rejects
 
 
@@ -35,6 +36,11 @@ def read_normalized_store(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*NORMALIZED_COLUMNS)
 
 
+def write_movement_panel(mov: DataFrame, out_path: str) -> None:
+    """Store the totals and sketches that explore_panel reads, replacing the previous ones."""
+    movement_panel(mov).write.mode("overwrite").parquet(out_path)
+
+
 def write_parse_rejects(raw: DataFrame, out_path: str) -> None:
     """Write the rows with unreadable quantity, amount or date to a quarantine folder.
 

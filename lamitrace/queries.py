@@ -229,7 +229,12 @@ def explore_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explore_movements_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.explore_movements(_mov(spark, data_dir), approx=True)
+    """Store the panel of totals and sketches, and explore that instead of the movements."""
+    from lamitrace.plans.store import write_movement_panel
+
+    out = new_work_path(spark, "movement-panel")
+    write_movement_panel(_mov(spark, data_dir), out)
+    return E.explore_panel(spark.read.parquet(out))
 
 
 def explore_family(spark: SparkSession, data_dir: str) -> DataFrame:

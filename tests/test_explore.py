@@ -12,6 +12,8 @@ from lamitrace.operators import explore as E
 from lamitrace.operators import lineage as L
 from lamitrace.operators.normalize import normalize_movements
 from lamitrace.operators.prepack import prepack_status
+from lamitrace.plans import cli
+from lamitrace.plans.store import write_movement_panel
 from lamitrace.sources.tables import load_movements
 from tests import builders
 
@@ -101,14 +103,19 @@ def test_explore_family_parameters(odd_mov, odd_pdf):
     assert _close(got, _brute_rollup(pdf, "TEXTO_MATE", "movimientos", 5, with_lots=False))
 
 
-def test_approximate_counts_stay_within_five_percent(odd_mov):
-    exact = {r["grupo"]: r for r in E.explore_movements(odd_mov, by="MES", n=100).collect()}
-    approx = {r["grupo"]: r for r in E.explore_movements(odd_mov, by="MES", n=100, approx=True).collect()}
-    assert exact.keys() == approx.keys()
-    for key, r in exact.items():
-        assert approx[key]["movimientos"] == r["movimientos"]
-        for c in ("ordenes", "lotes"):
-            assert abs(approx[key][c] - r[c]) <= 0.05 * r[c] + 1e-9
+@pytest.mark.parametrize("by,metric,years,pattern", [
+    ("TEXTO_MATE", "m2", None, None), ("MES", "gcop", (2023, 2025), None), ("MATERIAL", "movimientos", None, "y3|vidrio"), ("CLASE_MOV", "m2", None, None)])
+def test_stored_panel_gives_the_same_groups(spark, odd_mov, tmp_path, capsys, by, metric, years, pattern):
+    out = str(tmp_path / "panel")
+    write_movement_panel(odd_mov, out)
+    panel = spark.read.parquet(out)
+    asked = {"by": by, "metric": metric, "years": years, "pattern": pattern}
+    exact, quick = E.explore_movements(odd_mov, **asked).collect(), E.explore_panel(panel, **asked).collect()
+    assert exact and [(*r[:4], r[6]) for r in exact] == [(*r[:4], r[6]) for r in quick]
+    for a, b in zip(exact, quick):
+        assert abs(a["ordenes"] - b["ordenes"]) <= 0.05 * a["ordenes"] and abs(a["lotes"] - b["lotes"]) <= 0.05 * a["lotes"]
+    cli.main(["explore", "--panel", out, "--by", by])
+    assert "filas_filtradas" in capsys.readouterr().out
 
 
 def test_order_lookup(spark):
