@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lamitrace.llm.common import map_texts, stored
-from lamitrace.llm.components import connected_components
+from lamitrace.llm.similar_sets import similar_groups
 
 BANDS, ROWS = 24, 4
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -117,41 +117,6 @@ def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("a", "b")
 
 
-def _pairs_apart(members: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Pairs of texts that share a band but no component yet, and can still be near.
-
-    Each set is sorted from its rarest shingle on. The first shingle that two sets share then
-    tells how many they can share at most: those from there on in either. Near ones must
-    meet at a place early enough for that, which texts with only passages in common do not.
-    """
-    roots = connected_components(links)
-    rooted = stored(members.join(roots, members.node == roots.node, "left").select(
-        "band", members.node, F.coalesce("component", members.node).alias("root")), "rooted-texts")
-    mixed = stored(rooted.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("last")).where("least < last").select("band"), "mixed-bands")
-    apart = rooted.join(mixed, "band").select("node", "root").distinct()
-    held = stored(apart.join(sets, "node").select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "apart-shingles")
-    common = stored(held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("root").alias("least"), F.max("root").alias("last")).where("n > 1"), "common-shingles")
-    ranked = held.join(common, "shingle").groupBy("node", "root", "size").agg(
-        F.sort_array(F.collect_list(F.struct("n", "shingle", (F.col("least") < F.col("last")).alias("meets")))).alias("common"))
-    # Shingles that only one text has come first. left counts those from the place on.
-    placed = ranked.select("node", "root", "size", F.size("common").alias("n"), F.posexplode("common").alias("place", "held")).select(
-        "node", "root", "size", (F.col("n") - F.col("place")).alias("left"), "held.shingle", "held.meets")
-    early = stored(placed.where(F.col("meets") & (100 * F.col("left") >= percent * F.col("size"))).drop("meets"), "rarest-shingles")
-
-    # Of two texts, the smaller has to meet the larger earlier. Classes of sizes 2 % apart are part of the join key.
-    size_class = lambda size: F.floor(50 * F.log(size.cast("double")))
-    reach = F.least(F.col("size"), F.floor((100 + percent) * F.col("left") / percent).cast("int") - F.col("size"))
-    smaller = early.where((100 + percent) * F.col("left") >= 2 * percent * F.col("size")).withColumn("class", size_class(F.col("size")))
-    larger = early.withColumns({"from": F.ceil(percent * F.col("size") / 100), "to": reach}).where("from <= to").withColumn(
-        "class", F.explode(F.sequence(size_class(F.col("from")), size_class(F.col("to")))))
-    side = lambda rows, n: rows.select("shingle", "class", *[F.col(c).alias(f"{c}_{n}") for c in ("root", "node", "size", "left")])
-    groups = lambda rows, n: side(rows, n).select("shingle", "class", f"root_{n}").distinct()
-    meeting = groups(smaller, "a").join(groups(larger, "b"), ["shingle", "class"]).where("root_a <> root_b")
-    met = meeting.join(side(smaller, "a"), ["shingle", "class", "root_a"]).join(side(larger, "b"), ["shingle", "class", "root_b"])
-    enough = (100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("size_a") + F.col("size_b"))
-    return met.where(enough).select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
     """Per document: id, n_shingles, component_id (the smallest id reachable) and kept (it has that id itself).
 
@@ -168,21 +133,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = stored(marked.where("n_shingles > 0").groupBy("_key").agg(F.first("bands").alias("bands"), F.min("_id").alias("_first"))
                    .select("_key", "_first", "bands", F.monotonically_increasing_id().alias("node")), "distinct-texts")
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    shared = stored(banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "shared-bands")
+    shared = stored(banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band"), "shared-bands")
     members = stored(banded.join(shared, "band"), "band-members")
-    # A text that meets many others is likely the one that they were copied from, so all of a band are compared with that.
-    met = members.groupBy("node").agg(F.sum("size").alias("met"))
-    centres = stored(members.join(met, "node").groupBy("band").agg(F.max(F.struct("met", "node"))["node"].alias("centre")), "band-centres")
-    spokes = members.join(centres, "band").where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
 
     wanted = members.select("node").distinct().join(nodes, "node").select("_key", "node")
     compared = texts.select("_key", "_text").dropDuplicates(["_key"]).join(wanted, "_key").select("node", "_text")
     sets = stored(map_texts(compared, "_text", ["node"], "node bigint, shingles array<bigint>",
                             lambda batch: {"shingles": [s.view(np.int64) for s in map(hasher.of, batch)]}), "shingle-sets")
 
-    links = stored(_near(spokes, sets, percent), "near-texts")
-    more = _near(_pairs_apart(members.select("band", "node"), sets, links, percent), sets, percent)
-    roots = connected_components(links.union(more))
+    roots = similar_groups(members, lambda pairs: _near(pairs, sets, percent),
+                           lambda some: some.join(sets, "node").withColumnRenamed("shingles", "elements"), percent)
     grouped = nodes.join(roots, "node", "left").select("_key", "_first", F.coalesce("component", "node").alias("root"))
     smallest = grouped.groupBy("root").agg(F.min("_first").alias("component_id"))
     of_text = stored(grouped.join(smallest, "root").select("_key", "component_id"), "text-groups")
