@@ -8,7 +8,6 @@ union-find, and of each component only the first line in the corpus stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lamitrace.llm.common import ASCII_SPACES, stored
-from lamitrace.llm.components import connected_components
+from lamitrace.llm.similar_sets import similar_groups
 
 SHINGLE = 5
 BANDS, ROWS = 10, 5
@@ -67,27 +66,11 @@ def signatures(lines: list[str]) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def similarities(lines: list[str]) -> np.ndarray:
-    """The Jaccard similarity of the shingle sets of every two lines."""
+def shingle_sets(lines: list[str]) -> list[np.ndarray]:
+    """The sorted set of 64-bit shingle hashes of each line."""
     hashes, line, strays = shingle_hashes(lines, np.uint64(0x9E3779B97F4A7C15))
-    shingle = np.unique(np.delete(hashes, strays), return_inverse=True)[1]
-    line, common = np.delete(line, strays), np.zeros((len(lines), len(lines)))
-    # Some thousand different shingles at a time, so that long lines need no more memory.
-    for at in range(0, int(shingle.max()) + 1, 2**14):
-        part = (shingle >= at) & (shingle < at + 2**14)
-        holds = np.zeros((len(lines), min(2**14, int(shingle.max()) + 1 - at)), np.float32)
-        holds[line[part], shingle[part] - at] = 1
-        common += holds @ holds.T
-    sizes = common.diagonal()
-    return common / (sizes[:, None] + sizes - common)
-
-
-def clusters(lines: list[str], threshold: float) -> np.ndarray:
-    """For each line the place of the first one that it is joined to by lines alike."""
-    near, first = similarities(lines) >= threshold, np.arange(len(lines))
-    while (lower := np.where(near, first, len(lines)).min(axis=1)).tolist() != first.tolist():
-        first = lower
-    return first
+    hashes, line = np.delete(hashes, strays), np.delete(line, strays)
+    return [np.unique(part) for part in np.split(hashes, np.flatnonzero(np.diff(line)) + 1)]
 
 
 def _long_lines(text: str, min_chars: int) -> Iterator[tuple[int, str, int]]:
@@ -97,87 +80,59 @@ def _long_lines(text: str, min_chars: int) -> Iterator[tuple[int, str, int]]:
             yield number, line, xxhash.xxh64_intdigest(line.encode("utf-8", "replace")) - 2**63
 
 
-def _links(banded: DataFrame, texts: DataFrame, threshold: float, block: int = 256) -> DataFrame:
-    """(a, b) linking the lines that are alike among those that share a band.
+def _near(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Those of pairs(a, b) of lines whose shingle sets share at least percent of their union."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                a, b, of_a, of_b = batch.slice(at, 1000).columns
+                # One line is often compared with many.
+                lines = dict(zip(a.to_pylist() + b.to_pylist(), of_a.to_pylist() + of_b.to_pylist()))
+                sets = dict(zip(lines, shingle_sets(list(lines.values()))))
+                near = []
+                for x, y in zip(map(sets.get, a.to_pylist()), map(sets.get, b.to_pylist())):
+                    common = len(np.intersect1d(x, y, assume_unique=True))
+                    near.append(100 * common >= percent * (len(x) + len(y) - common))
+                yield pa.RecordBatch.from_arrays([a, b], names=["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    first, second = (texts.select(F.col("line").alias(n), F.col("content").alias(f"of_{n}")) for n in "ab")
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a bigint, b bigint")
+
+
+def _similar_lines(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of lines with a near one, among those that share a band; texts has line and content."""
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                line, content = batch.slice(at, 1000).columns
+                found = [s.view(np.int64) for s in shingle_sets(content.to_pylist())]
+                yield pa.RecordBatch.from_arrays([line, pa.array(found, pa.list_(pa.int64()))], names=["node", "elements"])
 
-    banded holds band, line, the band's number of lines (size) and its smallest one (first).
-    The lines of a band are compared in one place. Larger bands than a block are dealt to
-    several places, each with the first line; then one line of each cluster found there is
-    compared with all others, pair of blocks by pair of blocks. That joins most lines that
-    are alike. Those of a band that are still apart are then all compared, so that a band's
-    size does not change what is found.
-    """
-    def links_of(key: tuple[int, int, int], lines: list[int], contents: list[str]) -> list[tuple[int, int, int]]:
-        found = [(key[0], line, lines[i]) for line, i in zip(lines, clusters(contents, threshold))]
-        # Only in a divided band do the first lines of clusters, linked to themselves, matter later.
-        return found if key[2] > 1 else [link for link in found if link[1] != link[2]]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, lines, contents = None, [], []
-        for batch in chain(batches, [None]):
-            links = []
-            for *place, line, content in zip(*(c.to_pylist() for c in batch.columns)) if batch else [(None, None, None)]:
-                if place != key:
-                    links += links_of(key, lines, contents) if lines else []
-                    key, lines, contents = place, [], []
-                lines.append(line)
-                contents.append(content)
-            columns = zip(*links) if links else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["band", "a", "b"])
-
-    def compared(dealt: DataFrame, name: str) -> DataFrame:
-        placed = dealt.select("band", F.explode("to").alias("place"), "places", "line").join(texts, "line")
-        return stored(placed.select("band", "place", "places", "line", "content").repartition("band", "place")
-                      .sortWithinPartitions("band", "place").mapInArrow(run, "band bigint, a bigint, b bigint"), name)
-
-    places = F.ceil(F.col("size") / block)
-    own = F.pmod(F.xxhash64("line"), F.col("places"))
-    everywhere = F.sequence(F.lit(0).cast("bigint"), F.col("places") - 1)
-    found = compared(banded.withColumn("places", places).withColumn(
-        "to", F.when(F.col("line") == F.col("first"), everywhere).otherwise(F.array(own))), "line-links")
-    rest = found.where("a = b").select("band", F.col("a").alias("line")).distinct()
-    if rest.isEmpty():
-        return found.select("a", "b")
-    sizes = rest.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    pairs = F.transform(everywhere, lambda other: F.least(own, other) * F.col("places") + F.greatest(own, other))
-    across = compared(rest.join(sizes, "band").withColumn("places", places).withColumn("to", pairs), "cluster-links")
-    linked = found.union(across).where("a <> b").select("a", "b")
-
-    # Lines already joined need no comparison: a component that fills blocks has its own, the others share some.
-    roots = connected_components(linked)
-    large = banded.where(F.col("size") > block).select("band", "line")
-    members = large.join(roots, large.line == roots.node, "left").select("band", "line", F.coalesce("component", "line").alias("root"))
-    joined = members.groupBy("band", "root").agg(F.count("*").alias("n")).withColumn("owner", F.when(F.col("n") >= block, F.col("root")))
-    shared = joined.where("owner is null").groupBy("band").agg(F.sum("n").alias("shared"))
-    number = F.when(F.col("owner").isNull(), F.pmod(F.xxhash64("root"), F.ceil(F.col("shared") / block))).otherwise(
-        F.pmod(F.xxhash64("line"), F.ceil(F.col("n") / block)))
-    members = stored(members.join(joined, ["band", "root"]).join(shared, "band", "left")
-                     .select("band", "line", "owner", F.concat_ws(":", "owner", number).alias("block")), "apart-lines")
-    blocks = members.select("band", "owner", "block").distinct()
-    others = blocks.select("band", F.col("owner").alias("other_owner"), F.col("block").alias("other"))
-    meetings = (blocks.join(others, "band").where("owner is null or other_owner is null or owner <> other_owner")
-                .groupBy("band", "block").agg(F.collect_set(F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))).alias("to")))
-    apart = members.join(meetings, ["band", "block"]).withColumn("places", F.lit(1).cast("bigint"))
-    return linked.union(compared(apart, "remaining-links").select("a", "b"))
-
-
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, min_chars: int = 8) -> DataFrame:
-    """(id, removed): the numbers, from 0, of each document's lines that repeat an earlier one.
-
-    Two lines repeat each other when their shingles' Jaccard similarity reaches the
-    threshold, or through other lines that link them. The first by id and line number
-    stays. Lines of fewer than min_chars characters are never removed. Only documents with
-    lines to remove are returned.
+    def sets_of(lines: DataFrame) -> DataFrame:
+        return lines.withColumnRenamed("node", "line").join(texts, "line").select("line", "content").mapInArrow(
+            sets, "node bigint, elements array<bigint>")
+
+    return similar_groups(members, lambda pairs: _near(pairs, texts, percent), sets_of, percent)
+
+
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, min_chars: int = 8) -> DataFrame:
+    """(_id, _text_hash, removed): the numbers, from 0, of each text's lines that repeat an earlier one.
+
+    Two lines repeat each other when their shingle sets share at least percent of their union,
+    or through other lines that link them. The first by id, hash of the text and line
+    number stays. Blank lines and those of fewer than min_chars characters are never removed.
+    Only texts with lines to remove are returned.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(id_col, text_col)
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(i, n, h) for i, t in enumerate(batch.column(1)) for n, _, h in _long_lines(t.as_py() or "", min_chars)]
             row, number, line = zip(*found) if found else ((), (), ())
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row, pa.int64())), pa.array(number, pa.int32()),
-                                              pa.array(line, pa.int64())], names=[id_col, "number", "line"])
+            row = pa.array(row, pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(2).take(row), pa.array(number, pa.int32()),
+                                              pa.array(line, pa.int64())], names=["_id", "_text_hash", "number", "line"])
 
     def fresh_lines(batches: Iterator[pa.RecordBatch], seen: set[int]) -> Iterator[tuple[list[int], list[str]]]:
         """Lines not met before in this task, some thousand at a time."""
@@ -214,31 +169,39 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = stored(banded.where("first < last").select("band", "line", "first").distinct(), "shared-bands")
     # Copies meet in several bands. Of bands with the same lines, one is enough.
     sizes = shared.groupBy("band", "first").agg(F.count("*").alias("size"), F.sum(F.xxhash64("line") % 2**40).alias("lines"))
-    different = sizes.groupBy("size", "first", "lines").agg(F.min("band").alias("band")).select("band", "size")
-    banded = shared.join(different, "band")
-    wanted = shared.select("line")
+    different = sizes.groupBy("size", "first", "lines").agg(F.min("band").alias("band")).select("band")
+    members = stored(shared.join(different, "band").select("band", F.col("line").alias("node")), "band-members")
+    wanted = members.select(F.col("node").alias("line"))
     known = stored(texts.mapInArrow(contents, "line bigint, content string").join(wanted, "line", "left_semi").dropDuplicates(["line"]), "line-texts")
-    roots = connected_components(_links(banded, known, threshold))
+    roots = _similar_lines(members, known, percent)
 
-    placed = stored(texts.mapInArrow(places, f"`{id_col}` {kind}, number int, line bigint"), "line-places")
-    first = placed.groupBy("line").agg(F.min(F.struct(id_col, "number")).alias("first"), F.count("*").alias("n"))
+    placed = stored(texts.withColumn("_text_hash", F.xxhash64("_text")).mapInArrow(
+        places, f"_id {kind}, _text_hash bigint, number int, line bigint"), "line-places")
+    place = F.struct("_id", "_text_hash", "number")
+    first = placed.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     rooted = first.join(roots, first.line == roots.node, "left").select("line", "first", "n", F.coalesce("component", "line").alias("root"))
     kept = rooted.groupBy("root").agg(F.min("first").alias("kept"), F.sum("n").alias("n")).where("n > 1")
-    repeated = rooted.join(kept, "root").select("line", "kept")
-    return (placed.join(repeated, "line").where(F.struct(id_col, "number") != F.col("kept"))
-            .groupBy(id_col).agg(F.sort_array(F.collect_set("number")).alias("removed")))
+    repeated = stored(rooted.join(kept, "root").select("line", "kept"), "repeated-lines")
+    return (placed.join(repeated, "line").where(place != F.col("kept"))
+            .groupBy("_id", "_text_hash").agg(F.collect_set("number").alias("removed")))
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, min_chars: int = 8) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, min_chars: int = 8) -> DataFrame:
     """The documents, all columns kept, without the lines that repeat an earlier one.
 
     Documents are never dropped, even if no line is left. Null and empty texts and an
-    empty table stay as they are. Rows that repeat an id are one document, whose lines
-    are judged together by number; null ids come first.
+    empty table stay as they are. Rows that repeat an id are judged by their own texts; rows
+    that repeat both are one document, and all of them keep the lines that come first in it.
+    Null ids come first.
     """
-    removed = stored(repeated_lines(docs, id_col, text_col, threshold, min_chars), "repeated-lines").select(
-        F.col(id_col).alias("_id"), F.col("removed").alias("_removed"))
-    left = F.array_join(F.filter(F.split(docs[text_col], "\n"), lambda line, i: ~F.array_contains(removed["_removed"], i)), "\n")
-    text = F.when(removed["_removed"].isNull(), docs[text_col]).otherwise(left).alias(text_col)
-    return (docs.join(removed, docs[id_col].eqNullSafe(removed["_id"]), "left")
-            .select(*[text if c == text_col else docs[c] for c in docs.columns]))
+    removed = stored(repeated_lines(docs, id_col, text_col, percent, min_chars), "removed-lines")
+    marked = docs.withColumns({"_lamitrace_id": docs[id_col], "_lamitrace_hash": F.xxhash64(docs[text_col])})
+    found = marked.join(removed, marked["_lamitrace_id"].eqNullSafe(removed["_id"]) & (marked["_lamitrace_hash"] == removed["_text_hash"]), "left")
+    # Both steps take time in proportion to the number of lines.
+    lines = found.select(*[marked[c].alias(f"_{i}") for i, c in enumerate(docs.columns)], removed["removed"].alias("_removed"),
+                         F.when(removed["removed"].isNotNull(), F.split(marked[text_col], "\n")).alias("_lines"))
+    numbers = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed")
+    left = F.array_join(F.transform(numbers, lambda i: F.get("_lines", i)), "\n")
+    at = docs.columns.index(text_col)
+    text = F.when(F.col("_removed").isNull(), F.col(f"_{at}")).otherwise(left)
+    return lines.select(*[(text if i == at else F.col(f"_{i}")).alias(c) for i, c in enumerate(docs.columns)])

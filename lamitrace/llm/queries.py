@@ -47,8 +47,8 @@ def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents without lines that repeat an earlier one."""
-    return line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents"))
+    """The documents without lines that repeat an earlier one, however short."""
+    return line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents"), min_chars=1)
 
 
 def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:

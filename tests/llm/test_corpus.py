@@ -109,30 +109,37 @@ def test_lines_of_few_words_are_compared(spark):
     assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == {1: rows[0][1], 2: "Yes."}
 
 
+def jaccard(a: str, b: str) -> float:
+    a, b = ({t[i:i + 5] for i in range(max(len(t) - 4, 1))} for t in (a, b))
+    return len(a & b) / len(a | b)
+
+
 def test_similar_lines_share_a_band():
     rng, hits = random.Random(7), []
     for _ in range(400):
         words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(rng.randrange(8, 60))]
         other = [w if rng.random() > 0.05 else "zzzz" for w in words]
-        if 0.8 <= line_dedup.similarities([" ".join(words), " ".join(other)])[0, 1] < 1:
+        if 0.8 <= jaccard(" ".join(words), " ".join(other)) < 1:
             a, b = line_dedup.signatures([" ".join(words), " ".join(other)])
             hits.append((a == b).any())
     assert np.mean(hits) > 0.95
 
 
+def crowded_band(spark, texts: list[str]) -> dict[int, int]:
+    """Components of lines that all share one band, with a band of a single pair beside it."""
+    members = spark.createDataFrame([(7, i) for i in range(len(texts))] + [(8, 31), (8, 32)], "band long, node long")
+    lines = spark.createDataFrame(list(enumerate(texts)), "line long, content string")
+    return {r.node: r.component for r in line_dedup._similar_lines(members, lines, 80).collect()}
+
+
 def test_crowded_bands_lose_no_link(spark):
     rng = random.Random(8)
     texts = []
     for _ in range(6):
         words = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(30)]
         texts += [" ".join([*words[:k], "other", *words[k + 1:]]) for k in range(30)]
-    # All lines in one band, dealt to many small blocks, with a band of a single pair beside it.
-    rows = [(7, i, 0, len(texts)) for i in range(len(texts))] + [(8, 31, 31, 2), (8, 32, 31, 2)]
-    links = line_dedup._links(spark.createDataFrame(rows, "band long, line long, first long, size long"),
-                              spark.createDataFrame(list(enumerate(texts)), "line long, content string"), 0.8, block=20)
-    roots = {r.node: r.component for r in connected_components(links).collect()}
-    same = line_dedup.similarities(texts) >= 0.8
-    assert roots == {i: i // 30 * 30 for i in range(180)} and same.sum() == 6 * 30 * 30
+    assert crowded_band(spark, texts) == {i: i // 30 * 30 for i in range(180)}
+    assert sum(jaccard(a, b) >= 0.8 for a in texts for b in texts) == 6 * 30 * 30
 
 
 def test_crowded_bands_join_chains(spark):
@@ -144,10 +151,45 @@ def test_crowded_bands_join_chains(spark):
             # Each line is like its neighbours only.
             words[k:k + 2] = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(2)]
             texts.append(" ".join(words))
-    rows = [(7, i, 0, len(texts)) for i in range(len(texts))]
-    links = line_dedup._links(spark.createDataFrame(rows, "band long, line long, first long, size long"),
-                              spark.createDataFrame(list(enumerate(texts)), "line long, content string"), 0.8, block=6)
-    assert {r.node: r.component for r in connected_components(links).collect()} == {i: i // 15 * 15 for i in range(60)}
+    assert crowded_band(spark, texts) == {i: i // 15 * 15 for i in range(60)}
+
+
+def test_lines_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(10)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randrange(2, 8)))
+    lines = []
+    for _ in range(80):
+        words = [word() for _ in range(rng.randrange(1, 25))]
+        for _ in range(rng.randrange(1, 7)):
+            lines.append(" ".join(words))
+            words[rng.randrange(len(words))] = word()
+    rng.shuffle(lines)
+    root = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if root[i] != root[j] and jaccard(a, b) >= 0.8:
+                old, new = max(root[i], root[j]), min(root[i], root[j])
+                root = [new if r == old else r for r in root]
+    repeated = {i for i, r in enumerate(root) if r != i}
+    rows = [(i // 4, "\n".join(lines[i:i + 4])) for i in range(0, len(lines), 4)]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_chars=1).collect()
+    removed = {r._id * 4 + n for r in found for n in r.removed}
+    assert removed <= repeated and len(removed) >= 0.97 * len(repeated) > 50
+
+
+def test_rows_with_one_id_are_judged_by_their_own_texts(spark):
+    shared, own = "this line stands in both of the rows", "this one stands in a single row only"
+    rows = [(7, f"{shared}\n{own}"), (7, f"other words that nothing repeats\n{shared}"), (8, shared), (9, own + " x"), (9, own + " x")]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), percent=100).collect()
+    texts = sorted((r.doc_id, r.text) for r in found)
+    both = [t for i, t in texts if i == 7]
+    assert sum(shared in t for t in both) == 1 and any(own in t for t in both) and any("nothing repeats" in t for t in both)
+    assert texts[2:] == [(8, ""), (9, own + " x"), (9, own + " x")]
+
+
+def test_a_text_of_very_many_equal_lines(spark):
+    docs = spark.createDataFrame([(1, "the same line again\n" * 200_000), (2, "long line " * 100_000)], "doc_id long, text string")
+    assert [r.text for r in line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()] == ["the same line again\n", "long line " * 100_000]
 
 
 def test_personal_data(spark):
