@@ -19,6 +19,8 @@ NUMBER, NAME, UNIT = "0", "@", "#"
 UNITS = ("mm|cm|km|m|kg|mg|g|lb|lbs|oz|ml|l|s|sec|seconds|min|minutes|h|hours|days|weeks|months|years|meters|metres|miles|feet|inches|"
          "kilometers|kilometres|kilograms|grams|liters|litres|dollars|euros|cents|percent|degrees|watts|volts|joules|newtons")
 WINDOW = 8
+# So many words of a window must be more than slots, or any list of names would match any other.
+LITERAL = 3
 
 
 def _whole_numbers(text: Column) -> Column:
@@ -57,30 +59,41 @@ def _find_short_items(texts: DataFrame, short: DataFrame) -> DataFrame:
 def _template(words: Column, names: bool = True) -> Column:
     """The template word for each word, in the same places; without names, those stay words.
 
-    Any capitalised word can be a name, also at the start of a sentence.
+    Any capitalised word can be a name, also at the start of a sentence. Numbers next to each
+    other are no slots: rows of numbers have nothing else that tells one from another.
     """
     lower = F.lower(F.regexp_replace(words, r"(?<![^ ])\p{Lu}\p{Ll}[^ ]*", NAME) if names else words)
-    numbered = F.regexp_replace(F.regexp_replace(lower, "[0-9]+", NUMBER), rf"(?<![^ ])0 (?:{UNITS})(?![^ ])", f"{NUMBER} {UNIT}")
+    numbered = F.regexp_replace(F.regexp_replace(lower, "(?<![0-9]|[0-9] )[0-9]+(?![0-9]| [0-9])", NUMBER), rf"(?<![^ ])0 (?:{UNITS})(?![^ ])", f"{NUMBER} {UNIT}")
     return F.split(F.when(words.rlike("[0-9]"), numbered).otherwise(lower), " ")
 
 
-def _placed(texts: DataFrame, columns: list[str]) -> DataFrame:
+def _placed(texts: DataFrame, columns: list[str], literal: int = 0) -> DataFrame:
     """columns, place and window for each run of WINDOW template words of the texts in column words.
 
     Runs with names have a second window in which those are words, so that copies in
-    other case match too. A window's hash joins those of its halves. Each length is a
-    column of its own, which Spark then computes once.
+    other case match too. Windows with fewer than `literal` words beside their slots are left out.
+    A window's hash joins those of its halves. Each length is a column of its own, which
+    Spark then computes once.
     """
-    hashes = lambda names: F.transform(_template(F.col("words"), names), lambda w: F.xxhash64(w))
-    hashed, length = texts.select(*columns, hashes(True).alias("_named"), hashes(False).alias("_plain")), 1
+    kinds = {"_named": True, "_plain": False}
+    parts = [F.transform(_template(F.col("words"), names), lambda w: F.xxhash64(w)).alias(c) for c, names in kinds.items()]
+    if literal:
+        parts += [F.transform(_template(F.col("words"), names), lambda w: (~w.isin(NUMBER, NAME, UNIT)).cast("int")).alias(f"{c}_words")
+                  for c, names in kinds.items()]
+    hashed = texts.select(*columns, *parts)
+    length = 1
     while length < WINDOW:
-        joined = lambda c: F.zip_with(c, F.slice(c, F.lit(length + 1), F.greatest(F.size(c) - length, F.lit(0))),
-                                      lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))).alias(c)
-        hashed = hashed.select(*columns, joined("_named"), joined("_plain"))
+        def joined(c: str) -> Column:
+            join = (lambda a, b: a + b) if c.endswith("_words") else (lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+            return F.zip_with(c, F.slice(c, F.lit(length + 1), F.greatest(F.size(c) - length, F.lit(0))), join).alias(c)
+
+        hashed = hashed.select(*columns, *[joined(c) for c in hashed.columns[len(columns):]])
         length *= 2
     # Without "outer", Spark would also compute every window in a filter for texts that have none.
-    both = hashed.select(*columns, F.posexplode_outer(F.arrays_zip("_named", "_plain")).alias("place", "_both"))
+    both = hashed.select(*columns, F.posexplode_outer(F.arrays_zip(*hashed.columns[len(columns):])).alias("place", "_both"))
     windows = F.when(F.col("_both._named") == F.col("_both._plain"), F.array("_both._named")).otherwise(F.array("_both._named", "_both._plain"))
+    if literal:
+        windows = F.array_distinct(F.array_compact(F.array(*[F.when(F.col(f"_both.{c}_words") >= literal, F.col(f"_both.{c}")) for c in kinds])))
     return both.where("_both._named is not null").select(*columns, "place", F.explode(windows).alias("window"))
 
 
@@ -112,6 +125,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
                         item_text_col: str = "text", min_words: int = 13) -> DataFrame:
     """(id, item, n_words, n_changed) for each document and benchmark item that share a passage.
 
+    Lists of names match only as they are, and rows of numbers likewise.
     A passage counts when at least min_words words, or the whole item if it is
     shorter, match as templates in one alignment with consistent slots. n_words is its
     length, n_changed how many of its slots are filled differently. Items of fewer than
@@ -122,7 +136,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
     """
     items = stored(benchmark.where(F.col(item_col).isNotNull() & F.col(item_text_col).isNotNull())
                    .select(F.col(item_col).alias("_item"), _words(F.col(item_text_col)).alias("words")), "benchmark-words")
-    of_items = stored(_placed(items, ["_item"]).withColumnRenamed("place", "_at"), "benchmark-windows")
+    of_items = stored(_placed(items, ["_item"], LITERAL).withColumnRenamed("place", "_at"), "benchmark-windows")
     # Rows that repeat an id can hold different texts, which the text's hash keeps apart.
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("_id"), _words(F.col(text_col)).alias("words")).withColumn("_text", F.xxhash64("words"))

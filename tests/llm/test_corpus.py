@@ -235,6 +235,18 @@ def test_only_consistent_stretches_of_questions_count(spark):
     assert [r.doc_id for r in decontaminate.find_benchmark_text(docs, items).collect()] == [2]
 
 
+def test_tables_and_lists_match_only_as_they_are(spark):
+    numbers = "2 3 5 7 11 13 17 19 23 29 31 37 41 43 47 53"
+    cities = "Paris Rome Berlin Madrid Lisbon Vienna Prague Warsaw Athens Dublin Oslo Helsinki Riga Tallinn Vilnius"
+    question = "A farmer sells 12 kg of apples to Maria and keeps 5 kg of pears for the winter market"
+    bench = spark.createDataFrame(enumerate([numbers, cities, question]), "item_id long, text string")
+    rows = [(1, "Rainfall: 12 40 33 8 91 17 60 22 5 71 38 14 29 55 61 70"), (2, "Present: Anna Boris Clara David Emma Frank Greta Hugo Ida Jonas Karl Lena Max Nora Otto"),
+            (3, f"First primes {numbers}"), (4, f"Capitals are {cities.lower()} today"),
+            (5, question.replace("12", "48").replace("Maria", "Peter").replace("5 kg", "9 kg"))]
+    found = decontaminate.find_benchmark_text(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(3, 0), (4, 1), (5, 2)}
+
+
 def test_questions_are_found_in_any_case_and_layout(spark):
     question = "Der Bauer Karl bringt dem Wirt Otto im Dorf den Korb mit Obst und dem Brot. Greta fragt den Koch nach Salz und nach Milch."
     copies = [question.lower(), question.upper(), question.replace(" ", "\n"), question.replace(" ", "  "), question.replace(" ", ' "'),
