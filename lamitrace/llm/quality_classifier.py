@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lamitrace.llm import additive_model
-from lamitrace.llm.common import stored
+from lamitrace.llm.common import labelled_ids, stored
 from lamitrace.llm.text_stats import COUNTS, text_stats
 
 
@@ -33,9 +33,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     rows are each scored; without usable labels every score is 0.5.
     """
     counted = stored(text_stats(docs, id_col, text_col), "text-stats")
-    known = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).alias("_label"))
-    sample = (counted.join(known, id_col).orderBy(F.xxhash64(id_col), id_col, *COUNTS).limit(max_train)
-              .select(*COUNTS, "_label").toPandas())
+    ids = labelled_ids(docs, labels, id_col, label_col, max_train)
+    sample = counted.join(F.broadcast(ids), counted[id_col] == ids["_id"]).select(*COUNTS, "_label", "_id").toPandas().sort_values(["_id", *COUNTS])
     model = additive_model.fit(features(sample[COUNTS].to_numpy(float)), sample["_label"].to_numpy(float))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

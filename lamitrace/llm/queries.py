@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lamitrace.llm import decontaminate, line_dedup, minhash, mixing, personal_data, quality_classifier, quality_rules, simhash, token_counts, toxicity, warc
-from lamitrace.session import new_work_path
+from lamitrace.session import new_work_path, shared_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,10 +57,13 @@ def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of each document by the word vocabulary in the folder that TOKENIZER_DIR names."""
+    """Tokens of each document by the word vocabulary in the folder that TOKENIZER_DIR names.
+
+    All runs of an application share one cache, so texts counted before are not encoded again.
+    """
     return token_counts.token_counts(
         _table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"),
-        new_work_path(spark, "token-cache"), drops_spaces=True)
+        f"{shared_dir(spark)}/lamitrace/token-cache", drops_spaces=True)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

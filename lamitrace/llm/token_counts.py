@@ -6,7 +6,10 @@ Copies of a text, and texts counted by an earlier run, are not encoded again.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
+import sys
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,17 @@ def tokenizer_digest(spark: SparkSession, path: str) -> tuple[str, str]:
     return hashlib.sha256(text.encode()).hexdigest(), text
 
 
+def load_tokenizer(spec: str):
+    # Spark gives each task one core, which the library's own threads would only crowd.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    loaded = Tokenizer.from_str(spec)
+    loaded.no_truncation()
+    loaded.no_padding()
+    return loaded
+
+
 class WordCounter:
     """Counts tokens as the tokenizers library does, encoding each distinct word once.
 
@@ -30,40 +44,48 @@ class WordCounter:
     and line ends are cut at; everything else inside a word is left to the library.
     """
 
-    def __init__(self, spec: str, remembered: int = 400_000):
-        from tokenizers import Tokenizer
-
-        self.encode = Tokenizer.from_str(spec)
-        self.encode.no_truncation()
-        self.encode.no_padding()
+    def __init__(self, spec: str, remembered_chars: int = 4_000_000):
+        self.encode = load_tokenizer(spec)
         self.known: dict[str, int] = {"": 0}
-        self.remembered = remembered
+        self.size, self.remembered_chars = 0, remembered_chars
 
     def counts(self, texts: list[str]) -> list[int]:
-        split = [re.split("[ \n]", t) for t in texts]
-        if len(self.known) > self.remembered:
-            self.known = {"": 0}
-        missing = list(set().union(*split) - self.known.keys())
-        for at in range(0, len(missing), 10_000):
-            part = missing[at:at + 10_000]
+        return [self.count(re.split("[ \n]", t)) for t in texts]
+
+    def count(self, words: list[str]) -> int:
+        if self.size > self.remembered_chars:
+            self.known, self.size = {"": 0}, 0
+        missing = list({w for w in words if w not in self.known})
+        for at in range(0, len(missing), 1000):
+            part = missing[at:at + 1000]
             self.known.update(zip(part, map(len, self.encode.encode_batch_fast(part, add_special_tokens=False))))
-        return [sum(map(self.known.__getitem__, words)) for words in split]
+            self.size += sum(map(len, part))
+        return sum(map(self.known.__getitem__, words))
 
 
 class TextCounter:
     """Counts tokens of whole texts, for tokenizers whose tokens may hold spaces."""
 
     def __init__(self, spec: str):
-        from tokenizers import Tokenizer
-
-        self.encode = Tokenizer.from_str(spec)
-        self.encode.no_truncation()
-        self.encode.no_padding()
+        self.encode = load_tokenizer(spec)
 
     def counts(self, texts: list[str]) -> list[int]:
         return [len(self.encode.encode_batch_fast([t], add_special_tokens=False)[0]) for t in texts]
 
 
+def worker_counter(kind: type, spec: str, version: str) -> WordCounter | TextCounter:
+    """This worker process's counter for a tokenizer, built by the first task that needs it.
+
+    Tasks bring their own copies of this module's functions and globals, so what outlasts them lies
+    in a module that only the process knows.
+    """
+    held = sys.modules.setdefault("lamitrace_worker", ModuleType("lamitrace_worker"))
+    name = (kind.__name__, version)
+    if getattr(held, "name", None) != name:
+        held.name, held.counter = name, kind(spec)
+    return held.counter
+
+
 def token_counts(docs: DataFrame, tokenizer_path: str, cache_path: str, id_col: str = "doc_id", text_col: str = "text",
                  drops_spaces: bool = False, limit: int = 2048) -> DataFrame:
     """Per document: id, n_bytes (UTF-8), n_tokens and over_limit, without special tokens added.
@@ -83,12 +105,10 @@ def token_counts(docs: DataFrame, tokenizer_path: str, cache_path: str, id_col:
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache_path)
     cache = spark.read.schema(CACHE_SCHEMA).parquet(cache_path).where(F.col("tokenizer") == version)
     misses = keyed.join(cache, "digest", "left_anti").select("digest", "_content").dropDuplicates(["digest"])
-    counter: list = []
+    kind = WordCounter if drops_spaces else TextCounter
 
     def encode(texts: list[str]) -> dict[str, list[int]]:
-        if not counter:
-            counter.append((WordCounter if drops_spaces else TextCounter)(spec))
-        return {"n_tokens": counter[0].counts(texts)}
+        return {"n_tokens": worker_counter(kind, spec, version).counts(texts)}
 
     (map_texts(misses, "_content", ["digest"], "digest binary, n_tokens bigint", encode)
      .select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache_path))

@@ -10,16 +10,16 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lamitrace.llm.common import map_texts
+from lamitrace.llm.common import labelled_ids, map_texts, stored
 
-SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]*")
+SENTENCE = re.compile(r"[^.!?。！？\n]*[.!?。！？\n]*")
 LETTERS = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6, 7, 8)
 
@@ -29,28 +29,34 @@ def word_features(word: str) -> list[str]:
     return [word, *(f"{word[:n]}~" for n in STEMS if len(word) > n)]
 
 
+def sentence_features(words: list[str], known: Callable[[str], tuple[str, ...]]) -> set[str]:
+    """The features of a sentence, each once, however many of its words share it; known gives those of a word."""
+    return set().union(*map(known, set(words)))
+
+
 class ToxicityModel:
     """weights by feature and a bias; a sentence without any weighted feature scores 0."""
 
     def __init__(self, weights: dict[str, float], bias: float):
         self.weights, self.bias = weights, bias
         self.idle = 1 / (1 + np.exp(-bias))
-        self.known: dict[str, float] = {}
+        self.known: dict[str, tuple[str, ...]] = {}
 
-    def word(self, word: str) -> float:
+    def word(self, word: str) -> tuple[str, ...]:
+        """The word's weighted features."""
         found = self.known.get(word)
         if found is None:
-            if len(self.known) > 500_000:
+            if len(self.known) > 200_000:
                 self.known.clear()
-            found = self.known[word] = sum(self.weights.get(f, 0.0) for f in word_features(word.lower()))
+            found = self.known[word] = tuple(f for f in word_features(word.lower()) if f in self.weights)
         return found
 
     def sentences(self, text: str) -> list[tuple[int, int, float]]:
         """(start, end, score) of the sentences that score above 0."""
         out = []
         for m in SENTENCE.finditer(text):
-            z = sum(map(self.word, set(LETTERS.findall(m[0]))))
-            if z > 0:
+            if found := sentence_features(LETTERS.findall(m[0]), self.word):
+                z = sum(self.weights[f] for f in sorted(found))
                 p = 1 / (1 + np.exp(-min(z + self.bias, 50.0)))
                 out.append((m.start(), m.end(), float((p - self.idle) / (1 - self.idle))))
         return out
@@ -67,7 +73,7 @@ def fit(texts: list[str], labels: list[int], min_docs: int = 4, min_z: float = 3
         return ToxicityModel({}, -8.0)
 
     def features(text: str) -> set[str]:
-        return set().union(*map(word_features, set(LETTERS.findall(text.lower()))))
+        return sentence_features(LETTERS.findall(text.lower()), word_features)
 
     # Texts are read again for each step: the features of all of them at once would not fit in memory.
     toxic = Counter(f for t, label in zip(texts, y) if label for f in features(t))
@@ -101,14 +107,20 @@ def fit(texts: list[str], labels: list[int], min_docs: int = 4, min_z: float = 3
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-          max_train: int = 8000, max_train_chars: int = 20_000) -> ToxicityModel:
-    """A model from at most max_train labelled documents of at most max_train_chars characters.
+          max_train: int = 8000, max_train_chars: int = 100_000_000) -> ToxicityModel:
+    """A model from at most max_train labelled documents with whole texts of any length.
 
-    Those whose id hashes lowest are taken. Rows without an id or a label of 0 or 1 do not train.
+    Those whose id hashes lowest are taken, until their texts together reach max_train_chars characters.
+    Rows without an id or a label of 0 or 1 do not train.
     """
-    known = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).alias("_label"))
-    sample = (docs.select(id_col, F.col(text_col).alias("_text")).where(F.length("_text") <= max_train_chars)
-              .join(known, id_col).orderBy(F.xxhash64(id_col), id_col, "_text").limit(max_train).select("_text", "_label").toPandas())
+    ids = labelled_ids(docs, labels, id_col, label_col, max_train)
+    texts = stored(docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("_text")).join(F.broadcast(ids), "_id")
+                   .withColumn("_hash", F.xxhash64("_text")), "labelled-texts")
+    place = Window.orderBy(F.xxhash64("_id"), "_id", "_hash")
+    sizes = texts.select("_id", "_hash", F.row_number().over(place).alias("_place"),
+                         (F.sum(F.length("_text")).over(place) - F.length("_text")).alias("_before"))
+    taken = sizes.where((F.col("_before") < max_train_chars) & (F.col("_place") <= max_train)).select("_id", "_hash").distinct()
+    sample = texts.join(taken, ["_id", "_hash"]).select("_id", "_text", "_label").toPandas().sort_values(["_id", "_text"])
     return fit(sample["_text"].tolist(), sample["_label"].tolist())
 
 

@@ -9,8 +9,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lamitrace.llm import additive_model, quality_classifier, quality_rules, token_counts, toxicity
+from lamitrace.llm import additive_model, quality_classifier, quality_rules, queries, token_counts, toxicity
+from lamitrace.llm.common import labelled_ids
 from lamitrace.llm.text_stats import COUNTS, repeated_words, stats
+from lamitrace.session import shared_dir
 
 ODD = [(1, None, "x"), (2, "", "x"), (2, "", "x"), (3, " \n\t ", None), (None, "word " * 30, "x"), (4, "long text \U0001f600 " * 20_000, "x")]
 
@@ -95,3 +97,26 @@ def test_odd_rows_and_empty_tables(spark, odd):
     judged = {r.doc_id: r for r in quality_rules.judge_quality(odd).collect()}
     assert judged[1].base_failed and judged[1].n_words == 0 and not judged[1].kept
     assert judged[4].n_words == 2 * 20_000
+
+
+def test_a_second_run_encodes_nothing(spark, data_root, tmp_path, monkeypatch):
+    folder = os.path.join(data_root, "sf0.001")
+    first = sorted(queries.document_tokens(spark, folder).collect(), key=str)
+    path = f"{shared_dir(spark)}/lamitrace/token-cache"
+    counted = spark.read.parquet(path).count()
+    assert sorted(queries.document_tokens(spark, folder).collect(), key=str) == first
+    assert spark.read.parquet(path).count() == counted > 0
+
+
+def test_training_rows_do_not_depend_on_partitions(spark):
+    docs = spark.range(5000).selectExpr("id as doc_id", "'x' as text")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic").union(spark.sql("select null, 1")).union(spark.sql("select 9999L, 1"))
+    found = [sorted(map(tuple, labelled_ids(docs.repartition(n), labels.repartition(n), "doc_id", "toxic", 300).collect())) for n in (1, 9)]
+    assert len(found[0]) == 300 and found[0] == found[1] and all(label == i % 2 for i, label in found[0])
+
+
+def test_a_feature_counts_once_a_sentence():
+    # The insult is made up for this test.
+    model = toxicity.ToxicityModel({"grob~": 4.0}, -3.0)
+    scores = {round(model.score(model.sentences(t)), 6) for t in ("grobnik.", "Grobnik grobnik GROBNIK grobheit!", "这里 grobnik。")}
+    assert len(scores) == 1 and len(model.sentences("一 grobnik。二 grobnik。")) == 2
