@@ -18,29 +18,45 @@ from lamitrace.llm.components import connected_components
 Frames = Callable[[DataFrame], DataFrame]
 
 
-def _with_centres(members: DataFrame) -> DataFrame:
-    """(a, b): for each node b the central nodes a of its bands.
+# Sets of a band that are listed pair by pair: a fixed number, so that pairs grow no faster than sets.
+FEW = 8
+
+
+def _centred(members: DataFrame) -> DataFrame:
+    """members with the central node of each band.
 
     A node that meets many others is likely the one that they were copied from.
     """
     sizes = stored(members.groupBy("band").agg(F.count("*").alias("size")), "band-sizes")
     met = members.join(sizes, "band").groupBy("node").agg(F.sum("size").alias("met"))
     centres = stored(members.join(met, "node").groupBy("band").agg(F.max(F.struct("met", "node"))["node"].alias("centre")), "band-centres")
-    return members.join(centres, "band").where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
+    return members.join(centres, "band")
+
+
+def _still_apart(others: DataFrame, links: DataFrame) -> DataFrame:
+    """(band, node, root, n) of nodes in bands whose nodes, their centre aside, are not all joined; n is the band's number of them."""
+    roots = connected_components(links)
+    rooted = stored(others.join(roots, others.node == roots.node, "left").select(
+        "band", others.node, F.coalesce("component", others.node).alias("root")), "rooted-sets")
+    mixed = stored(rooted.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("least"), F.max("root").alias("last"))
+                   .where("least < last").select("band", "n"), "mixed-bands")
+    return stored(rooted.join(mixed, "band"), "sets-apart")
+
 
+def _pairs_of_few(apart: DataFrame) -> DataFrame:
+    few = apart.where(F.col("n") <= FEW)
+    side = lambda n: few.select("band", F.col("node").alias(n), F.col("root").alias(f"root_{n}"))
+    return side("a").join(side("b"), "band").where("a < b and root_a <> root_b").select("a", "b")
 
-def _still_apart(members: DataFrame, links: DataFrame, sets_of: Frames, percent: int) -> DataFrame:
-    """Pairs (a, b) that share a band but no component yet, and can still be near.
+
+def _pairs_by_rarest(apart: DataFrame, sets_of: Frames, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes in larger bands that have no common root, and can still be near.
 
     Each set is sorted from its rarest element on. The first element that two sets share then
     tells how many they can share at most: those from there on in either. Near ones must
     meet at a place early enough for that, which sets with only a common part do not.
     """
-    roots = connected_components(links)
-    rooted = stored(members.join(roots, members.node == roots.node, "left").select(
-        "band", members.node, F.coalesce("component", members.node).alias("root")), "rooted-sets")
-    mixed = stored(rooted.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("last")).where("least < last").select("band"), "mixed-bands")
-    apart = stored(rooted.join(mixed, "band").select("node", "root").distinct(), "sets-apart")
+    apart = stored(apart.where(F.col("n") > FEW).select("node", "root").distinct(), "crowded-sets")
     held = stored(sets_of(apart.select("node")).join(apart, "node").select(
         "node", "root", F.size("elements").alias("size"), F.explode("elements").alias("element")), "elements-apart")
     common = stored(held.groupBy("element").agg(F.count("*").alias("n"), F.min("root").alias("least"), F.max("root").alias("last")).where("n > 1"), "common-elements")
@@ -72,5 +88,8 @@ def similar_groups(members: DataFrame, near: Frames, sets_of: Frames, percent: i
     read several times. near keeps those of the pairs (a, b) whose sets share at least percent of their
     union; sets_of gives (node, elements), each element once, for a table of nodes.
     """
-    links = stored(near(_with_centres(members)), "near-sets")
-    return connected_components(links.union(near(_still_apart(members, links, sets_of, percent))))
+    centred = _centred(members).where("node <> centre")
+    links = stored(near(centred.select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()), "near-sets")
+    apart = _still_apart(centred.select("band", "node"), links)
+    rest = stored(_pairs_of_few(apart).union(_pairs_by_rarest(apart, sets_of, percent)).distinct(), "pairs-apart")
+    return connected_components(links.union(near(rest)))
