@@ -130,9 +130,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     marked = stored(map_texts(texts, "_text", ["_id", "_key"], f"_id {kind}, _key binary, n_shingles bigint, bands array<bigint>",
                               lambda batch: _marks(batch, hasher)), "minhash-bands")
     # Equal texts are one node.
-    nodes = stored(marked.where("n_shingles > 0").groupBy("_key").agg(F.first("bands").alias("bands"), F.min("_id").alias("_first"))
-                   .select("_key", "_first", "bands", F.monotonically_increasing_id().alias("node")), "distinct-texts")
-    banded = nodes.select("node", F.explode("bands").alias("band"))
+    nodes = stored(marked.where("n_shingles > 0").groupBy("_key").agg(F.first("bands").alias("bands"), F.first("n_shingles").alias("size"), F.min("_id").alias("_first"))
+                   .select("_key", "_first", "bands", "size", F.monotonically_increasing_id().alias("node")), "distinct-texts")
+    banded = nodes.select("node", "size", F.explode("bands").alias("band"))
     shared = stored(banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band"), "shared-bands")
     members = stored(banded.join(shared, "band"), "band-members")
 

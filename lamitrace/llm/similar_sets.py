@@ -7,6 +7,7 @@ others, and only with those that can be near by their rarest elements.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,20 @@ Frames = Callable[[DataFrame], DataFrame]
 FEW = 8
 
 
+def _of_like_size(members: DataFrame, percent: int) -> DataFrame:
+    """members(band, node) with each band divided by the nodes' sizes, so that only sets that can be near share one.
+
+    Near sets differ in size by a factor of 100 / percent at most, that is by one class of sizes. Each
+    node is in its own class and the next.
+    """
+    size_class = F.floor(F.log(F.col("size").cast("double")) / math.log(100.001 / percent))
+    divided = members.select("node", F.explode(F.array(F.xxhash64("band", size_class), F.xxhash64("band", size_class + 1))).alias("band"))
+    shared = stored(divided.groupBy("band").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node") % 2**40).alias("nodes")).where("n > 1"), "like-sizes")
+    # Sets that meet in several bands need only one of them.
+    different = shared.groupBy("n", "nodes").agg(F.min("band").alias("band")).select("band")
+    return stored(divided.join(different, "band"), "like-members")
+
+
 def _centred(members: DataFrame) -> DataFrame:
     """members with the central node of each band.
 
@@ -84,11 +99,11 @@ def _pairs_by_rarest(apart: DataFrame, sets_of: Frames, percent: int) -> DataFra
 def similar_groups(members: DataFrame, near: Frames, sets_of: Frames, percent: int) -> DataFrame:
     """(node, component) of the nodes with a near one; component is the smallest node reachable.
 
-    members(band, node) lists each node once for each band that it shares with others, and is
-    read several times. near keeps those of the pairs (a, b) whose sets share at least percent of their
+    members(band, node, size) lists each node once for each band that it shares with others, with
+    the size of its set. near keeps those of the pairs (a, b) whose sets share at least percent of their
     union; sets_of gives (node, elements), each element once, for a table of nodes.
     """
-    centred = _centred(members).where("node <> centre")
+    centred = _centred(_of_like_size(members, percent)).where("node <> centre")
     links = stored(near(centred.select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()), "near-sets")
     apart = _still_apart(centred.select("band", "node"), links)
     rest = stored(_pairs_of_few(apart).union(_pairs_by_rarest(apart, sets_of, percent)).distinct(), "pairs-apart")
