@@ -101,12 +101,6 @@ def _near(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 def _similar_lines(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """(node, component) of lines with a near one, among those that share a band; texts has line and content."""
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                line, content = batch.slice(at, 1000).columns
-                yield pa.RecordBatch.from_arrays([line, pa.array(list(map(len, shingle_sets(content.to_pylist()))), pa.int64())], names=["node", "size"])
-
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
@@ -118,7 +112,6 @@ def _similar_lines(members: DataFrame, texts: DataFrame, percent: int) -> DataFr
         return lines.withColumnRenamed("node", "line").join(texts, "line").select("line", "content").mapInArrow(
             sets, "node bigint, elements array<bigint>")
 
-    members = members.join(texts.select("line", "content").mapInArrow(sizes, "node bigint, size bigint"), "node")
     return similar_groups(members, lambda pairs: _near(pairs, texts, percent), sets_of, percent)
 
 
