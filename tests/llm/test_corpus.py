@@ -125,6 +125,15 @@ def test_similar_lines_share_a_band():
     assert np.mean(hits) > 0.95
 
 
+def test_unlike_lines_of_common_syllables_seldom_share_a_band():
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choice(["the", "ing", "ion", "and", "er", "on", "at", "es", "re", "in"]) for _ in range(rng.randrange(1, 4)))
+    lines = [" ".join(word() for _ in range(80)) for _ in range(3000)]
+    bands, sizes = np.unique(line_dedup.signatures(lines), return_counts=True)
+    assert max(jaccard(a, b) for a, b in zip(lines, lines[1:])) < 0.6
+    assert sizes[sizes > 1].sum() < 11_000
+
+
 def crowded_band(spark, texts: list[str]) -> dict[int, int]:
     """Components of lines that all share one band, with a band of a single pair beside it."""
     members = spark.createDataFrame([(7, i) for i in range(len(texts))] + [(8, 31), (8, 32)], "band long, node long")
