@@ -134,6 +134,17 @@ def test_unlike_lines_of_common_syllables_seldom_share_a_band():
     assert sizes[sizes > 1].sum() < 11_000
 
 
+def test_lines_are_compared_as_their_sets_are():
+    rng = random.Random(12)
+    lines = ["", "ab", "abcde", "abcdf", "long line " * 50_000]
+    for _ in range(300):
+        words = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(rng.randrange(1, 40))]
+        lines += [" ".join(words), " ".join([*words[:-1], words[-1][:-1] + "z"]), " ".join(w if rng.random() > 0.05 else "other" for w in words)]
+    a, b = (np.array([rng.randrange(len(lines)) for _ in range(500)] + list(range(start, len(lines) - 2 + start))) for start in (0, 2))
+    near = [jaccard(lines[x].ljust(5, "\n"), lines[y].ljust(5, "\n")) >= 0.8 for x, y in zip(a, b)]
+    assert line_dedup.near_lines(lines, a, b, 80).tolist() == near and 50 < sum(near) < len(near) - 50
+
+
 def crowded_band(spark, texts: list[str]) -> dict[int, int]:
     """Components of lines that all share one band, with a band of a single pair beside it."""
     members = spark.createDataFrame([(7, i) for i in range(len(texts))] + [(8, 31), (8, 32)], "band long, node long")
