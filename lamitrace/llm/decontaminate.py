@@ -138,14 +138,16 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
                    .select(F.col(item_col).alias("_item"), _words(F.col(item_text_col)).alias("words")), "benchmark-words")
     of_items = stored(_placed(items, ["_item"], LITERAL).withColumnRenamed("place", "_at"), "benchmark-windows")
     # Rows that repeat an id can hold different texts, which the text's hash keeps apart.
-    texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("_id"), _words(F.col(text_col)).alias("words")).withColumn("_text", F.xxhash64("words"))
+    told = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(text_col).alias("_whole"))
+    texts_of = lambda rows: rows.select("_id", _words(F.col("_whole")).alias("words")).withColumn("_text", F.xxhash64("words"))
     # Spark broadcasts the benchmark's windows if the stored table is small enough, and shuffles both sides if not.
-    met = (_placed(texts, ["_id", "_text"]).join(of_items, "window")
+    met = (_placed(texts_of(told), ["_id", "_text"]).join(of_items, "window")
            .groupBy("_id", "_text", "_item", (F.col("place") - F.col("_at")).alias("_shift")).agg(F.sort_array(F.collect_set("_at")).alias("_ats"))
            .withColumns({"_from": F.get("_ats", F.lit(0)), "_length": F.array_max("_ats") - F.array_min("_ats") + WINDOW}))
     met = stored(met, "benchmark-matches")
 
+    # Only the few texts with a match are cut into words again and moved.
+    texts = texts_of(told.join(met.select("_id"), "_id", "left_semi"))
     cut = lambda words, start: F.slice(words, start + 1, F.col("_length"))
     aligned = (met.join(items.withColumnRenamed("words", "_item_words"), "_item").join(texts, ["_id", "_text"])
                .withColumn("_asked", cut(F.split("_item_words", " "), F.col("_from")))
@@ -154,6 +156,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
                .withColumn("_ats", F.transform("_ats", lambda at: at - F.col("_from")))
                .select("_id", "_item", "_ats", "_length", F.size(F.split("_item_words", " ")).alias("_item_size"), _slots().alias("_slots"))
                .withColumn("_clashes", _clashes()).withColumn("_best", _longest_consistent()))
+    # Stored first, or Spark would move the filter below these columns and compute them anew for each slot.
+    aligned = stored(aligned.select("_id", "_item", "_item_size", "_slots", "_best"), "benchmark-alignments")
     inside = F.filter("_slots", lambda s: (s["at"] >= F.col("_best.start")) & (s["at"] < F.col("_best.end")))
     fillings = F.array_distinct(F.transform(inside, lambda s: F.struct(s["kind"], s["asked"], s["told"])))
     # Windows that overlap or touch cover one word each and WINDOW - 1 more; a gap between them breaks off the passage.

@@ -231,6 +231,15 @@ def test_accounts_end_before_capitals_and_digits(spark):
     assert found == {0: ["iban:0:27"], 1: ["iban:0:22", "iban:23:50"], 2: ["iban:0:18"]}
 
 
+def test_passages_are_aligned_once_and_not_within_filters(spark):
+    text = "the farmer carried 12 red apples over the old bridge and sold 7 of them to a baker"
+    docs, items = (spark.createDataFrame([(1, text)], f"{key} long, text string") for key in ("doc_id", "item_id"))
+    found = decontaminate.find_benchmark_text(docs, items)
+    filters = [line for line in found._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Filter " in line]
+    assert filters and not any("lambda" in line for line in filters)
+    assert [tuple(r)[:2] for r in found.collect()] == [(1, 1)]
+
+
 def test_changed_questions_are_found(spark):
     question = "In a small shop in Lima the owner Maria sells 12 kg of rice for 30 dollars and then buys 12 boxes of tea from Pedro."
     changed = question.replace("12", "47").replace("30 dollars", "1,900 euros").replace("Maria", "Jenny")
