@@ -10,7 +10,7 @@ import re
 import numpy as np
 import xxhash
 
-from lamitrace.llm import decontaminate, line_dedup, mixing, personal_data, simhash, warc
+from lamitrace.llm import decontaminate, line_dedup, mixing, personal_data, simhash, similar_sets, warc
 from lamitrace.llm.components import connected_components
 
 ODD = "doc_id long, text string, source string, _id string"
@@ -145,6 +145,30 @@ def test_lines_are_compared_as_their_sets_are():
     assert line_dedup.near_lines(lines, a, b, 80).tolist() == near and 50 < sum(near) < len(near) - 50
 
 
+def test_a_line_has_the_same_set_among_any_number_of_lines():
+    rng = random.Random(13)
+    line, *others = [" ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(20)) for _ in range(1000)]
+    alone, (size,) = line_dedup.shingle_sets([line])
+    for n in (1, 7, 999):
+        elements, sizes = line_dedup.shingle_sets([line, *others[:n]])
+        assert sizes[0] == size and elements[:size].tolist() == alone.tolist()
+
+
+def test_sets_of_a_common_part_are_found_by_few_elements(spark):
+    rng = np.random.default_rng(15)
+    draw = lambda n: rng.integers(-2**63, 2**63 - 1, n).tolist()
+    common = draw(200)
+    rows = [(i, i, [*common, *draw(100)]) for i in range(0, 60, 2)]
+    rows += [(i + 1, i + 1, [*held[:-10], *draw(10)]) for i, _, held in rows]
+    found = similar_sets._by_rarity(spark.createDataFrame(rows, "node long, root long, elements array<long>").repartition(5), 80).collect()
+    assert len(found) == 60 * 61 and {r.left for r in found} == set(range(240, 301))
+    meeting = {}
+    for r in found:
+        meeting.setdefault(r.element, set()).add(r.node)
+    # Only sets that are near share one of these elements.
+    assert {tuple(sorted(nodes)) for nodes in meeting.values() if len(nodes) > 1} == {(i, i + 1) for i in range(0, 60, 2)}
+
+
 def crowded_band(spark, texts: list[str]) -> dict[int, int]:
     """Components of lines that all share one band, with a band of a single pair beside it."""
     members = spark.createDataFrame([(7, i) for i in range(len(texts))] + [(8, 31), (8, 32)], "band long, node long")
