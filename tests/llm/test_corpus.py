@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from lamitrace.llm import decontaminate, line_dedup, mixing, personal_data, simhash, similar_sets, warc
@@ -154,6 +155,18 @@ def test_a_line_has_the_same_set_among_any_number_of_lines():
         assert sizes[0] == size and elements[:size].tolist() == alone.tolist()
 
 
+def test_bands_meet_through_their_parts():
+    rng = np.random.default_rng(14)
+    bands, lines = rng.choice(rng.integers(-2**63, 2**63 - 1, 3000), 5000), rng.integers(0, 400, 5000)
+    held = {}
+    for band, line in zip(bands.tolist(), lines.tolist()):
+        held.setdefault(band, set()).add(line)
+    packed = [line_dedup.packed_bands(bands[part], lines[part]) for part in (slice(0, 2000), slice(2000, None))]
+    rows = pa.Table.from_batches(packed).sort_by("part").to_batches(max_chunksize=100)
+    found = [tuple(r.values()) for batch in line_dedup._meeting(iter(rows)) for r in batch.to_pylist()]
+    assert sorted(found) == sorted((band, line, min(of)) for band, of in held.items() if len(of) > 1 for line in of)
+
+
 def test_sets_of_a_common_part_are_found_by_few_elements(spark):
     rng = np.random.default_rng(15)
     draw = lambda n: rng.integers(-2**63, 2**63 - 1, n).tolist()
