@@ -113,6 +113,9 @@ def eigenvectors(matrix: np.ndarray, steps: int = 30) -> tuple[np.ndarray, np.nd
                     x[:, cluster] = part @ np.linalg.eigh(-(inner / size).astype(np.float64))[1].astype(Wide)
         if np.abs(move).max() < np.finfo(np.float64).eps / 64 and error < np.finfo(np.float64).eps / 8:
             break
+    # Clusters were turned in double precision, which leaves their vectors not quite at right angles.
+    for _ in range(2):
+        x = x + x @ (identity - x.T @ x) / 2
     x = x / np.sqrt((x * x).sum(axis=0))
     values = (x * (a @ x)).sum(axis=0)
     order = np.argsort(-values, kind="stable")
